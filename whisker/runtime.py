@@ -65,8 +65,9 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names in spark.checkpoint.dir.
 
-    The context's checkpoint directory is set from it when unset, so that
-    DataFrame.checkpoint() works. Raises when the session names none.
+    When the session names none, a `_checkpoints` folder under the output
+    root (the warehouse) is used. The context's checkpoint directory is set
+    from it when unset, so that DataFrame.checkpoint() works.
     """
     root = _conf(spark, "spark.checkpoint.dir")
     sc = spark.sparkContext
@@ -74,9 +75,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root is None and current.isDefined():
         root = current.get()
     if root is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints"
-        )
+        root = f"{output_root(spark)}/_checkpoints"
     if not current.isDefined():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
