@@ -52,7 +52,8 @@ def resize_area(img: np.ndarray, new_w: int, new_h: int) -> np.ndarray:
     if img.ndim == 2:
         out = ay @ src @ ax.T
     else:
-        out = np.einsum("yi,ixc,jx->yjc", ay, src, ax)
+        rows = np.tensordot(ay, src, axes=(1, 0))          # new_h x w x c
+        out = np.tensordot(rows, ax, axes=(1, 1)).transpose(0, 2, 1)
     return np.clip(np.rint(out), 0, 255).astype(np.uint8)
 
 

@@ -141,10 +141,8 @@ def _group_one(pdf: pd.DataFrame) -> pd.DataFrame:
 def group_hits_with_ids(hits: DataFrame) -> DataFrame:
     """Grouped boxes per (run_id, image_path) with a group_id per image."""
     runtime.ship_package(hits.sparkSession)
-    distinct = (hits.filter(F.col("weight") >= 0)
-                .select("run_id", "image_path", "x", "y", "w", "h", "weight",
-                        "scanned_at", "level", "model_path")
-                .dropDuplicates())
+    # a row delivered twice (all columns equal) counts once
+    distinct = hits.filter(F.col("weight") >= 0).dropDuplicates()
     return (distinct.select(*KEY, "x", "y", "w", "h", "weight")
             .groupBy(*KEY).applyInPandas(_group_one, GROUPS_SCHEMA))
 

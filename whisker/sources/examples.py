@@ -123,3 +123,18 @@ def export_examples_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = runtime.run_folder(spark, "examples_csv")
     export_examples_csv(parse_example_lines_job(spark, tables_dir), out)
     return export_examples_csv(parse_example_lines_job(spark, tables_dir))
+
+
+def upsert_examples(spark: SparkSession, table_path: str, quarantine_path: str, delivery: DataFrame) -> DataFrame:
+    """Merge a delivery of example lines into the examples table keyed by
+    (path, line_no): a line delivered again replaces the stored row (and a
+    line that now fails validation removes it), re-running a delivery changes
+    nothing. Rejected lines are appended to the quarantine with their reason.
+    """
+    from whisker.sources.tables import VersionedTable
+
+    classified = runtime.cut_lineage(classify_example_lines(delivery))
+    quarantined_lines(classified).write.mode("append").parquet(quarantine_path)
+    valid = classified.filter(F.col("reason").isNull()).select(*EXAMPLE_COLUMNS)
+    rejected = classified.filter(F.col("reason").isNotNull()).select("path", "line_no")
+    return VersionedTable(spark, table_path).merge(valid, ["path", "line_no"], deleted=rejected)
