@@ -94,7 +94,8 @@ def score_windows(images: DataFrame, models: DataFrame, threshold: float = 0.0)
     spark = images.sparkSession
     runtime.ship_package(spark)
     plan = broadcast_models(spark, models)
-    return images.select("image_id", "content").mapInArrow(lambda it: _scan_batches(it, plan, threshold), HITS_DDL)
+    src = runtime.spread(images.select("image_id", "content"))
+    return src.mapInArrow(lambda it: _scan_batches(it, plan, threshold), HITS_DDL)
 
 
 def hits_as_log(hits: DataFrame) -> DataFrame:

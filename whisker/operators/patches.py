@@ -181,10 +181,10 @@ def face_plans(files: DataFrame, landmarks: DataFrame, variant: str) -> DataFram
     landmarks ('no_landmarks', 'bad_landmarks' or the plan status) and the
     plan. Image size comes from the PNG header, so nothing is decoded yet;
     an undecodable file is caught by the pixel kernel."""
-    faces = (files.filter(is_image_file(F.col("path")))
-             .select(image_id_of(F.col("path")).alias("image_id"), folder_of(F.col("path")).alias("folder"),
-                     "content")
-             .filter(F.col("folder") == "faces"))
+    faces = runtime.spread(
+        files.filter(is_image_file(F.col("path")))
+        .select(image_id_of(F.col("path")).alias("image_id"), folder_of(F.col("path")).alias("folder"), "content")
+        .filter(F.col("folder") == "faces"))
     width, height = png_size(F.col("content"))
     sized = (faces.withColumn("width", width).withColumn("height", height)
              .join(landmarks.select("image_id", "points", F.col("status").alias("lm_status")), "image_id", "left"))
@@ -207,8 +207,8 @@ def featurize_positives(files: DataFrame, landmarks: DataFrame, variant: str) ->
 def face_patches(files: DataFrame, plans: DataFrame) -> DataFrame:
     """48x48 gray patches for the rows of an alignment plan (one variant)."""
     runtime.ship_package(files.sparkSession)
-    content = (files.filter(is_image_file(F.col("path")))
-               .select(image_id_of(F.col("path")).alias("image_id"), "content"))
+    content = runtime.spread(files.filter(is_image_file(F.col("path")))
+                             .select(image_id_of(F.col("path")).alias("image_id"), "content"))
     j = (plans.join(content, "image_id")
          .withColumn("pre_status", F.col("status")))
     return j.select(*PLAN_COLS).mapInArrow(_patch_batches, PATCH_DDL).select("image_id", "variant", "status", "data")
@@ -217,7 +217,7 @@ def face_patches(files: DataFrame, plans: DataFrame) -> DataFrame:
 def negative_patches(negative_files: DataFrame) -> DataFrame:
     """Background patch per negative scene file that decodes."""
     runtime.ship_package(negative_files.sparkSession)
-    return (negative_files.select(*NEG_COLS).mapInArrow(_negative_patch_batches, PATCH_DDL)
+    return (runtime.spread(negative_files.select(*NEG_COLS)).mapInArrow(_negative_patch_batches, PATCH_DDL)
             .filter(F.col("status") != "undecodable").select("image_id", "status", "data"))
 
 
@@ -225,7 +225,7 @@ def featurize_negatives(negative_files: DataFrame) -> DataFrame:
     """Descriptor of the background patch per negative scene file, label 0,
     one row per variant (both share the patch)."""
     runtime.ship_package(negative_files.sparkSession)
-    return negative_files.select(*NEG_COLS).mapInArrow(_negative_feature_batches, FEATURE_DDL)
+    return runtime.spread(negative_files.select(*NEG_COLS)).mapInArrow(_negative_feature_batches, FEATURE_DDL)
 
 
 def write_example_files(featurized: DataFrame, out_root: str, kind: str) -> None:

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from whisker import runtime
 from whisker.functions.columns import unit_draw
-from whisker.functions.svm import Trajectories, count_errors, fit_in_memory, partial_gradient
+from whisker.functions.svm import PrimalFit, count_errors, fit_in_memory, partial_gradient
 
 DIM = 2904
 SEED = 42
@@ -250,10 +250,14 @@ def _specs_frame(spark, specs_by_variant, partitions):
     return spark.createDataFrame(rows, schema).repartition(max(1, partitions))
 
 
-def fit_in_tasks(examples: DataFrame, specs_by_variant: dict, weight_datasets=(HOLDOUT_FIT, FULL_FIT)) -> DataFrame:
+def fit_in_tasks(examples: DataFrame, specs_by_variant: dict, weight_datasets=(HOLDOUT_FIT, FULL_FIT),
+                 data=None) -> DataFrame:
+    """Fits spread over tasks, each holding the broadcast examples of its
+    variants. `data` is a broadcast from broadcast_examples, reused across
+    calls of one search."""
     spark = examples.sparkSession
     runtime.ship_package(spark)
-    data = spark.sparkContext.broadcast(_collect_examples(examples))
+    data = data or broadcast_examples(examples)
     n_specs = sum(len(v) for v in specs_by_variant.values())
     partitions = min(max(1, n_specs // 8), spark.sparkContext.defaultParallelism * 4)
     frame = _specs_frame(spark, specs_by_variant, partitions)
@@ -261,6 +265,12 @@ def fit_in_tasks(examples: DataFrame, specs_by_variant: dict, weight_datasets=(H
     return frame.mapInArrow(lambda it: _fit_batches(it, data, wd), FITS_SCHEMA)
 
 
+def broadcast_examples(examples: DataFrame):
+    """Broadcast per-variant example matrices; callers check the measured
+    size against the broadcast limit first (see choose_strategy)."""
+    return examples.sparkSession.sparkContext.broadcast(_collect_examples(examples))
+
+
 # ---- data-parallel fitting ------------------------------------------------
 
 def _gradient_batches(batches, plan, chunk_size):
@@ -321,7 +331,7 @@ def fit_data_parallel(examples: DataFrame, specs_by_variant: dict,
         val_mask = stats["val_mask"].to_numpy(dtype=np.int64)
         n_rows[v] = [int(dataset_masks(is_test, val_mask, ds)[0].sum()) for ds in datasets]
         dim = len(cached.filter(F.col("variant") == v).select("features").first()["features"])
-        states[v] = Trajectories(dim, [s[2] for s in specs], [s[3] for s in specs], n_rows[v],
+        states[v] = PrimalFit(dim, [s[2] for s in specs], [s[3] for s in specs], n_rows[v],
                                  [s[4] for s in specs])
         metas[v] = datasets
     sc = spark.sparkContext
@@ -396,15 +406,22 @@ def _evaluate_data_parallel(spark, cached, states, specs_by_variant, weight_data
     return spark.createDataFrame(rows, FITS_SCHEMA)
 
 
+def choose_strategy(examples: DataFrame, strategy: str = "auto") -> str:
+    """'in_task' when the examples measure under the broadcast limit, else
+    'data_parallel'; an explicit strategy is returned unchanged."""
+    if strategy != "auto":
+        return strategy
+    size = F.coalesce(F.size("features"), F.lit(0)) * 8 + 64
+    return "in_task" if runtime.fits_broadcast(examples, size) else "data_parallel"
+
+
 def fit_specs(examples: DataFrame, specs_by_variant: dict, weight_datasets=(HOLDOUT_FIT, FULL_FIT),
-              strategy: str = "auto") -> DataFrame:
-    """Run the given trajectories; strategy 'auto' measures the examples and
-    fits in tasks when they fit a broadcast, else data-parallel."""
-    if strategy == "auto":
-        size = F.coalesce(F.size("features"), F.lit(0)) * 8 + 64
-        strategy = "in_task" if runtime.fits_broadcast(examples, size) else "data_parallel"
+              strategy: str = "auto", data=None) -> DataFrame:
+    """Run the given trajectories with the chosen strategy (see
+    choose_strategy); both strategies give the same numbers."""
+    strategy = choose_strategy(examples, strategy)
     if strategy == "in_task":
-        return fit_in_tasks(examples, specs_by_variant, weight_datasets)
+        return fit_in_tasks(examples, specs_by_variant, weight_datasets, data)
     return fit_data_parallel(examples, specs_by_variant, weight_datasets)
 
 
@@ -545,16 +562,23 @@ def run_search_fits(examples: DataFrame, params: DataFrame, variants: list[str]
     links_df = spark.createDataFrame(link_rows, "variant string, param_id int, traj_id int, cap int, tol double")
     traj_ids = sorted({s[0] for s in specs})
     groups = [traj_ids[i::chunks] for i in range(chunks)] if state_dir else [traj_ids]
+    strategy = choose_strategy(flagged, strategy)
+    data = None
     parts = []
     for ci, group in enumerate(groups):
         sel = set(group)
         chunk_specs = {v: [s for s in specs if s[0] in sel] for v in variants}
-        if state_dir is None:
-            parts.append(fit_specs(flagged, chunk_specs, strategy=strategy))
+        path = f"{state_dir}/fits/chunk={ci}" if state_dir else None
+        if path is not None and _finished(spark, path):
+            parts.append(spark.read.parquet(path))
+            continue
+        if strategy == "in_task" and data is None:
+            data = broadcast_examples(flagged)
+        fits = fit_specs(flagged, chunk_specs, strategy=strategy, data=data)
+        if path is None:
+            parts.append(fits)
             continue
-        path = f"{state_dir}/fits/chunk={ci}"
-        if not _finished(spark, path):
-            fit_specs(flagged, chunk_specs, strategy=strategy).write.mode("overwrite").parquet(path)
+        fits.write.mode("overwrite").parquet(path)
         parts.append(spark.read.parquet(path))
     fits = parts[0]
     for p in parts[1:]:

@@ -124,3 +124,16 @@ def measured_bytes(df: DataFrame, column_bytes) -> int:
 def fits_broadcast(df: DataFrame, column_bytes, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
     """True when the measured size of `df` stays under the broadcast limit."""
     return measured_bytes(df, column_bytes) <= limit
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give CPU-heavy Python maps at least one partition per core.
+
+    A file table stored as a few large row groups scans as a few tasks; the
+    rows are then redistributed round-robin. Inputs that already have enough
+    partitions (any large table) are left as they are, without a shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

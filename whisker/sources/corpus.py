@@ -83,7 +83,7 @@ def decode_images(files: DataFrame) -> DataFrame:
     pixels. Decoding is a narrow map: pixels never cross a shuffle.
     """
     runtime.ship_package(files.sparkSession)
-    src = scan_image_files(files).select("image_id", "folder", "content")
+    src = runtime.spread(scan_image_files(files).select("image_id", "folder", "content"))
     return src.mapInArrow(_decode_batches, IMAGES_SCHEMA)
 
 
@@ -96,7 +96,7 @@ def probe_images(files: DataFrame) -> DataFrame:
     file. Used by reports and joins that only need to know whether and how
     large a file decodes; no pixel bytes are materialized downstream."""
     runtime.ship_package(files.sparkSession)
-    src = scan_image_files(files).select("image_id", "folder", "content")
+    src = runtime.spread(scan_image_files(files).select("image_id", "folder", "content"))
     return src.mapInArrow(_probe_batches, IMAGES_SCHEMA).drop("data")
 
 
