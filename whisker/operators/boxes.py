@@ -375,3 +375,13 @@ def confusion_at_cutoffs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from whisker.sources.labels import parse_label_list_job
     return confusion_at_cutoffs(parse_label_list_job(spark, tables_dir),
                                 hits_to_detections(_hits(spark, tables_dir)))
+
+
+# Reference SQL over the window_hits table: distinct non-negative hits.
+CLEAN_WINDOW_HITS_SQL = r"""
+SELECT run_id, image_path, scanned_at, level, x, y, w, h, weight, model_path, CAST(count(*) AS INTEGER) AS copies
+FROM window_hits WHERE weight >= 0
+GROUP BY run_id, image_path, scanned_at, level, x, y, w, h, weight, model_path
+"""
+
+REFERENCE_SQL = {"clean_window_hits": CLEAN_WINDOW_HITS_SQL}

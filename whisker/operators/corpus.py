@@ -241,3 +241,38 @@ def validate_landmarks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = spark.read.parquet(out)
     result.filter(F.size("issues") > 0).write.mode("overwrite").parquet(f"{out}_quarantine")
     return result
+
+
+# Reference SQL over label_lines and image_files.
+_SCENE_FILES_SQL = r"""
+SELECT substr(path, 9) AS image_id, regexp_extract(path, '[^/]*$') AS file_name
+FROM image_files WHERE suffix(path, '.png') AND split_part(substr(path, 9), '/', 1) = 'scenes'
+"""
+
+MATCH_LABELS_TO_FILES_SQL = (
+    "WITH p AS (" + labels_src.PARSE_LABEL_LIST_SQL + "), f AS (" + _SCENE_FILES_SQL + ")\n"
+    "SELECT p.path, p.line_no, p.name, p.label_text, f.image_id, f.image_id IS NOT NULL AS matched\n"
+    "FROM p LEFT JOIN f ON p.image_file = f.file_name")
+
+LABEL_LIST_STATS_SQL = (
+    "WITH m AS (" + MATCH_LABELS_TO_FILES_SQL + ")\n"
+    "SELECT path, label_text, count(DISTINCT line_no) AS n_lines, count(DISTINCT name) AS n_names,\n"
+    "       count(DISTINCT CASE WHEN matched THEN line_no END) AS n_matched\n"
+    "FROM m GROUP BY path, label_text")
+
+CURATE_SCENE_CORPUS_SQL = (
+    "WITH m AS (" + MATCH_LABELS_TO_FILES_SQL + "), r AS (\n"
+    "  SELECT image_id, label_text, path, line_no,\n"
+    "         row_number() OVER (PARTITION BY image_id ORDER BY path, line_no) AS rn\n"
+    "  FROM m WHERE matched AND label_text IN ('1', '-1'))\n"
+    "SELECT image_id, CASE WHEN label_text = '1' THEN 'positive' ELSE 'negative' END AS class,\n"
+    "       path AS list_path, line_no FROM r WHERE rn = 1")
+
+DUPLICATE_IMAGES_SQL = r"""
+WITH f AS (SELECT path, content FROM image_files WHERE suffix(path, '.png') AND length > 0),
+g AS (SELECT content, count(*) AS n, min(path) AS keeper FROM f GROUP BY content HAVING count(*) >= 2)
+SELECT f.path, g.keeper, CAST(g.n AS INTEGER) AS n_copies FROM f JOIN g ON f.content = g.content
+"""
+
+REFERENCE_SQL = {"match_labels_to_files": MATCH_LABELS_TO_FILES_SQL, "label_list_stats": LABEL_LIST_STATS_SQL,
+                 "curate_scene_corpus": CURATE_SCENE_CORPUS_SQL, "duplicate_images": DUPLICATE_IMAGES_SQL}

@@ -131,3 +131,14 @@ def decoded_images_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_images_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded_images_table(spark, tables_dir).select(
         "image_id", "status", "height", "width", "channels", "data")
+
+
+# Reference SQL over the image_files table.
+LIST_CORPUS_FILES_SQL = "SELECT path FROM image_files"
+
+SCAN_IMAGE_FILES_SQL = r"""
+SELECT path, substr(path, 9) AS image_id, split_part(substr(path, 9), '/', 1) AS folder, length, content
+FROM image_files WHERE suffix(path, '.png')
+"""
+
+REFERENCE_SQL = {"list_corpus_files": LIST_CORPUS_FILES_SQL, "scan_image_files": SCAN_IMAGE_FILES_SQL}

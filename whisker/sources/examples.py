@@ -138,3 +138,48 @@ def upsert_examples(spark: SparkSession, table_path: str, quarantine_path: str,
     valid = classified.filter(F.col("reason").isNull()).select(*EXAMPLE_COLUMNS)
     rejected = classified.filter(F.col("reason").isNotNull()).select("path", "line_no")
     return VersionedTable(spark, table_path).merge(valid, ["path", "line_no"], deleted=rejected)
+
+
+# Reference SQL over the example_lines table: each distinct line classified.
+CLASSIFIED_EXAMPLE_LINES_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (path, line_no) path, line_no, value FROM example_lines),
+t AS (SELECT path, line_no, regexp_replace(value, '^\s+|\s+$', '', 'g') AS v FROM d),
+s AS (SELECT path, line_no, v, string_split(v, ',') AS toks FROM t)
+SELECT path, line_no, v, toks,
+       CASE WHEN v = '' THEN 'empty'
+            WHEN len(toks) <> 2905 THEN 'wrong_length'
+            WHEN NOT list_bool_and(list_transform(toks,
+                 lambda x: regexp_full_match(x, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))) THEN 'not_number'
+            WHEN TRY_CAST(toks[1] AS DOUBLE) NOT IN (0, 1) THEN 'bad_label' END AS reason
+FROM s
+"""
+
+PARSE_EXAMPLE_LINES_SQL = r"""
+WITH c AS (""" + CLASSIFIED_EXAMPLE_LINES_SQL + r""")
+SELECT path, line_no, split_part(substr(path, 11), '/', 1) AS variant, md5(v) AS example_id,
+       CAST(toks[1] AS DOUBLE) AS label, list_transform(toks[2:], lambda x: CAST(x AS DOUBLE)) AS features
+FROM c WHERE reason IS NULL
+"""
+
+VALIDATE_EXAMPLES_SQL = r"""
+WITH c AS (""" + CLASSIFIED_EXAMPLE_LINES_SQL + r""")
+SELECT path, line_no, reason, CAST(len(toks) AS INTEGER) AS n_tokens FROM c WHERE reason IS NOT NULL
+"""
+
+CLASS_BALANCE_SQL = r"""
+SELECT variant, label, count(*) AS n_rows, count(DISTINCT example_id) AS n_distinct
+FROM (""" + PARSE_EXAMPLE_LINES_SQL + r""") GROUP BY variant, label
+"""
+
+SPLIT_EXAMPLES_SQL = r"""
+WITH p AS (""" + PARSE_EXAMPLE_LINES_SQL + r"""), r AS (SELECT * FROM p, range(1, 11) t(rep))
+SELECT path, line_no, variant, CAST(rep AS INTEGER) AS repeat,
+       CASE WHEN ('0x' || substr(md5('42:0:' || example_id), 1, 8))::BIGINT / 4294967296.0 < 0.1 THEN 'test'
+            WHEN ('0x' || substr(md5('42:' || rep || ':' || example_id), 1, 8))::BIGINT / 4294967296.0 < 0.2
+              THEN 'validate'
+            ELSE 'train' END AS split
+FROM r
+"""
+
+REFERENCE_SQL = {"parse_example_lines": PARSE_EXAMPLE_LINES_SQL, "validate_examples": VALIDATE_EXAMPLES_SQL,
+                 "class_balance": CLASS_BALANCE_SQL, "split_examples": SPLIT_EXAMPLES_SQL}

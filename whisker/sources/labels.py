@@ -46,3 +46,29 @@ def parse_label_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_conflicts(parse_label_list_job(spark, tables_dir))
+
+
+# Reference SQL over the label_lines table: parsed label-list lines.
+PARSE_LABEL_LIST_SQL = r"""
+WITH t AS (
+  SELECT path, line_no, regexp_replace(value, '^\s+|\s+$', '', 'g') AS v FROM label_lines
+), s AS (
+  SELECT path, line_no, regexp_split_to_array(v, '[ \t]+') AS toks FROM t WHERE v <> ''
+)
+SELECT path, CAST(line_no AS INTEGER) AS line_no, toks[1] AS name, toks[1] || '.png' AS image_file,
+       CASE WHEN len(toks) >= 2 THEN toks[2] END AS label_text,
+       CASE WHEN len(toks) >= 2 AND toks[2] = '1' THEN 1
+            WHEN len(toks) >= 2 AND toks[2] = '-1' THEN 0 END AS label
+FROM s
+"""
+
+# Reference SQL: names on two or more parsed lines and their distinct labels.
+LABEL_CONFLICTS_SQL = r"""
+WITH p AS (""" + PARSE_LABEL_LIST_SQL + r""")
+SELECT name, CAST(count(*) AS INTEGER) AS n_lines,
+       coalesce(list_sort(list_distinct(list(label_text) FILTER (WHERE label_text IS NOT NULL))), []::VARCHAR[]) AS labels,
+       len(coalesce(list_distinct(list(label_text) FILTER (WHERE label_text IS NOT NULL)), []::VARCHAR[])) > 1 AS conflict
+FROM p GROUP BY name HAVING count(*) >= 2
+"""
+
+REFERENCE_SQL = {"parse_label_list": PARSE_LABEL_LIST_SQL, "label_conflicts": LABEL_CONFLICTS_SQL}

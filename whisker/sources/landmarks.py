@@ -53,3 +53,30 @@ def parse_landmarks(lines: DataFrame) -> DataFrame:
 
 def parse_landmarks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_landmarks(runtime.table(spark, tables_dir, "landmark_lines"))
+
+
+# Reference SQL over the landmark_lines table: one parsed row per sidecar.
+PARSE_LANDMARKS_SQL = r"""
+WITH g AS (
+  SELECT path, min(CASE WHEN line_no = 1 THEN value END) AS first_line,
+         CAST(count(DISTINCT line_no) AS INTEGER) AS n_lines
+  FROM landmark_lines GROUP BY path
+), t AS (
+  SELECT path, n_lines,
+         regexp_split_to_array(regexp_replace(coalesce(first_line, ''), '^\s+|\s+$', '', 'g'), '[ \t]+') AS toks
+  FROM g
+), s AS (
+  SELECT *, CASE WHEN len(toks) < 19 THEN 'short'
+                 WHEN NOT list_bool_and(list_transform(toks[2:19], lambda x: regexp_full_match(x, '-?[0-9]+')))
+                   THEN 'not_integer'
+                 ELSE 'ok' END AS status
+  FROM t
+)
+SELECT regexp_replace(substr(path, 9), '\.cat$', '') AS image_id,
+       CASE WHEN status = 'ok' THEN list_transform(range(0, 9),
+            lambda i: {'x': CAST(toks[2 + 2 * i] AS INTEGER), 'y': CAST(toks[3 + 2 * i] AS INTEGER)}) END AS points,
+       status, n_lines
+FROM s
+"""
+
+REFERENCE_SQL = {"parse_landmarks": PARSE_LANDMARKS_SQL}

@@ -9,9 +9,9 @@ from __future__ import annotations
 def reference_sql() -> dict[str, str]:
     from whisker.operators import boxes, corpus
     from whisker.sources import corpus as corpus_src
-    from whisker.sources import examples, labels, landmarks, models
+    from whisker.sources import examples, labels, landmarks
 
     found = {}
-    for module in (corpus_src, labels, landmarks, examples, models, corpus, boxes):
+    for module in (corpus_src, labels, landmarks, examples, corpus, boxes):
         found.update(getattr(module, "REFERENCE_SQL", {}))
     return found
