@@ -117,3 +117,29 @@ def test_hits_to_detections_ignores_repeats(spark):
     twice = boxes.hits_to_detections(spark.createDataFrame(rows + rows[:2], HIT_DDL)).collect()
     assert [(r.x1, r.y1, r.x2, r.y2) for r in once] == [(8, 0, 56, 48)]
     assert once == twice
+
+
+def test_fused_chain_equals_composed_operators(spark):
+    rnd = random.Random(3)
+    rows = []
+    for run in (1, 2):
+        for img in ("/corpus/scenes/b00/a.png", "/corpus/faces/b00/b.png"):
+            for _ in range(60):
+                s = rnd.choice([48, 72, 108])
+                rows.append((run, img, None, 0, rnd.randint(0, 60) // 4 * 4, rnd.randint(0, 60) // 4 * 4,
+                             s, s, round(rnd.uniform(-0.2, 2.0), 3), "m"))
+    hits = spark.createDataFrame(rows + rows[:10], HIT_DDL)
+    cols = ["run_id", "image_path", "x1", "y1", "x2", "y2", "score"]
+    fused = sorted(tuple(r) for r in boxes.hits_to_detections(hits).select(*cols).collect())
+    composed = sorted(tuple(r) for r in boxes.hits_to_detections_composed(hits).select(*cols).collect())
+    assert fused == composed and len(fused) > 0
+
+
+def test_fused_chain_on_table(spark):
+    import os
+    from conftest import tables_dir
+    hits = spark.read.parquet(os.path.join(tables_dir("sf0.01"), "window_hits.parquet"))
+    cols = ["run_id", "image_path", "x1", "y1", "x2", "y2", "score"]
+    fused = sorted(tuple(r) for r in boxes.hits_to_detections(hits).select(*cols).collect())
+    composed = sorted(tuple(r) for r in boxes.hits_to_detections_composed(hits).select(*cols).collect())
+    assert fused == composed

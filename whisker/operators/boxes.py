@@ -121,7 +121,14 @@ def group_boxes(x, y, w, h, weight, min_hits: int = 2, eps: float = 0.2):
     return kept
 
 
+def _distinct_hits(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Copies of a row all share its (run_id, image_path), so they meet in
+    one group and collapse there, with no shuffle of their own."""
+    return pdf.drop_duplicates()
+
+
 def _group_one(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = _distinct_hits(pdf)
     found = group_boxes(pdf["x"].to_numpy(), pdf["y"].to_numpy(), pdf["w"].to_numpy(),
                         pdf["h"].to_numpy(), pdf["weight"].to_numpy())
     run_id, image_path = pdf["run_id"].iloc[0], pdf["image_path"].iloc[0]
@@ -139,12 +146,76 @@ def _group_one(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def group_hits_with_ids(hits: DataFrame) -> DataFrame:
-    """Grouped boxes per (run_id, image_path) with a group_id per image."""
+    """Grouped boxes per (run_id, image_path) with a group_id per image.
+    One shuffle: rows are hashed by key and de-duplicated inside the group."""
     runtime.ship_package(hits.sparkSession)
-    # a row delivered twice (all columns equal) counts once
-    distinct = hits.filter(F.col("weight") >= 0).dropDuplicates()
-    return (distinct.select(*KEY, "x", "y", "w", "h", "weight")
-            .groupBy(*KEY).applyInPandas(_group_one, GROUPS_SCHEMA))
+    return hits.filter(F.col("weight") >= 0).groupBy(*KEY).applyInPandas(_group_one, GROUPS_SCHEMA)
+
+
+def detect_in_image(boxes_xywh, scores, cutoff: float = 0.0, threshold: float = 0.6):
+    """Best group, greedy suppression and pick for the groups of one image.
+
+    boxes_xywh: grouped boxes (x, y, w, h); returns (x1, y1, x2, y2, score)
+    or None. The same rules as best_detection, suppress_boxes and pick_box.
+    """
+    if len(scores) == 0:
+        return None
+    b = [(x, y, x + w, y + h, s) for (x, y, w, h), s in zip(boxes_xywh, scores)]
+    likely = max(b, key=lambda r: (r[4], -r[1], -r[0], -r[2], -r[3]))
+    if likely[4] < cutoff:
+        return None
+    remaining = sorted(b, key=lambda r: (r[3], r[4], r[0], r[2], r[1]), reverse=True)
+    kept = []
+    for cand in remaining:
+        covered = False
+        for k in kept:
+            ow = max(0, min(k[2], cand[2]) - max(k[0], cand[0]) + 1)
+            oh = max(0, min(k[3], cand[3]) - max(k[1], cand[1]) + 1)
+            if ow * oh / ((cand[2] - cand[0] + 1) * (cand[3] - cand[1] + 1)) > threshold:
+                covered = True
+                break
+        if not covered:
+            kept.append(cand)
+    area = (likely[2] - likely[0]) * (likely[3] - likely[1])
+    best, best_ratio = None, None
+    for k in kept:
+        dx = min(k[2], likely[2]) - max(k[0], likely[0])
+        dy = min(k[3], likely[3]) - max(k[1], likely[1])
+        inter = dx * dy if dx >= 0 and dy >= 0 else 0
+        if inter <= 0 or area <= 0:
+            continue
+        ratio = inter / area
+        if ratio > threshold and (best_ratio is None or ratio > best_ratio):
+            best, best_ratio = k, ratio
+    if best is None:
+        return None
+    return best[0], best[1], best[2], best[3], likely[4]
+
+
+DETECTIONS_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("image_path", T.StringType()),
+    T.StructField("x1", T.IntegerType()),
+    T.StructField("y1", T.IntegerType()),
+    T.StructField("x2", T.IntegerType()),
+    T.StructField("y2", T.IntegerType()),
+    T.StructField("score", T.DoubleType()),
+])
+
+
+def _detect_one(pdf: pd.DataFrame, cutoff: float) -> pd.DataFrame:
+    pdf = _distinct_hits(pdf)
+    found = group_boxes(pdf["x"].to_numpy(), pdf["y"].to_numpy(), pdf["w"].to_numpy(),
+                        pdf["h"].to_numpy(), pdf["weight"].to_numpy())
+    got = detect_in_image([g[:4] for g in found], [g[5] for g in found], cutoff)
+    rows = [] if got is None else [got]
+    return pd.DataFrame({
+        "run_id": np.full(len(rows), pdf["run_id"].iloc[0], dtype=np.int64),
+        "image_path": pd.Series([pdf["image_path"].iloc[0]] * len(rows), dtype=object),
+        "x1": np.array([r[0] for r in rows], dtype=np.int32), "y1": np.array([r[1] for r in rows], dtype=np.int32),
+        "x2": np.array([r[2] for r in rows], dtype=np.int32), "y2": np.array([r[3] for r in rows], dtype=np.int32),
+        "score": np.array([r[4] for r in rows], dtype=np.float64),
+    })
 
 
 def group_hits(hits: DataFrame) -> DataFrame:
@@ -242,8 +313,21 @@ def pick_box(survivors: DataFrame, likely: DataFrame, threshold: float = 0.6) ->
 
 def hits_to_detections(hits: DataFrame, cutoff: float = 0.0) -> DataFrame:
     """At most one box per (run_id, image_path): group, best group, suppress
-    and pick; score is the best group's score."""
-    groups = group_hits(hits)
+    and pick; score is the best group's score.
+
+    The whole chain runs inside one grouped map after a single shuffle of
+    the hits by key (copies collapse inside the group). The composed
+    DataFrame operators (hits_to_detections_composed) give the same rows.
+    """
+    runtime.ship_package(hits.sparkSession)
+    return (hits.filter(F.col("weight") >= 0).groupBy(*KEY)
+            .applyInPandas(lambda pdf: _detect_one(pdf, cutoff), DETECTIONS_SCHEMA))
+
+
+def hits_to_detections_composed(hits: DataFrame, cutoff: float = 0.0) -> DataFrame:
+    """hits_to_detections written with the separate operators; the grouped
+    boxes are checkpointed once and shared by the three branches."""
+    groups = runtime.cut_lineage(group_hits_with_ids(hits))
     likely = best_detection(groups, cutoff)
     survivors = suppress_boxes(groups)
     picked = pick_box(survivors, likely)
@@ -342,7 +426,7 @@ def suppress_boxes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pick_box_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    groups = group_hits_with_ids(_hits(spark, tables_dir))
+    groups = runtime.cut_lineage(group_hits_with_ids(_hits(spark, tables_dir)))
     return pick_box(suppress_boxes(groups), best_detection(groups))
 
 
