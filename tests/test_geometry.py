@@ -123,3 +123,13 @@ def test_corpus_jobs_on_odd_tables(spark):
     assert sum(r.n_files for r in stats) == sum(r.n_images for r in report)
     attached = corpus.attach_landmarks_job(spark, odd)
     assert attached.groupBy("image_id").count().filter("count > 1").count() == 0
+
+
+def test_describe_patches_matches_kernel(spark):
+    from whisker.functions.imaging import hog_descriptor
+    rng = np.random.default_rng(9)
+    patch = rng.integers(0, 256, (48, 48)).astype(np.uint8)
+    table = spark.createDataFrame([("a", bytearray(patch.tobytes())), ("b", bytearray(b"short"))],
+                                  "image_id string, data binary")
+    got = {r.image_id: r.features for r in patches.describe_patches(table).collect()}
+    assert np.allclose(got["a"], hog_descriptor(patch)) and got["b"] is None

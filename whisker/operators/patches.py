@@ -11,6 +11,7 @@ on its own when the small side measures under its threshold.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -326,3 +327,27 @@ def hog_descriptors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (parts[0].unionByName(parts[1]).filter(F.col("status") == "ok")
             .select("image_id", "variant", F.size("features").alias("n_values"), "features"))
 
+
+
+def _describe_batches(batches, size):
+    schema = pa.schema([("image_id", pa.string()), ("features", pa.list_(pa.float64()))])
+
+    def rows():
+        for image_id, data in iter_rows(batches, ["image_id", "data"]):
+            feats = None
+            if data is not None and len(data) == size * size:
+                patch = np.frombuffer(data, dtype=np.uint8).reshape(size, size)
+                feats = hog_descriptor(patch, TRAINING_HOG).tolist()
+            yield {"image_id": image_id, "features": feats}
+
+    yield from emit_bounded(rows(), schema, lambda r: 23300)
+
+
+def describe_patches(patch_table: DataFrame, size: int = PATCH) -> DataFrame:
+    """Training-preset descriptor for any table of gray patches (image_id,
+    data of size*size bytes): any patch extractor composes with it through
+    DataFrame.transform. Rows whose data is missing or mis-sized get null."""
+    runtime.ship_package(patch_table.sparkSession)
+    described = runtime.spread(patch_table.select("image_id", "data")).mapInArrow(
+        lambda it: _describe_batches(it, size), "image_id string, features array<double>")
+    return patch_table.join(described, "image_id", "left")

@@ -147,6 +147,15 @@ def split_examples(examples: DataFrame, seed: int = SEED, repeats: int = REPEATS
 
 # ---- fit specifications ---------------------------------------------------
 
+def _training_rows(dataset: int):
+    """Column predicate for the training rows of a dataset code."""
+    if dataset == FULL_FIT:
+        return F.lit(True)
+    if dataset == HOLDOUT_FIT:
+        return ~F.col("is_test")
+    return ~F.col("is_test") & (F.col("val_mask").bitwiseAND(F.lit(1 << (dataset - 1))) == 0)
+
+
 def dataset_masks(is_test: np.ndarray, val_mask: np.ndarray, dataset: int):
     """(training rows, evaluation rows) of a dataset code."""
     if dataset == FULL_FIT:
@@ -273,22 +282,34 @@ def broadcast_examples(examples: DataFrame):
 
 # ---- data-parallel fitting ------------------------------------------------
 
+def _batch_arrays(batch: pa.RecordBatch):
+    """(variants, X, labels, is_test, val_mask) of an Arrow batch; the
+    feature lists are flattened without going through Python objects."""
+    feats = batch.column(batch.schema.get_field_index("features"))
+    n = batch.num_rows
+    flat = np.asarray(feats.flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
+    X = flat.reshape(n, -1) if n else np.zeros((0, DIM))
+    col = batch.column
+    idx = batch.schema.get_field_index
+    variants = np.array(col(idx("variant")).to_pylist(), dtype=object)
+    labels = np.asarray(col(idx("label")).to_numpy(zero_copy_only=False), dtype=np.float64)
+    is_test = np.asarray(col(idx("is_test")).to_numpy(zero_copy_only=False), dtype=bool)
+    val_mask = np.asarray(col(idx("val_mask")).to_numpy(zero_copy_only=False), dtype=np.int64)
+    return variants, X, labels, is_test, val_mask
+
+
 def _gradient_batches(batches, plan, chunk_size):
     """Partial gradient sums of a partition for every active trajectory,
     emitted as one binary blob per (variant, chunk)."""
     W_by_variant, meta_by_variant = plan.value
     acc = {}
     for batch in batches:
-        cols = batch.to_pydict()
-        variants = np.array(cols["variant"], dtype=object)
-        for v in set(cols["variant"]):
+        variants, X_all, labels_all, test_all, mask_all = _batch_arrays(batch)
+        for v in set(variants.tolist()):
             if v not in W_by_variant:
                 continue
             m = variants == v
-            X = np.array([f for f, keep in zip(cols["features"], m) if keep], dtype=np.float64)
-            labels = np.array(cols["label"], dtype=np.float64)[m]
-            is_test = np.array(cols["is_test"], dtype=bool)[m]
-            val_mask = np.array(cols["val_mask"], dtype=np.int64)[m]
+            X, labels, is_test, val_mask = X_all[m], labels_all[m], test_all[m], mask_all[m]
             y = 2.0 * labels - 1.0
             datasets = meta_by_variant[v]
             masks = np.array([dataset_masks(is_test, val_mask, ds)[0] for ds in datasets]).reshape(len(datasets), len(y))
@@ -319,20 +340,16 @@ def fit_data_parallel(examples: DataFrame, specs_by_variant: dict,
     runtime.ship_package(spark)
     cols = examples.select("variant", "label", "is_test", "val_mask", "features")
     cached = runtime.cut_lineage(cols)
-    counts = {}
-    for r in cached.groupBy("variant").agg(F.count(F.lit(1)).alias("n")).collect():
-        counts[r["variant"]] = r["n"]
-    states, metas, n_rows = {}, {}, {}
+    states, metas = {}, {}
     for v, specs in specs_by_variant.items():
         datasets = [s[1] for s in specs]
-        # training-row counts per dataset, summed on the executors
-        stats = cached.filter(F.col("variant") == v).select("is_test", "val_mask").toPandas()
-        is_test = stats["is_test"].to_numpy(dtype=bool)
-        val_mask = stats["val_mask"].to_numpy(dtype=np.int64)
-        n_rows[v] = [int(dataset_masks(is_test, val_mask, ds)[0].sum()) for ds in datasets]
-        dim = len(cached.filter(F.col("variant") == v).select("features").first()["features"])
-        states[v] = PrimalFit(dim, [s[2] for s in specs], [s[3] for s in specs], n_rows[v],
-                                 [s[4] for s in specs])
+        # training-row counts per dataset and the width, summed on the executors
+        counts = cached.filter(F.col("variant") == v).agg(
+            F.max(F.size("features")).alias("dim"),
+            *[F.count_if(_training_rows(ds)).alias(f"n{i}") for i, ds in enumerate(datasets)]).first()
+        n_rows = [int(counts[f"n{i}"]) for i in range(len(datasets))]
+        states[v] = PrimalFit(int(counts["dim"] or DIM), [s[2] for s in specs], [s[3] for s in specs], n_rows,
+                              [s[4] for s in specs])
         metas[v] = datasets
     sc = spark.sparkContext
     blob_schema = "variant string, chunk int, blob binary"
@@ -367,16 +384,12 @@ def _eval_batches(batches, plan):
     snaps = plan.value
     acc = {}
     for batch in batches:
-        cols = batch.to_pydict()
-        variants = np.array(cols["variant"], dtype=object)
-        for v in set(cols["variant"]):
+        variants, X_all, labels_all, test_all, mask_all = _batch_arrays(batch)
+        for v in set(variants.tolist()):
             if v not in snaps:
                 continue
             m = variants == v
-            X = np.array([f for f, keep in zip(cols["features"], m) if keep], dtype=np.float64)
-            labels = np.array(cols["label"], dtype=np.float64)[m]
-            is_test = np.array(cols["is_test"], dtype=bool)[m]
-            val_mask = np.array(cols["val_mask"], dtype=np.int64)[m]
+            X, labels, is_test, val_mask = X_all[m], labels_all[m], test_all[m], mask_all[m]
             for key, (ds, w) in snaps[v].items():
                 n, e = count_errors(X, labels, dataset_masks(is_test, val_mask, ds)[1], w)
                 a = acc.setdefault((v, key), [0, 0])
