@@ -170,3 +170,22 @@ def test_group_boxes_drops_small_nested_group():
     xs, ys, ws, hs = zip(*(big + small))
     got = group_boxes(xs, ys, ws, hs, [1.0] * 7)
     assert len(got) == 1 and got[0][4] == 5
+
+
+def test_similar_pairs_match_all_pairs():
+    from whisker.operators.boxes import _similar_pairs
+    rng = np.random.default_rng(8)
+    for _ in range(20):
+        n = int(rng.integers(1, 200))
+        side = rng.choice([48, 50, 72, 108, 20, 21, 100], n).astype(float)
+        x, y = rng.integers(-20, 250, n).astype(float), rng.integers(-20, 250, n).astype(float)
+        w, h = side, side + rng.choice([0, 0, 1, 5], n)
+        ii, jj = _similar_pairs(x, y, w, h, 0.2)
+        want = set()
+        for i in range(n):
+            for j in range(i + 1, n):
+                d = 0.2 * (min(w[i], w[j]) + min(h[i], h[j])) / 2
+                if (abs(x[i] - x[j]) <= d and abs(y[i] - y[j]) <= d
+                        and abs(x[i] + w[i] - x[j] - w[j]) <= d and abs(y[i] + h[i] - y[j] - h[j]) <= d):
+                    want.add((i, j))
+        assert set(zip(ii.tolist(), jj.tolist())) == want and len(ii) == len(want)

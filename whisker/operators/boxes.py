@@ -50,31 +50,70 @@ def negative_hits(hits: DataFrame) -> DataFrame:
     return hits.filter(~(F.col("weight") >= 0) | F.col("weight").isNull())
 
 
-def _components(x, y, w, h, eps):
-    """Connected components of the similarity relation: similar pairs are
-    found block by block, then labels propagate to the smallest index with
-    pointer jumping until they settle."""
-    n = len(x)
+def _expand_ranges(lo: np.ndarray, hi: np.ndarray):
+    """Indices (owner, position) for the half-open ranges [lo, hi)."""
+    counts = np.maximum(hi - lo, 0)
+    owner = np.repeat(np.arange(len(lo)), counts)
+    starts = np.repeat(lo - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts)
+    return owner, starts + np.arange(counts.sum())
+
+
+def _similar_pairs(x, y, w, h, eps):
+    """All pairs (i < j) of similar boxes without comparing every pair.
+
+    Two boxes can only be similar when their sizes differ by at most
+    2 * delta, delta = eps * (min w + min h) / 2, so boxes are taken size
+    class by size class; within a pair of classes delta is fixed and a grid
+    of cell delta means only the 3 x 3 neighbouring cells need checking.
+    """
     x2, y2 = x + w, y + h
+    sizes, cls = np.unique(np.stack([w, h], axis=1), axis=0, return_inverse=True)
+    cls = cls.reshape(-1)
+    members = [np.nonzero(cls == c)[0] for c in range(len(sizes))]
     firsts, seconds = [], []
-    block = 1024
-    for s in range(0, n, block):
-        e = min(n, s + block)
-        mw = np.minimum(w[s:e, None], w[None, :])
-        mh = np.minimum(h[s:e, None], h[None, :])
-        delta = eps * (mw + mh) * 0.5
-        sim = ((np.abs(x[s:e, None] - x[None, :]) <= delta)
-               & (np.abs(y[s:e, None] - y[None, :]) <= delta)
-               & (np.abs(x2[s:e, None] - x2[None, :]) <= delta)
-               & (np.abs(y2[s:e, None] - y2[None, :]) <= delta))
-        ii, jj = np.nonzero(sim)
-        ii = ii + s
-        keep = jj > ii
-        firsts.append(ii[keep])
-        seconds.append(jj[keep])
-    ii = np.concatenate(firsts) if firsts else np.zeros(0, dtype=np.int64)
-    jj = np.concatenate(seconds) if seconds else np.zeros(0, dtype=np.int64)
-    labels = np.arange(n)
+    for a in range(len(sizes)):
+        for b in range(a, len(sizes)):
+            (wa, ha), (wb, hb) = sizes[a], sizes[b]
+            delta = eps * (min(wa, wb) + min(ha, hb)) / 2.0
+            if abs(wa - wb) > 2 * delta or abs(ha - hb) > 2 * delta:
+                continue
+            ia, ib = members[a], members[b]
+            cell = max(delta, 1e-9)
+            gx_b = np.floor(x[ib] / cell).astype(np.int64)
+            gy_b = np.floor(y[ib] / cell).astype(np.int64)
+            span = int(gy_b.max() - gy_b.min()) + 3 if len(ib) else 3
+            key_b = gx_b * span + (gy_b - gy_b.min() + 1)
+            order = np.argsort(key_b, kind="stable")
+            sorted_keys = key_b[order]
+            gx_a = np.floor(x[ia] / cell).astype(np.int64)
+            gy_a = np.floor(y[ia] / cell).astype(np.int64)
+            for dx in (-1, 0, 1):
+                for dy in (-1, 0, 1):
+                    gyo = gy_a + dy - gy_b.min() + 1
+                    valid = (gyo >= 0) & (gyo < span)
+                    target = (gx_a + dx) * span + gyo
+                    lo = np.searchsorted(sorted_keys, target, "left")
+                    hi = np.searchsorted(sorted_keys, target, "right")
+                    hi = np.where(valid, hi, lo)
+                    owner, pos = _expand_ranges(lo, hi)
+                    i, j = ia[owner], ib[order[pos]]
+                    keep = ((np.abs(x[i] - x[j]) <= delta) & (np.abs(y[i] - y[j]) <= delta)
+                            & (np.abs(x2[i] - x2[j]) <= delta) & (np.abs(y2[i] - y2[j]) <= delta))
+                    if a == b:
+                        keep &= i < j
+                    firsts.append(np.minimum(i, j)[keep])
+                    seconds.append(np.maximum(i, j)[keep])
+    if not firsts:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    return np.concatenate(firsts), np.concatenate(seconds)
+
+
+def _components(x, y, w, h, eps):
+    """Connected components of the similarity relation: labels propagate
+    along similar pairs to the smallest index, with pointer jumping, until
+    they settle."""
+    ii, jj = _similar_pairs(x, y, w, h, eps)
+    labels = np.arange(len(x))
     while True:
         new = labels.copy()
         np.minimum.at(new, ii, labels[jj])

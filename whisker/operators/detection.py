@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whisker import runtime
-from whisker.functions.arrow import emit_bounded, iter_rows
+from whisker.functions.arrow import iter_rows
 from whisker.functions.imaging import DETECTION_HOG, as_image, resize_area, resize_bilinear, window_scores
 from whisker.functions.png import decode_png
 from whisker.operators import boxes
@@ -40,8 +40,9 @@ def _levels(fitted: np.ndarray):
 
 
 def scan_image(img: np.ndarray, models: dict, threshold: float = 0.0):
-    """Hits of one decoded image for every model: (model_id, level, x, y,
-    x1, y1, x2, y2, margin), boxes in the fitted image."""
+    """Hits of one decoded image for every model, as column arrays per
+    (level, model): (model_id, level, x, y, x1, y1, x2, y2, margin), boxes in
+    the fitted image."""
     if img.ndim == 3 and img.shape[2] == 4:
         img = img[:, :, :3]
     h, w = img.shape[:2]
@@ -53,28 +54,34 @@ def scan_image(img: np.ndarray, models: dict, threshold: float = 0.0):
         side = round(WINDOW * f)
         for model_id, (weights, intercept) in models.items():
             scores = window_scores(level, weights, intercept, DETECTION_HOG, PAD)
-            for i, j in zip(*np.nonzero(scores >= threshold)):
-                x, y = int(j) * STRIDE - PAD, int(i) * STRIDE - PAD
-                x1, y1 = round(x * f), round(y * f)
-                yield model_id, k, x, y, x1, y1, x1 + side, y1 + side, float(scores[i, j])
+            ii, jj = np.nonzero(scores >= threshold)
+            if len(ii) == 0:
+                continue
+            xs, ys = jj * STRIDE - PAD, ii * STRIDE - PAD
+            # half-to-even rounding of the level coordinates into the fitted image
+            x1, y1 = np.rint(xs * f).astype(np.int32), np.rint(ys * f).astype(np.int32)
+            yield model_id, k, xs.astype(np.int32), ys.astype(np.int32), x1, y1, x1 + side, y1 + side, scores[ii, jj]
+
+
+SCAN_SCHEMA = pa.schema([("image_id", pa.string()), ("model_id", pa.string()), ("level", pa.int32()),
+                         ("x", pa.int32()), ("y", pa.int32()), ("x1", pa.int32()), ("y1", pa.int32()),
+                         ("x2", pa.int32()), ("y2", pa.int32()), ("weight", pa.float64())])
 
 
 def _scan_batches(batches, plan, threshold):
     models = plan.value
-    schema = pa.schema([("image_id", pa.string()), ("model_id", pa.string()), ("level", pa.int32()),
-                        ("x", pa.int32()), ("y", pa.int32()), ("x1", pa.int32()), ("y1", pa.int32()),
-                        ("x2", pa.int32()), ("y2", pa.int32()), ("weight", pa.float64())])
-
-    def rows():
-        for image_id, content in iter_rows(batches, ["image_id", "content"]):
-            got = decode_png(content)
-            if got is None:
-                continue
-            h, w, c, data = got
-            for hit in scan_image(as_image(data, h, w, c), models, threshold):
-                yield dict(zip(schema.names, (image_id,) + hit))
-
-    yield from emit_bounded(rows(), schema, lambda r: 64)
+    for image_id, content in iter_rows(batches, ["image_id", "content"]):
+        got = decode_png(content)
+        if got is None:
+            continue
+        h, w, c, data = got
+        for model_id, k, xs, ys, x1, y1, x2, y2, margin in scan_image(as_image(data, h, w, c), models, threshold):
+            n = len(xs)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([image_id] * n, pa.string()), pa.array([model_id] * n, pa.string()),
+                 pa.array(np.full(n, k, dtype=np.int32)), pa.array(xs), pa.array(ys), pa.array(x1), pa.array(y1),
+                 pa.array(x2.astype(np.int32)), pa.array(y2.astype(np.int32)), pa.array(margin.astype(np.float64))],
+                schema=SCAN_SCHEMA)
 
 
 def broadcast_models(spark: SparkSession, models: DataFrame):
