@@ -189,3 +189,12 @@ def test_similar_pairs_match_all_pairs():
                         and abs(x[i] + w[i] - x[j] - w[j]) <= d and abs(y[i] + h[i] - y[j] - h[j]) <= d):
                     want.add((i, j))
         assert set(zip(ii.tolist(), jj.tolist())) == want and len(ii) == len(want)
+
+
+def test_png_check_without_pixels_agrees():
+    rng = np.random.default_rng(1)
+    for arr in (rng.integers(0, 256, (9, 5)).astype(np.uint8), rng.integers(0, 256, (4, 6, 3)).astype(np.uint8)):
+        png = encode_png(arr)
+        full = decode_png(png)
+        assert decode_png(png, pixels=False) == full[:3] + (None,)
+        assert decode_png(png[:-20], pixels=False) is None

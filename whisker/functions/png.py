@@ -76,9 +76,13 @@ def _unfilter(raw: bytes, height: int, width: int, bpp: int) -> np.ndarray:
     return out
 
 
-def decode_png(content: bytes | None):
+def decode_png(content: bytes | None, pixels: bool = True):
     """Decode PNG bytes.
 
+    With pixels=False the file is fully checked (chunks, checksums,
+    decompressed size, filter types) but rows are not unfiltered, and the
+    pixel bytes come back as None.
+
     Returns (height, width, channels, pixel bytes) with colour in B, G, R(, A)
     order, or None when the bytes are not a complete 8-bit PNG.
     """
@@ -120,6 +124,14 @@ def decode_png(content: bytes | None):
         raw = zlib.decompress(b"".join(idat))
         if len(raw) != height * (width * bpp + 1):
             return None
+        if not pixels:
+            kinds = np.frombuffer(raw, dtype=np.uint8)[::width * bpp + 1]
+            if int(kinds.max()) > 4:
+                return None
+            channels = {0: 1, 2: 3, 3: 3, 4: 1, 6: 4}[ctype]
+            if ctype == 3 and palette is None:
+                return None
+            return height, width, channels, None
         pix = _unfilter(raw, height, width, bpp).reshape(height, width, bpp)
         if ctype == 0:
             out = pix

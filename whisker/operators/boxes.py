@@ -12,12 +12,13 @@ suppression and pick share a single shuffle.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from whisker import runtime
+from whisker.functions.arrow import map_sorted_groups
 
 KEY = ["run_id", "image_path"]
 
@@ -160,35 +161,52 @@ def group_boxes(x, y, w, h, weight, min_hits: int = 2, eps: float = 0.2):
     return kept
 
 
-def _distinct_hits(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Copies of a row all share its (run_id, image_path), so they meet in
-    one group and collapse there, with no shuffle of their own."""
-    return pdf.drop_duplicates()
+HIT_COLUMNS = ["run_id", "image_path", "scanned_at", "level", "x", "y", "w", "h", "weight", "model_path"]
 
 
-def _group_one(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = _distinct_hits(pdf)
-    found = group_boxes(pdf["x"].to_numpy(), pdf["y"].to_numpy(), pdf["w"].to_numpy(),
-                        pdf["h"].to_numpy(), pdf["weight"].to_numpy())
-    run_id, image_path = pdf["run_id"].iloc[0], pdf["image_path"].iloc[0]
+def _distinct_group(table: pa.Table):
+    """(x, y, w, h, weight) arrays of a key group with copies collapsed: a
+    row delivered twice shares its key, so copies always meet here."""
+    cols = [c for c in HIT_COLUMNS if c in table.column_names]
+    distinct = table.select(cols).group_by(cols, use_threads=False).aggregate([])
+
+    def arr(name):
+        return np.asarray(distinct.column(name).to_numpy(), dtype=np.float64)
+
+    return arr("x"), arr("y"), arr("w"), arr("h"), arr("weight")
+
+
+def _key_arrays(table: pa.Table, k: int):
+    run_id = table.column("run_id")[0].as_py()
+    image_path = table.column("image_path")[0].as_py()
+    return pa.array([run_id] * k, pa.int64()), pa.array([image_path] * k, pa.string())
+
+
+GROUPS_ARROW = pa.schema([(f.name, {"LongType": pa.int64(), "StringType": pa.string(), "IntegerType": pa.int32(),
+                                    "DoubleType": pa.float64()}[type(f.dataType).__name__])
+                          for f in GROUPS_SCHEMA.fields])
+
+
+def _group_table(table: pa.Table):
+    found = group_boxes(*_distinct_group(table))
     k = len(found)
+    if k == 0:
+        return None
     arr = np.array([g[:5] for g in found], dtype=np.int64).reshape(k, 5)
-    return pd.DataFrame({
-        "run_id": np.full(k, run_id, dtype=np.int64),
-        "image_path": pd.Series([image_path] * k, dtype=object),
-        "group_id": np.arange(k, dtype=np.int32),
-        "x1": arr[:, 0].astype(np.int32), "y1": arr[:, 1].astype(np.int32),
-        "x2": (arr[:, 0] + arr[:, 2]).astype(np.int32), "y2": (arr[:, 1] + arr[:, 3]).astype(np.int32),
-        "n_hits": arr[:, 4].astype(np.int32),
-        "score": np.array([g[5] for g in found], dtype=np.float64),
-    })
+    run_ids, paths = _key_arrays(table, k)
+    return pa.RecordBatch.from_arrays([
+        run_ids, paths, pa.array(np.arange(k, dtype=np.int32)),
+        pa.array(arr[:, 0].astype(np.int32)), pa.array(arr[:, 1].astype(np.int32)),
+        pa.array((arr[:, 0] + arr[:, 2]).astype(np.int32)), pa.array((arr[:, 1] + arr[:, 3]).astype(np.int32)),
+        pa.array(arr[:, 4].astype(np.int32)), pa.array(np.array([g[5] for g in found], dtype=np.float64))],
+        schema=GROUPS_ARROW)
 
 
 def group_hits_with_ids(hits: DataFrame) -> DataFrame:
     """Grouped boxes per (run_id, image_path) with a group_id per image.
-    One shuffle: rows are hashed by key and de-duplicated inside the group."""
+    One shuffle: rows are hashed by key, and copies collapse inside the group."""
     runtime.ship_package(hits.sparkSession)
-    return hits.filter(F.col("weight") >= 0).groupBy(*KEY).applyInPandas(_group_one, GROUPS_SCHEMA)
+    return map_sorted_groups(hits.filter(F.col("weight") >= 0), KEY, _group_table, GROUPS_SCHEMA.simpleString())
 
 
 def detect_in_image(boxes_xywh, scores, cutoff: float = 0.0, threshold: float = 0.6):
@@ -242,19 +260,19 @@ DETECTIONS_SCHEMA = T.StructType([
 ])
 
 
-def _detect_one(pdf: pd.DataFrame, cutoff: float) -> pd.DataFrame:
-    pdf = _distinct_hits(pdf)
-    found = group_boxes(pdf["x"].to_numpy(), pdf["y"].to_numpy(), pdf["w"].to_numpy(),
-                        pdf["h"].to_numpy(), pdf["weight"].to_numpy())
+DETECTIONS_ARROW = pa.schema([("run_id", pa.int64()), ("image_path", pa.string()), ("x1", pa.int32()),
+                              ("y1", pa.int32()), ("x2", pa.int32()), ("y2", pa.int32()), ("score", pa.float64())])
+
+
+def _detect_table(table: pa.Table, cutoff: float):
+    found = group_boxes(*_distinct_group(table))
     got = detect_in_image([g[:4] for g in found], [g[5] for g in found], cutoff)
-    rows = [] if got is None else [got]
-    return pd.DataFrame({
-        "run_id": np.full(len(rows), pdf["run_id"].iloc[0], dtype=np.int64),
-        "image_path": pd.Series([pdf["image_path"].iloc[0]] * len(rows), dtype=object),
-        "x1": np.array([r[0] for r in rows], dtype=np.int32), "y1": np.array([r[1] for r in rows], dtype=np.int32),
-        "x2": np.array([r[2] for r in rows], dtype=np.int32), "y2": np.array([r[3] for r in rows], dtype=np.int32),
-        "score": np.array([r[4] for r in rows], dtype=np.float64),
-    })
+    if got is None:
+        return None
+    run_ids, paths = _key_arrays(table, 1)
+    return pa.RecordBatch.from_arrays(
+        [run_ids, paths] + [pa.array([int(v)], pa.int32()) for v in got[:4]] + [pa.array([float(got[4])])],
+        schema=DETECTIONS_ARROW)
 
 
 def group_hits(hits: DataFrame) -> DataFrame:
@@ -354,13 +372,14 @@ def hits_to_detections(hits: DataFrame, cutoff: float = 0.0) -> DataFrame:
     """At most one box per (run_id, image_path): group, best group, suppress
     and pick; score is the best group's score.
 
-    The whole chain runs inside one grouped map after a single shuffle of
-    the hits by key (copies collapse inside the group). The composed
+    The whole chain runs inside one Arrow map over key-sorted partitions
+    after a single shuffle of the hits by key (copies collapse inside the
+    group). The composed
     DataFrame operators (hits_to_detections_composed) give the same rows.
     """
     runtime.ship_package(hits.sparkSession)
-    return (hits.filter(F.col("weight") >= 0).groupBy(*KEY)
-            .applyInPandas(lambda pdf: _detect_one(pdf, cutoff), DETECTIONS_SCHEMA))
+    return map_sorted_groups(hits.filter(F.col("weight") >= 0), KEY,
+                             lambda table: _detect_table(table, cutoff), DETECTIONS_SCHEMA.simpleString())
 
 
 def hits_to_detections_composed(hits: DataFrame, cutoff: float = 0.0) -> DataFrame:

@@ -22,15 +22,20 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make `whisker` importable on every Python worker of this SparkContext.
+    """Make `whisker` importable on every Python worker of a local session.
 
-    Arrow kernels are pickled by reference, so executors must import the
-    package. The package is zipped once per context and added with addPyFile.
+    Arrow kernels are pickled by reference, so Python workers must import the
+    package. In local mode the package is zipped once per context and added
+    with addPyFile. On a cluster the application ships it (--py-files or an
+    installed wheel), and nothing is written here; `whisker.ship=false`
+    turns this off in local mode too.
     """
     sc = spark.sparkContext
     key = sc.applicationId
+    if not sc.master.startswith("local"):
+        return
     if (_conf(spark, "whisker.ship") or "true").lower() == "false":
-        return  # deployed with --py-files or as an installed wheel
+        return
     with _lock:
         if key in _shipped:
             return

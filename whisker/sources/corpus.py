@@ -62,7 +62,7 @@ def _decode_batches(batches, with_pixels=True):
 
     def rows():
         for image_id, folder, content in iter_rows(batches, ["image_id", "folder", "content"]):
-            got = decode_png(content)
+            got = decode_png(content, pixels=with_pixels)
             if got is None:
                 yield {"image_id": image_id, "folder": folder, "status": "undecodable",
                        "height": None, "width": None, "channels": None, "data": None}
