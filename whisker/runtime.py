@@ -110,10 +110,16 @@ def checkpoint_folder(spark: SparkSession, job: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder.
 
-    Survives executor loss, unlike a local checkpoint.
+    Survives executor loss, unlike a local checkpoint. The rows are cached
+    while the checkpoint is written, so the plan (often an Arrow map) runs
+    once rather than once for the job and again for the checkpoint files.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def measured_bytes(df: DataFrame, column_bytes) -> int:
