@@ -128,3 +128,25 @@ def test_predictions_margin_zero_is_class_zero(spark):
                                    "model_id string, variant string, weights array<double>, intercept double")
     r = T.predict_margins(ex, models).first()
     assert r.margin == 0.0 and r.prediction == 0.0
+
+
+def test_pipeline_stages_fit_and_score(spark):
+    from whisker.plans.ml import SvmGridSearch
+    ex = _examples(spark, n=50, dim=4)
+    model = SvmGridSearch(grid="preset").fit(ex)
+    scored = model.transform(ex)
+    assert scored.count() == ex.count()
+    accuracy = scored.filter(F.col("prediction") == F.col("label")).count() / ex.count()
+    assert accuracy > 0.7
+
+
+def test_salted_model_join_equals_broadcast(spark, monkeypatch):
+    from whisker import runtime
+    ex = _examples(spark, n=20, dim=3)
+    models = spark.createDataFrame([("m1", "shape", [1.0, 0.0, 0.0], 0.0), ("m2", "texture", [0.0, 1.0, 0.0], 0.5)],
+                                   "model_id string, variant string, weights array<double>, intercept double")
+    want = sorted(tuple(r) for r in T.predict_margins(ex, models).collect())
+    monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(T.runtime, "fits_broadcast", lambda df, size, limit=0: False)
+    got = sorted(tuple(r) for r in T.predict_margins(ex, models).collect())
+    assert got == want

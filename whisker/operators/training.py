@@ -475,7 +475,7 @@ def join_models(examples: DataFrame, models: DataFrame) -> DataFrame:
     if runtime.fits_broadcast(mcols, size):
         return examples.join(F.broadcast(mcols), examples["variant"] == mcols["m_variant"])
     salts = 64
-    ex = examples.withColumn("salt", F.pmod(F.xxhash64("path", "line_no"), F.lit(salts)))
+    ex = examples.withColumn("salt", F.pmod(F.xxhash64(*examples.columns), F.lit(salts)))
     ms = mcols.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return ex.join(ms, (ex["variant"] == ms["m_variant"]) & (ex["salt"] == ms["salt"])).drop("salt")
 
