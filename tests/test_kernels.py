@@ -198,3 +198,54 @@ def test_png_check_without_pixels_agrees():
         full = decode_png(png)
         assert decode_png(png, pixels=False) == full[:3] + (None,)
         assert decode_png(png[:-20], pixels=False) is None
+
+
+def _brute_groups(x, y, w, h, s, eps=0.2):
+    n = len(x)
+    parent = list(range(n))
+
+    def find(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for i in range(n):
+        for j in range(i + 1, n):
+            d = eps * (min(w[i], w[j]) + min(h[i], h[j])) / 2
+            if (abs(x[i] - x[j]) <= d and abs(y[i] - y[j]) <= d
+                    and abs(x[i] + w[i] - x[j] - w[j]) <= d and abs(y[i] + h[i] - y[j] - h[j]) <= d):
+                parent[find(j)] = find(i)
+    comps = {}
+    for i in range(n):
+        comps.setdefault(find(i), []).append(i)
+    groups = []
+    for members in comps.values():
+        if len(members) < 2:
+            continue
+        k = len(members)
+        mean = [round(sum(v[i] for i in members) / k) for v in (x, y, w, h)]
+        groups.append((*mean, k, max(s[i] for i in members)))
+    kept = []
+    for i, (a, b, c, d, n1, sc) in enumerate(groups):
+        inside = False
+        for j, (e, f, g, hh, n2, _) in enumerate(groups):
+            dx, dy = round(g * eps), round(hh * eps)
+            if i != j and a >= e - dx and b >= f - dy and a + c <= e + g + dx and b + d <= f + hh + dy \
+                    and (n2 > max(3, n1) or n1 < 3):
+                inside = True
+                break
+        if not inside:
+            kept.append((a, b, c, d, n1, sc))
+    return sorted(kept)
+
+
+def test_group_boxes_matches_brute_force():
+    rng = np.random.default_rng(12)
+    for _ in range(25):
+        n = int(rng.integers(1, 80))
+        side = rng.choice([48, 72, 108], n)
+        x = (rng.integers(0, 30, n) * 4).tolist()
+        y = (rng.integers(0, 30, n) * 4).tolist()
+        s = np.round(rng.random(n), 3).tolist()
+        got = sorted(group_boxes(x, y, side.tolist(), side.tolist(), s))
+        assert got == _brute_groups(x, y, side.tolist(), side.tolist(), s)

@@ -92,9 +92,9 @@ def parse_model_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_models_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = runtime.run_folder(spark, "models_text")
-    models = parse_model_lines_job(spark, tables_dir)
+    models = runtime.cut_lineage(parse_model_lines_job(spark, tables_dir))
     export_models_text(models, out)
-    return spark.read.text(out).select("model_id", F.col("value").alias("line"))
+    return export_models_text(models)
 
 
 def register_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
