@@ -339,7 +339,13 @@ def fit_data_parallel(examples: DataFrame, specs_by_variant: dict,
     spark = examples.sparkSession
     runtime.ship_package(spark)
     cols = examples.select("variant", "label", "is_test", "val_mask", "features")
-    cached = runtime.cut_lineage(cols)
+    # Every iteration sums one d x k block per partition, so the examples are
+    # packed into about one partition per core (no shuffle) and kept in
+    # memory between iterations; lineage stops at the checkpoint files.
+    cores = spark.sparkContext.defaultParallelism
+    if cols.rdd.getNumPartitions() > cores:
+        cols = cols.coalesce(cores)
+    cached = runtime.cut_lineage(cols).persist()
     states, metas = {}, {}
     for v, specs in specs_by_variant.items():
         datasets = [s[1] for s in specs]
@@ -377,7 +383,10 @@ def fit_data_parallel(examples: DataFrame, specs_by_variant: dict,
                     start = r["chunk"] * chunk_size
                     G[:, start:start + block.shape[1]] = block
             st.step(G)
-    return _evaluate_data_parallel(spark, cached, states, specs_by_variant, weight_datasets)
+    try:
+        return _evaluate_data_parallel(spark, cached, states, specs_by_variant, weight_datasets)
+    finally:
+        cached.unpersist()
 
 
 def _eval_batches(batches, plan):
