@@ -249,3 +249,20 @@ def test_group_boxes_matches_brute_force():
         s = np.round(rng.random(n), 3).tolist()
         got = sorted(group_boxes(x, y, side.tolist(), side.tolist(), s))
         assert got == _brute_groups(x, y, side.tolist(), side.tolist(), s)
+
+
+def test_banded_alignment_equals_full_warp():
+    rng = np.random.default_rng(21)
+    for _ in range(15):
+        h, w = (int(v) for v in rng.integers(60, 300, 2))
+        gray = rng.integers(0, 256, (h, w)).astype(np.uint8)
+        b = abs(h - w)
+        scale = float(rng.uniform(0.3, 1.8))
+        nw, nh = round((w + 2 * b) * scale), round((h + 2 * b) * scale)
+        cx, cy = int(rng.integers(0, max(1, nw - 48))), int(rng.integers(0, max(1, nh - 48)))
+        args = (gray, b, int(rng.integers(-30, 30)), int(rng.integers(-30, 30)), float(rng.uniform(-0.6, 0.6)),
+                scale, cx, cy)
+        full, band = I.aligned_patch_full(*args), I.aligned_patch(*args)
+        assert (full is None) == (band is None)
+        if full is not None:
+            assert np.abs(full.astype(int) - band.astype(int)).max() <= 1

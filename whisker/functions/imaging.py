@@ -121,11 +121,11 @@ def rotate(img: np.ndarray, theta: float, cx: float, cy: float) -> np.ndarray:
     return np.clip(np.rint(_bilinear_sample(img, sx, sy)), 0, 255).astype(np.uint8)
 
 
-def aligned_patch(gray: np.ndarray, border: int, shift_x: int, shift_y: int, theta: float,
-                  scale: float, crop_x: int, crop_y: int, size: int = 48) -> np.ndarray | None:
+def aligned_patch_full(gray: np.ndarray, border: int, shift_x: int, shift_y: int, theta: float,
+                       scale: float, crop_x: int, crop_y: int, size: int = 48) -> np.ndarray | None:
     """Pad, move, rotate about the canvas centre, resize by area and crop a
-    size x size patch, following an alignment plan. None when the crop does
-    not fit the scaled canvas."""
+    size x size patch, warping the whole canvas. Kept as the plain statement
+    of the steps; aligned_patch computes the same pixels for the crop only."""
     canvas = pad_black(gray, border)
     H, W = canvas.shape[:2]
     cx, cy = round(W / 2), round(H / 2)
@@ -140,6 +140,53 @@ def aligned_patch(gray: np.ndarray, border: int, shift_x: int, shift_y: int, the
     return np.ascontiguousarray(scaled[crop_y:crop_y + size, crop_x:crop_x + size])
 
 
+def _band(weights: np.ndarray) -> tuple[int, int]:
+    cols = np.nonzero(weights.any(axis=0))[0]
+    return (int(cols[0]), int(cols[-1]) + 1) if len(cols) else (0, 0)
+
+
+def aligned_patch(gray: np.ndarray, border: int, shift_x: int, shift_y: int, theta: float,
+                  scale: float, crop_x: int, crop_y: int, size: int = 48) -> np.ndarray | None:
+    """The aligned crop of aligned_patch_full, warping only the canvas band
+    that the crop's area resize reads: the rows and columns of the canvas
+    with non-zero weight in the crop's rows of the resize matrices. Work per
+    image is bounded by the crop, not by the image size."""
+    h, w = gray.shape[:2]
+    H, W = h + 2 * border, w + 2 * border
+    cx, cy = round(W / 2), round(H / 2)
+    new_w, new_h = round(W * scale), round(H * scale)
+    if new_w <= 0 or new_h <= 0:
+        return None
+    if crop_x < 0 or crop_y < 0 or crop_x + size > new_w or crop_y + size > new_h:
+        return None
+    ay = _area_matrix(new_h, H)[crop_y:crop_y + size]
+    ax = _area_matrix(new_w, W)[crop_x:crop_x + size]
+    r0, r1 = _band(ay)
+    c0, c1 = _band(ax)
+    gx, gy = np.meshgrid(np.arange(c0, c1, dtype=np.float64), np.arange(r0, r1, dtype=np.float64))
+    u, v = gx - cx, gy - cy
+    c, s = math.cos(theta), math.sin(theta)
+    sx = cx + u * c - v * s
+    sy = cy + u * s + v * c
+    x0 = np.floor(sx).astype(np.int64)
+    y0 = np.floor(sy).astype(np.int64)
+    fx, fy = sx - x0, sy - y0
+    src = gray.astype(np.float64)
+    turned = np.zeros(sx.shape)
+    for dy, wy in ((0, 1.0 - fy), (1, fy)):
+        for dx, wx in ((0, 1.0 - fx), (1, fx)):
+            xi, yi = x0 + dx, y0 + dy                       # moved-canvas pixel
+            ox, oy = xi - shift_x - border, yi - shift_y - border   # original pixel
+            inside = ((xi >= 0) & (xi < W) & (yi >= 0) & (yi < H)
+                      & (ox >= 0) & (ox < w) & (oy >= 0) & (oy < h))
+            vals = np.zeros(sx.shape)
+            vals[inside] = src[oy[inside], ox[inside]]
+            turned += wx * wy * vals
+    turned = np.clip(np.rint(turned), 0, 255)
+    out = ay[:, r0:r1] @ turned @ ax[:, c0:c1].T
+    return np.clip(np.rint(out), 0, 255).astype(np.uint8)
+
+
 def negative_patch(gray: np.ndarray, offset: int = -48, size: int = 48) -> np.ndarray | None:
     """Background patch [c + offset - 24, c + offset + 24) on both axes,
     c = (round(w/2), round(h/2)); outside the image counts as 0."""
