@@ -254,9 +254,10 @@ def _specs_frame(spark, specs_by_variant, partitions):
             rows.append((variant, traj, ds, float(step), float(lam), [(int(c), float(t)) for c, t in cps]))
     schema = ("variant string, traj_id int, dataset int, step double, lam double, "
               "checkpoints array<struct<cap:int,tol:double>>")
-    # Specs are small driver-made rows (one per fit); spread them so each
-    # task runs a balanced share of trajectories.
-    return spark.createDataFrame(rows, schema).repartition(max(1, partitions))
+    # Specs are small driver-made rows (one per fit). Contiguous ranges keep
+    # each task on one variant with many trajectories, so every iteration's
+    # matrix product advances them all at once.
+    return spark.createDataFrame(rows, schema).repartitionByRange(max(1, partitions), "variant", "traj_id", "dataset")
 
 
 def fit_in_tasks(examples: DataFrame, specs_by_variant: dict, weight_datasets=(HOLDOUT_FIT, FULL_FIT),
@@ -268,7 +269,7 @@ def fit_in_tasks(examples: DataFrame, specs_by_variant: dict, weight_datasets=(H
     runtime.ship_package(spark)
     data = data or broadcast_examples(examples)
     n_specs = sum(len(v) for v in specs_by_variant.values())
-    partitions = min(max(1, n_specs // 8), spark.sparkContext.defaultParallelism * 4)
+    partitions = min(max(1, n_specs // 16), spark.sparkContext.defaultParallelism)
     frame = _specs_frame(spark, specs_by_variant, partitions)
     wd = tuple(weight_datasets)
     return frame.mapInArrow(lambda it: _fit_batches(it, data, wd), FITS_SCHEMA)
