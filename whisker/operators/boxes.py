@@ -491,8 +491,9 @@ def pick_box_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detections_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """hits_to_detections over the hit log, written keyed by run and image."""
     out = runtime.run_folder(spark, "detections")
-    (hits_to_detections(_hits(spark, tables_dir))
-     .repartition("run_id").write.mode("overwrite").parquet(out))
+    # Rows leave the grouped map hash-partitioned by (run_id, image_path);
+    # writing them as they are keeps one run from landing in one task.
+    hits_to_detections(_hits(spark, tables_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

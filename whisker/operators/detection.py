@@ -118,6 +118,7 @@ def detect(images: DataFrame, models: DataFrame, threshold: float = 0.0, cutoff:
     """At most one box per image and model: scan, group, best group,
     suppress and pick. Boxes are in fitted-image coordinates."""
     log = runtime.cut_lineage(hits_as_log(score_windows(images, models, threshold)))
+    # one run per scanned model: bounded by the measured, broadcast model set
     runs = log.select("run_id", "model_id").distinct()
     found = boxes.hits_to_detections(log.drop("model_id"), cutoff)
     return (found.join(F.broadcast(runs), "run_id")

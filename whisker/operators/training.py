@@ -534,14 +534,15 @@ def ranking_metrics(predictions: DataFrame, partitions: int | None = None) -> Da
                .withColumn("off_neg", F.coalesce(F.sum("p_neg").over(before), F.lit(0)))
                .select("model_id", "pid", "off_pos", "off_neg"))
     totals = pts.groupBy("model_id").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    # offsets and totals hold one row per (model, partition) and per model
+    # offsets and totals hold one row per (model, partition) and per model;
+    # AQE broadcasts them when they measure small
     within = Window.partitionBy("model_id", "pid").orderBy(F.col("m").desc())
-    cum = (pts.join(F.broadcast(offsets), ["model_id", "pid"])
+    cum = (pts.join(offsets, ["model_id", "pid"])
            .withColumn("tp", F.col("off_pos") + F.sum("pos").over(within))
            .withColumn("fp", F.col("off_neg") + F.sum("neg").over(within))
            .withColumn("tp0", F.col("tp") - F.col("pos"))
            .withColumn("fp0", F.col("fp") - F.col("neg"))
-           .join(F.broadcast(totals), "model_id"))
+           .join(totals, "model_id"))
     P, N = F.col("P").cast("double"), F.col("N").cast("double")
     tp, fp, tp0, fp0 = (F.col(c).cast("double") for c in ("tp", "fp", "tp0", "fp0"))
     roc_piece = F.try_divide(fp - fp0, N) * F.try_divide(tp + tp0, P) / 2.0
