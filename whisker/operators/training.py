@@ -96,6 +96,10 @@ FITS_SCHEMA = T.StructType([
     T.StructField("weights", T.ArrayType(T.DoubleType())),
 ])
 
+FITS_ARROW = pa.schema([("variant", pa.string()), ("traj_id", pa.int32()), ("dataset", pa.int32()),
+                        ("cap", pa.int32()), ("tol", pa.float64()), ("iterations_run", pa.int32()),
+                        ("eval_n", pa.int64()), ("eval_errors", pa.int64()), ("weights", pa.list_(pa.float64()))])
+
 
 # ---- parameter grids ------------------------------------------------------
 
@@ -192,11 +196,7 @@ def trajectory_specs(params: list[tuple], datasets: list[int]):
 # ---- in-task fitting ------------------------------------------------------
 
 def _fit_batches(batches, data, weight_datasets):
-    out_schema = pa.schema([(f.name, pa.from_numpy_dtype(np.int32) if isinstance(f.dataType, T.IntegerType)
-                             else pa.int64() if isinstance(f.dataType, T.LongType)
-                             else pa.float64() if isinstance(f.dataType, T.DoubleType)
-                             else pa.string() if isinstance(f.dataType, T.StringType)
-                             else pa.list_(pa.float64())) for f in FITS_SCHEMA.fields])
+    out_schema = FITS_ARROW
     specs = []
     for batch in batches:
         specs.extend(batch.to_pylist())
