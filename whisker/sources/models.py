@@ -103,3 +103,30 @@ def register_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     registry.merge(rows, ["model_id"])
     # A second delivery of the same models leaves one row per model_id.
     return registry.merge(rows, ["model_id"])
+
+
+# Reference SQL over the model_lines table: one parsed row per model folder.
+PARSE_MODEL_LINES_SQL = r"""
+WITH k AS (
+  SELECT split_part(substr(path, 9), '/', 1) AS model_id, path, line_no,
+         regexp_replace(value, '^\s+|\s+$', '', 'g') AS text
+  FROM model_lines
+), f AS (
+  SELECT model_id, arg_min(text, (path, line_no)) AS text FROM k WHERE text <> 'w' AND text <> '' GROUP BY model_id
+), v AS (
+  SELECT model_id, list_transform(string_split(text, ','), lambda t: TRY_CAST(t AS DOUBLE)) AS vals FROM f
+)
+SELECT model_id,
+       CASE WHEN model_id LIKE '%\_sha\_%' ESCAPE '\' OR model_id LIKE '%shape%' THEN 'shape'
+            WHEN model_id LIKE '%\_tex\_%' ESCAPE '\' OR model_id LIKE '%texture%' THEN 'texture' END AS variant,
+       CAST(len(vals) AS INTEGER) AS n_values,
+       CASE WHEN len(vals) = 2905 AND list_bool_and(list_transform(vals, lambda x: x IS NOT NULL)) THEN vals[1:2904] END
+         AS weights,
+       CASE WHEN len(vals) = 2905 AND list_bool_and(list_transform(vals, lambda x: x IS NOT NULL)) THEN vals[2905] END
+         AS intercept,
+       CASE WHEN len(vals) = 2905 AND list_bool_and(list_transform(vals, lambda x: x IS NOT NULL)) THEN 'ok'
+            ELSE 'wrong_length' END AS status
+FROM v
+"""
+
+REFERENCE_SQL = {"parse_model_lines": PARSE_MODEL_LINES_SQL}
