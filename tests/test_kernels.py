@@ -266,3 +266,45 @@ def test_banded_alignment_equals_full_warp():
         assert (full is None) == (band is None)
         if full is not None:
             assert np.abs(full.astype(int) - band.astype(int)).max() <= 1
+
+
+def _planted(size=48):
+    # A made-up object: a bright diamond with a dark core, on mid-gray noise.
+    yy, xx = np.mgrid[0:48, 0:48]
+    d = abs(xx - 24) + abs(yy - 24)
+    pattern = np.where(d < 6, 40, np.where(d < 16, 220, 40)).astype(np.uint8)
+    return pattern if size == 48 else I.resize_area(pattern, size, size)
+
+
+def test_detector_finds_a_planted_object_at_two_scales():
+    from whisker.operators import boxes as B
+    from whisker.operators import detection as D
+    rng = np.random.default_rng(0)
+
+    def background(h, w):
+        return rng.integers(60, 120, (h, w)).astype(np.uint8)
+
+    pos, neg = [], []
+    for _ in range(60):
+        img = background(56, 56)
+        img[4:52, 4:52] = _planted()
+        dx, dy = rng.integers(-4, 5, 2)
+        pos.append(I.hog_descriptor(np.ascontiguousarray(img[4 + dy:52 + dy, 4 + dx:52 + dx]), I.DETECTION_HOG))
+        neg.append(I.hog_descriptor(background(48, 48), I.DETECTION_HOG))
+    X = np.array(pos + neg)
+    y = np.array([1.0] * len(pos) + [-1.0] * len(neg))
+    (t, w), = fit_in_memory(X, y, np.ones((1, len(y)), bool), [1.0], [1e-3], [[(300, 1e-6)]]).snapshots.values()
+    assert ((X @ w > 0) == (y > 0)).mean() > 0.95
+    for size, (px, py) in [(48, (100, 60)), (72, (150, 100))]:
+        scene = background(216, 288)
+        scene[py:py + size, px:px + size] = _planted(size)
+        hits = []
+        for _m, _k, _x, _y, x1, y1, x2, y2, margin in D.scan_image(scene, {"m": (w, 0.0)}, 0.0):
+            hits += list(zip(x1, y1, x2 - x1, y2 - y1, margin))
+        hits = np.array(hits, dtype=float)
+        groups = B.group_boxes(hits[:, 0], hits[:, 1], hits[:, 2], hits[:, 3], hits[:, 4])
+        found = B.detect_in_image([g[:4] for g in groups], [g[5] for g in groups])
+        assert found is not None
+        ix = min(found[2], px + size) - max(found[0], px)
+        iy = min(found[3], py + size) - max(found[1], py)
+        assert ix > 0.7 * size and iy > 0.7 * size
