@@ -116,10 +116,14 @@ def hits_as_log(hits: DataFrame) -> DataFrame:
 
 def detect(images: DataFrame, models: DataFrame, threshold: float = 0.0, cutoff: float = 0.0) -> DataFrame:
     """At most one box per image and model: scan, group, best group,
-    suppress and pick. Boxes are in fitted-image coordinates."""
-    log = runtime.cut_lineage(hits_as_log(score_windows(images, models, threshold)))
-    # one run per scanned model: bounded by the measured, broadcast model set
-    runs = log.select("run_id", "model_id").distinct()
+    suppress and pick. Boxes are in fitted-image coordinates.
+
+    The scan feeds the single shuffle of the box pipeline directly; each
+    model is one run, and the model ids come back through a join with the
+    (measured, broadcast) model table rather than a second pass over hits.
+    """
+    log = hits_as_log(score_windows(images, models, threshold))
+    runs = models.select(F.xxhash64("model_id").alias("run_id"), "model_id")
     found = boxes.hits_to_detections(log.drop("model_id"), cutoff)
     return (found.join(F.broadcast(runs), "run_id")
             .select("model_id", F.regexp_replace("image_path", "^/corpus/", "").alias("image_id"),
