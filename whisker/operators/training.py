@@ -585,8 +585,13 @@ def run_search_fits(examples: DataFrame, params: DataFrame, variants: list[str]
     link_rows = [(v, pid, traj, cap, tol) for v in variants for pid, traj, cap, tol in links]
     links_df = spark.createDataFrame(link_rows, "variant string, param_id int, traj_id int, cap int, tol double")
     traj_ids = sorted({s[0] for s in specs})
-    groups = [traj_ids[i::chunks] for i in range(chunks)] if state_dir else [traj_ids]
     strategy = choose_strategy(flagged, strategy)
+    # In-task fits run on data below the broadcast limit and finish in one
+    # short job, so they are saved as one chunk; long data-parallel searches
+    # save `chunks` chunks to resume from.
+    if strategy == "in_task":
+        chunks = 1
+    groups = [traj_ids[i::chunks] for i in range(chunks)] if state_dir else [traj_ids]
     data = None
     parts = []
     for ci, group in enumerate(groups):
