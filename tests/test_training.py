@@ -1,6 +1,7 @@
 """Splits, grids, folds, metrics and the two fitting strategies."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from whisker.functions.columns import unit_draw
@@ -150,3 +151,31 @@ def test_salted_model_join_equals_broadcast(spark, monkeypatch):
     monkeypatch.setattr(T.runtime, "fits_broadcast", lambda df, size, limit=0: False)
     got = sorted(tuple(r) for r in T.predict_margins(ex, models).collect())
     assert got == want
+
+
+def test_search_resumes_from_saved_chunks(spark, tmp_path, monkeypatch):
+    ex = _examples(spark, n=30, dim=3)
+    params = spark.createDataFrame(
+        [(0, 5, 0.5, 0.01, 1.0, None, "l2", False, True, 1e-4), (1, 5, 1.0, 0.01, 1.0, None, None, False, True, 1e-4)],
+        T.PARAMS_SCHEMA)
+    state = str(tmp_path / "search")
+    real = T.fit_specs
+    calls = []
+
+    def stopping(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")      # a made-up stop after the first chunk
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(T, "fit_specs", stopping)
+    with pytest.raises(RuntimeError):
+        T.run_search_fits(ex, params, state_dir=state, strategy="data_parallel", chunks=2)
+    calls.clear()
+    monkeypatch.setattr(T, "fit_specs", lambda *a, **k: (calls.append(1), real(*a, **k))[1])
+    fits, links = T.run_search_fits(ex, params, state_dir=state, strategy="data_parallel", chunks=2)
+    assert len(calls) == 1                       # only the unfinished chunk is fitted again
+    fresh, _ = T.run_search_fits(ex, params, strategy="in_task")
+    cols = ["variant", "traj_id", "dataset", "cap", "tol", "iterations_run", "eval_n", "eval_errors"]
+    assert sorted(tuple(r) for r in fits.select(*cols).collect()) == \
+        sorted(tuple(r) for r in fresh.select(*cols).collect())
