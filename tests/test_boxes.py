@@ -143,3 +143,22 @@ def test_fused_chain_on_table(spark):
     fused = sorted(tuple(r) for r in boxes.hits_to_detections(hits).select(*cols).collect())
     composed = sorted(tuple(r) for r in boxes.hits_to_detections_composed(hits).select(*cols).collect())
     assert fused == composed
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    rnd = random.Random(5)
+    rows = []
+    for run in (1, 2, 3):
+        for img in range(6):
+            for _ in range(25):
+                s = rnd.choice([48, 72])
+                rows.append((run, f"/corpus/scenes/b00/{img}.png", None, 0, rnd.randint(0, 40) // 4 * 4,
+                             rnd.randint(0, 40) // 4 * 4, s, s, round(rnd.uniform(0, 2), 3), "m"))
+    hits = spark.createDataFrame(rows, HIT_DDL)
+    cols = ["run_id", "image_path", "x1", "y1", "x2", "y2", "score"]
+    one = sorted(tuple(r) for r in boxes.hits_to_detections(hits.repartition(1)).select(*cols).collect())
+    many = sorted(tuple(r) for r in boxes.hits_to_detections(hits.repartition(7)).select(*cols).collect())
+    assert one == many and len(one) > 0
+    g1 = sorted(tuple(r) for r in boxes.group_hits(hits.repartition(1)).collect())
+    g2 = sorted(tuple(r) for r in boxes.group_hits(hits.repartition(5)).collect())
+    assert g1 == g2
