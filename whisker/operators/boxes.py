@@ -399,7 +399,7 @@ def detection_counts_by_run(hits: DataFrame, detections: DataFrame) -> DataFrame
     cols = hits.columns
     per_row = hits.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     per_run = per_row.groupBy("run_id").agg(
-        F.first("model_path", ignorenulls=True).alias("model_path"),
+        F.min("model_path").alias("model_path"),
         F.sum("copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_hits"),
         F.countDistinct("image_path").alias("n_images"),
