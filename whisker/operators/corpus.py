@@ -276,3 +276,13 @@ SELECT f.path, g.keeper, CAST(g.n AS INTEGER) AS n_copies FROM f JOIN g ON f.con
 
 REFERENCE_SQL = {"match_labels_to_files": MATCH_LABELS_TO_FILES_SQL, "label_list_stats": LABEL_LIST_STATS_SQL,
                  "curate_scene_corpus": CURATE_SCENE_CORPUS_SQL, "duplicate_images": DUPLICATE_IMAGES_SQL}
+
+ASSEMBLE_TRAINING_SET_SQL = (
+    "WITH p AS (" + examples_src.PARSE_EXAMPLE_LINES_SQL + "), r AS (\n"
+    "  SELECT variant, label, path, line_no, example_id,\n"
+    "         row_number() OVER (PARTITION BY variant, label\n"
+    "                            ORDER BY md5('42:cap:' || example_id), path, line_no) AS rn\n"
+    "  FROM p)\n"
+    "SELECT variant, label, path, line_no, example_id FROM r WHERE rn <= 9000")
+
+REFERENCE_SQL["assemble_training_set"] = ASSEMBLE_TRAINING_SET_SQL
