@@ -118,7 +118,7 @@ PLAN_COLS = ["image_id", "variant", "content", "pre_status", "border", "shift_x"
              "scale", "crop_x", "crop_y"]
 
 
-def _patch_rows(batches, describe: bool, label: float):
+def _patch_rows(batches):
     for image_id, variant, content, pre, border, sx, sy, theta, scale, cx, cy in iter_rows(batches, PLAN_COLS):
         got = decode_png(content)
         status, patch = ("undecodable", None) if got is None else (pre, None)
@@ -127,21 +127,12 @@ def _patch_rows(batches, describe: bool, label: float):
             patch = aligned_patch(to_gray(as_image(data, h, w, c)), border, sx, sy, theta, scale, cx, cy)
             if patch is None:
                 status = "crop_off_canvas"
-        if describe:
-            feats = hog_descriptor(patch, TRAINING_HOG).tolist() if patch is not None else None
-            yield {"image_id": image_id, "variant": variant, "status": status,
-                   "label": label if feats is not None else None, "features": feats}
-        else:
-            yield {"image_id": image_id, "variant": variant, "status": status,
-                   "data": patch.tobytes() if patch is not None else None}
+        yield {"image_id": image_id, "variant": variant, "status": status,
+               "data": patch.tobytes() if patch is not None else None}
 
 
 def _patch_batches(batches):
-    yield from emit_bounded(_patch_rows(batches, False, 1.0), PATCH_OUT, lambda r: 2400)
-
-
-def _feature_batches(batches):
-    yield from emit_bounded(_patch_rows(batches, True, 1.0), FEATURE_OUT, lambda r: 23300)
+    yield from emit_bounded(_patch_rows(batches), PATCH_OUT, lambda r: 2400)
 
 
 NEG_COLS = ["image_id", "content"]
@@ -177,32 +168,70 @@ def _negative_feature_batches(batches):
 
 # ---- DataFrame operators ----------------------------------------------------
 
-def face_plans(files: DataFrame, landmarks: DataFrame, variant: str) -> DataFrame:
-    """One row per face image file with its content, a pre-status from the
-    landmarks ('no_landmarks', 'bad_landmarks' or the plan status) and the
-    plan. Image size comes from the PNG header, so nothing is decoded yet;
-    an undecodable file is caught by the pixel kernel."""
+PLAN_FIELDS = ["variant", "pre_status", "border", "shift_x", "shift_y", "theta", "scale", "crop_x", "crop_y"]
+
+
+def face_plans(files: DataFrame, landmarks: DataFrame, variants=("texture", "shape")) -> DataFrame:
+    """One row per face image file with its content and, per variant, a plan
+    struct: a pre-status from the landmarks ('no_landmarks', 'bad_landmarks'
+    or the plan status) and the alignment plan. Image size comes from the
+    PNG header, so nothing is decoded yet; an undecodable file is caught by
+    the pixel kernel. All variants ride on one row, so each image is read,
+    joined and decoded once however many variants are wanted."""
     faces = runtime.spread(
         files.filter(is_image_file(F.col("path")))
         .select(image_id_of(F.col("path")).alias("image_id"), folder_of(F.col("path")).alias("folder"), "content")
         .filter(F.col("folder") == "faces"))
     width, height = png_size(F.col("content"))
-    sized = (faces.withColumn("width", width).withColumn("height", height)
-             .join(landmarks.select("image_id", "points", F.col("status").alias("lm_status")), "image_id", "left"))
-    planned = alignment_plan(sized, variant)
-    pre = (F.when(F.col("lm_status").isNull(), "no_landmarks")
-           .when(F.col("lm_status") != "ok", "bad_landmarks")
-           .when(F.col("width").isNull(), "undecodable")
-           .otherwise(F.col("plan_status")))
-    return planned.withColumn("pre_status", pre).select(*PLAN_COLS)
+    staged = (faces.withColumn("width", width).withColumn("height", height)
+              .join(landmarks.select("image_id", "points", F.col("status").alias("lm_status")), "image_id", "left"))
+    for v in variants:
+        planned = alignment_plan(staged, v)
+        pre = (F.when(F.col("lm_status").isNull(), "no_landmarks")
+               .when(F.col("lm_status") != "ok", "bad_landmarks")
+               .when(F.col("width").isNull(), "undecodable")
+               .otherwise(F.col("plan_status")))
+        plan = F.struct(F.lit(v).alias("variant"), pre.alias("pre_status"),
+                        *[F.col(c) for c in PLAN_FIELDS[2:]])
+        staged = planned.select(*staged.columns, plan.alias(f"plan_{v}"))
+    return staged.select("image_id", "content", F.array(*[F.col(f"plan_{v}") for v in variants]).alias("plans"))
+
+
+def _face_feature_rows(batches):
+    for image_id, content, plans in iter_rows(batches, ["image_id", "content", "plans"]):
+        got = decode_png(content)
+        gray = None
+        if got is not None:
+            h, w, c, data = got
+            gray = to_gray(as_image(data, h, w, c))
+        for p in plans:
+            status, feats = ("undecodable", None) if gray is None else (p["pre_status"], None)
+            if status == "ok":
+                patch = aligned_patch(gray, p["border"], p["shift_x"], p["shift_y"], p["theta"], p["scale"],
+                                      p["crop_x"], p["crop_y"])
+                if patch is None:
+                    status = "crop_off_canvas"
+                else:
+                    feats = hog_descriptor(patch, TRAINING_HOG).tolist()
+            yield {"image_id": image_id, "variant": p["variant"], "status": status,
+                   "label": 1.0 if feats is not None else None, "features": feats}
+
+
+def _face_feature_batches(batches):
+    yield from emit_bounded(_face_feature_rows(batches), FEATURE_OUT, lambda r: 23300)
+
+
+def featurize_faces(files: DataFrame, landmarks: DataFrame, variants=("texture", "shape")) -> DataFrame:
+    """Gray, aligned, described face patches with label 1, one row per face
+    image file and variant; status: 'undecodable', 'no_landmarks',
+    'bad_landmarks', the plan status, or 'ok'. One decode per image."""
+    runtime.ship_package(files.sparkSession)
+    return face_plans(files, landmarks, tuple(variants)).mapInArrow(_face_feature_batches, FEATURE_DDL)
 
 
 def featurize_positives(files: DataFrame, landmarks: DataFrame, variant: str) -> DataFrame:
-    """Gray, aligned, described face patches with label 1 for one variant;
-    status per image file: 'undecodable', 'no_landmarks', 'bad_landmarks',
-    the plan status, or 'ok'."""
-    runtime.ship_package(files.sparkSession)
-    return face_plans(files, landmarks, variant).mapInArrow(_feature_batches, FEATURE_DDL)
+    """featurize_faces for one variant."""
+    return featurize_faces(files, landmarks, (variant,))
 
 
 def face_patches(files: DataFrame, plans: DataFrame) -> DataFrame:
@@ -320,15 +349,13 @@ def featurize_negatives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hog_descriptors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training-preset descriptor of every aligned face patch, both variants."""
-    files = _files(spark, tables_dir)
-    landmarks = runtime.cut_lineage(_landmarks(spark, tables_dir))
-    parts = [featurize_positives(files, landmarks, v) for v in VARIANTS]
-    return (parts[0].unionByName(parts[1]).filter(F.col("status") == "ok")
+    """Training-preset descriptor of every aligned face patch, both variants,
+    from one pass over the face images."""
+    feats = featurize_faces(_files(spark, tables_dir), _landmarks(spark, tables_dir))
+    return (feats.filter(F.col("status") == "ok")
             .select("image_id", "variant", F.size("features").alias("n_values"), "features"))
 
 
-
 def _describe_batches(batches, size):
     schema = pa.schema([("image_id", pa.string()), ("features", pa.list_(pa.float64()))])
 
@@ -351,3 +378,4 @@ def describe_patches(patch_table: DataFrame, size: int = PATCH) -> DataFrame:
     described = runtime.spread(patch_table.select("image_id", "data")).mapInArrow(
         lambda it: _describe_batches(it, size), "image_id string, features array<double>")
     return patch_table.join(described, "image_id", "left")
+
