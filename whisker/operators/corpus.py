@@ -68,8 +68,13 @@ def duplicate_images(files: DataFrame) -> DataFrame:
     bytes are read, so only short keys are shuffled, never the content.
     """
     keyed = (corpus_src.scan_image_files(files)
-             .filter(F.col("length") > 0)
              .select("path", "length", F.sha2(F.col("content"), 256).alias("digest")))
+    return duplicates_from_digests(keyed)
+
+
+def duplicates_from_digests(keyed: DataFrame) -> DataFrame:
+    """duplicate_images over rows that already carry (path, length, digest)."""
+    keyed = keyed.filter(F.col("length") > 0).select("path", "length", "digest")
     groups = (keyed.groupBy("length", "digest")
               .agg(F.count(F.lit(1)).cast("int").alias("n_copies"), F.min("path").alias("keeper"))
               .filter(F.col("n_copies") >= 2))
@@ -209,9 +214,11 @@ def duplicate_images_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = _files(spark, tables_dir)
-    return corpus_quality_report(files, corpus_src.probe_images(files),
+    # decode status and content digest from a single pass over the bytes
+    probed = runtime.cut_lineage(corpus_src.probe_with_digest(files))
+    return corpus_quality_report(files, probed.drop("digest"),
                                  landmarks_src.parse_landmarks_job(spark, tables_dir),
-                                 _matched(spark, tables_dir), duplicate_images(files))
+                                 _matched(spark, tables_dir), duplicates_from_digests(probed))
 
 
 def curate_scene_corpus_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,6 +100,36 @@ def probe_images(files: DataFrame) -> DataFrame:
     return src.mapInArrow(_probe_batches, IMAGES_SCHEMA).drop("data")
 
 
+PROBE_DIGEST_SCHEMA = ("image_id string, folder string, path string, length long, digest string, "
+                       "status string, height int, width int, channels int")
+
+
+def _probe_digest_batches(batches):
+    schema = pa.schema([("image_id", pa.string()), ("folder", pa.string()), ("path", pa.string()),
+                        ("length", pa.int64()), ("digest", pa.string()), ("status", pa.string()),
+                        ("height", pa.int32()), ("width", pa.int32()), ("channels", pa.int32())])
+
+    def rows():
+        cols = ["image_id", "folder", "path", "length", "digest", "content"]
+        for image_id, folder, path, length, digest, content in iter_rows(batches, cols):
+            got = decode_png(content, pixels=False)
+            h, w, c = (got[0], got[1], got[2]) if got is not None else (None, None, None)
+            yield {"image_id": image_id, "folder": folder, "path": path, "length": length, "digest": digest,
+                   "status": "ok" if got is not None else "undecodable", "height": h, "width": w, "channels": c}
+
+    yield from emit_bounded(rows(), schema, lambda r: 200)
+
+
+def probe_with_digest(files: DataFrame) -> DataFrame:
+    """One pass over the file bytes giving both the decode status and size
+    (as probe_images) and a SHA-256 digest of the content (for copies), so
+    reports that need both read the bytes once."""
+    runtime.ship_package(files.sparkSession)
+    src = runtime.spread(scan_image_files(files).select(
+        "image_id", "folder", "path", "length", F.sha2(F.col("content"), 256).alias("digest"), "content"))
+    return src.mapInArrow(_probe_digest_batches, PROBE_DIGEST_SCHEMA)
+
+
 def write_images(images: DataFrame, out_path: str) -> None:
     """Write a decoded-image table partitioned by folder."""
     images.write.mode("overwrite").partitionBy("folder").parquet(out_path)
