@@ -133,3 +133,10 @@ def test_describe_patches_matches_kernel(spark):
                                   "image_id string, data binary")
     got = {r.image_id: r.features for r in patches.describe_patches(table).collect()}
     assert np.allclose(got["a"], hog_descriptor(patch)) and got["b"] is None
+
+
+def test_command_line_lists_every_job():
+    from whisker.cli import jobs
+    names = set(jobs())
+    assert {"hits_to_detections", "decode_images", "search_svm_wide_grid", "train_from_images"} <= names
+    assert len(names) >= 60
