@@ -274,8 +274,9 @@ def _orientation_votes(gx, gy, mag, bins: int) -> np.ndarray:
     t = f - b0
     votes = np.zeros(mag.shape + (bins,))
     rows, cols = np.indices(mag.shape)
-    np.add.at(votes, (rows, cols, b0 % bins), mag * (1 - t))
-    np.add.at(votes, (rows, cols, (b0 + 1) % bins), mag * t)
+    # each pixel votes into two different bins, so plain indexed writes suffice
+    votes[rows, cols, b0 % bins] = mag * (1 - t)
+    votes[rows, cols, (b0 + 1) % bins] = mag * t
     return votes
 
 
@@ -286,7 +287,7 @@ def hog_block_grid(img: np.ndarray, cfg: HogConfig) -> np.ndarray:
     votes = _orientation_votes(gx, gy, mag, cfg.bins)
     win = sliding_window_view(votes, (cfg.block, cfg.block), axis=(0, 1))[::cfg.stride, ::cfg.stride]
     # win: [by, bx, bin, py, px]; kernel: [py, px, cell x, cell y]
-    hist = np.einsum("abkij,ijcd->abcdk", win, cfg.kernel)
+    hist = np.einsum("abkij,ijcd->abcdk", win, cfg.kernel, optimize=True)
     blocks = hist.reshape(hist.shape[0], hist.shape[1], -1)
     norm = np.sqrt((blocks ** 2).sum(axis=2, keepdims=True))
     v = np.minimum(blocks / (norm + 0.1 * cfg.block_len), cfg.clip)
