@@ -162,3 +162,25 @@ def test_results_do_not_depend_on_partitioning(spark):
     g1 = sorted(tuple(r) for r in boxes.group_hits(hits.repartition(1)).collect())
     g2 = sorted(tuple(r) for r in boxes.group_hits(hits.repartition(5)).collect())
     assert g1 == g2
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_detection_chain_shuffles_once_and_pushes_the_filter(spark):
+    import os
+    from conftest import tables_dir
+    hits = spark.read.parquet(os.path.join(tables_dir("sf0.01"), "window_hits.parquet"))
+    plan = _plan(boxes.hits_to_detections(hits))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "GreaterThanOrEqual(weight,0.0)" in plan
+
+
+def test_path_listing_reads_only_the_path_column(spark):
+    import os
+    from conftest import tables_dir
+    from whisker.sources import corpus as corpus_src
+    files = spark.read.parquet(os.path.join(tables_dir("sf0.01"), "image_files.parquet"))
+    plan = _plan(corpus_src.list_corpus_files(files))
+    assert "ReadSchema: struct<path:string>" in plan
