@@ -141,15 +141,16 @@ def test_pipeline_stages_fit_and_score(spark):
     assert accuracy > 0.7
 
 
-def test_salted_model_join_equals_broadcast(spark, monkeypatch):
-    from whisker import runtime
+def test_salted_model_join_equals_broadcast(spark):
     ex = _examples(spark, n=20, dim=3)
     models = spark.createDataFrame([("m1", "shape", [1.0, 0.0, 0.0], 0.0), ("m2", "texture", [0.0, 1.0, 0.0], 0.5)],
                                    "model_id string, variant string, weights array<double>, intercept double")
     want = sorted(tuple(r) for r in T.predict_margins(ex, models).collect())
-    monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", 0)
-    monkeypatch.setattr(T.runtime, "fits_broadcast", lambda df, size, limit=0: False)
-    got = sorted(tuple(r) for r in T.predict_margins(ex, models).collect())
+    spark.conf.set("whisker.broadcast.limit", "0")
+    try:
+        got = sorted(tuple(r) for r in T.predict_margins(ex, models).collect())
+    finally:
+        spark.conf.unset("whisker.broadcast.limit")
     assert got == want
 
 

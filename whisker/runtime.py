@@ -132,8 +132,17 @@ def measured_bytes(df: DataFrame, column_bytes) -> int:
     return int(row["b"])
 
 
-def fits_broadcast(df: DataFrame, column_bytes, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
+def broadcast_limit(spark: SparkSession) -> int:
+    """Bytes a side may measure and still be broadcast: `whisker.broadcast.limit`
+    when set, else BROADCAST_LIMIT_BYTES."""
+    value = _conf(spark, "whisker.broadcast.limit")
+    return int(value) if value else BROADCAST_LIMIT_BYTES
+
+
+def fits_broadcast(df: DataFrame, column_bytes, limit: int | None = None) -> bool:
     """True when the measured size of `df` stays under the broadcast limit."""
+    if limit is None:
+        limit = broadcast_limit(df.sparkSession)
     return measured_bytes(df, column_bytes) <= limit
 
 
