@@ -21,28 +21,31 @@ _SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 
 
 def _paeth_row(line: np.ndarray, prev: np.ndarray, bpp: int) -> np.ndarray:
-    out = np.zeros_like(line, dtype=np.int32)
-    prev = prev.astype(np.int32)
-    raw = line.astype(np.int32)
+    # Sequential along the row (each byte predicts from the decoded byte to
+    # its left); plain Python ints on bytearrays keep the loop cheap.
+    raw = line.tobytes()
+    up = prev.tobytes()
+    out = bytearray(len(raw))
     for i in range(len(raw)):
         a = out[i - bpp] if i >= bpp else 0
-        b = prev[i]
-        c = prev[i - bpp] if i >= bpp else 0
-        p = a + b - c
-        pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
+        b = up[i]
+        c = up[i - bpp] if i >= bpp else 0
+        pa = abs(b - c)
+        pb = abs(a - c)
+        pc = abs(a + b - 2 * c)
         pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
         out[i] = (raw[i] + pred) & 0xFF
-    return out.astype(np.uint8)
+    return np.frombuffer(bytes(out), dtype=np.uint8)
 
 
 def _average_row(line: np.ndarray, prev: np.ndarray, bpp: int) -> np.ndarray:
-    out = np.zeros(len(line), dtype=np.int32)
-    prev = prev.astype(np.int32)
-    raw = line.astype(np.int32)
+    raw = line.tobytes()
+    up = prev.tobytes()
+    out = bytearray(len(raw))
     for i in range(len(raw)):
         a = out[i - bpp] if i >= bpp else 0
-        out[i] = (raw[i] + ((a + prev[i]) >> 1)) & 0xFF
-    return out.astype(np.uint8)
+        out[i] = (raw[i] + ((a + up[i]) >> 1)) & 0xFF
+    return np.frombuffer(bytes(out), dtype=np.uint8)
 
 
 def _unfilter(raw: bytes, height: int, width: int, bpp: int) -> np.ndarray:
