@@ -308,3 +308,14 @@ def test_detector_finds_a_planted_object_at_two_scales():
         ix = min(found[2], px + size) - max(found[0], px)
         iy = min(found[3], py + size) - max(found[1], py)
         assert ix > 0.7 * size and iy > 0.7 * size
+
+
+def test_png_unfilter_strategies_agree():
+    from whisker.functions import png
+    rng = np.random.default_rng(31)
+    for _ in range(25):
+        h, w, bpp = int(rng.integers(1, 30)), int(rng.integers(1, 30)), int(rng.choice([1, 2, 3, 4]))
+        data = rng.integers(0, 256, (h, w * bpp + 1)).astype(np.uint8)
+        data[:, 0] = rng.integers(0, 5, h)          # made-up scanlines with every filter type
+        assert np.array_equal(png._unfilter_rows(data[:, 0], data[:, 1:], bpp),
+                              png._unfilter_wavefront(data[:, 0], data[:, 1:], bpp))

@@ -48,11 +48,10 @@ def _average_row(line: np.ndarray, prev: np.ndarray, bpp: int) -> np.ndarray:
     return np.frombuffer(bytes(out), dtype=np.uint8)
 
 
-def _unfilter(raw: bytes, height: int, width: int, bpp: int) -> np.ndarray:
-    stride = width * bpp
-    data = np.frombuffer(raw, dtype=np.uint8).reshape(height, stride + 1)
-    kinds = data[:, 0]
-    lines = data[:, 1:]
+def _unfilter_rows(kinds: np.ndarray, lines: np.ndarray, bpp: int) -> np.ndarray:
+    """Row by row: each row needs only the decoded row above. Fast when rows
+    use None, Sub or Up (Sub is a running sum per interleaved sample)."""
+    height, stride = lines.shape
     out = np.empty((height, stride), dtype=np.uint8)
     prev = np.zeros(stride, dtype=np.uint8)
     for r in range(height):
@@ -61,8 +60,6 @@ def _unfilter(raw: bytes, height: int, width: int, bpp: int) -> np.ndarray:
         if kind == 0:
             cur = line.copy()
         elif kind == 1:
-            # Sub: each byte adds the byte bpp to the left; a cumulative sum
-            # per interleaved sample, modulo 256.
             padded = np.zeros(((stride + bpp - 1) // bpp) * bpp, dtype=np.uint64)
             padded[:stride] = line
             cur = (np.cumsum(padded.reshape(-1, bpp), axis=0).reshape(-1)[:stride] & 0xFF).astype(np.uint8)
@@ -79,6 +76,40 @@ def _unfilter(raw: bytes, height: int, width: int, bpp: int) -> np.ndarray:
     return out
 
 
+def _unfilter_wavefront(kinds: np.ndarray, lines: np.ndarray, bpp: int) -> np.ndarray:
+    """All five filters at once, one anti-diagonal of pixels per step: a
+    pixel depends only on its left, upper and upper-left neighbours, which
+    all lie on earlier diagonals, so every row advances together."""
+    height, stride = lines.shape
+    width = stride // bpp
+    raw = lines.reshape(height, width, bpp).astype(np.int32)
+    out = np.zeros((height + 1, width + 1, bpp), dtype=np.int32)   # row 0 / column 0: outside, zero
+    for d in range(height + width - 1):
+        r = np.arange(max(0, d - width + 1), min(height - 1, d) + 1)
+        j = d - r
+        a = out[r + 1, j]          # left
+        b = out[r, j + 1]          # up
+        c = out[r, j]              # upper left
+        k = kinds[r][:, None]
+        pa, pb, pc = np.abs(b - c), np.abs(a - c), np.abs(a + b - 2 * c)
+        paeth = np.where((pa <= pb) & (pa <= pc), a, np.where(pb <= pc, b, c))
+        pred = np.select([k == 0, k == 1, k == 2, k == 3], [0, a, b, (a + b) >> 1], paeth)
+        out[r + 1, j + 1] = (raw[r, j] + pred) & 0xFF
+    return out[1:, 1:].astype(np.uint8).reshape(height, stride)
+
+
+def _unfilter(raw: bytes, height: int, width: int, bpp: int) -> np.ndarray:
+    stride = width * bpp
+    data = np.frombuffer(raw, dtype=np.uint8).reshape(height, stride + 1)
+    kinds = data[:, 0]
+    if int(kinds.max()) > 4:
+        raise ValueError("bad filter type")
+    lines = data[:, 1:]
+    if int(kinds.max()) >= 3 and height > 1 and width > 1:
+        return _unfilter_wavefront(kinds, lines, bpp)
+    return _unfilter_rows(kinds, lines, bpp)
+
+
 def decode_png(content: bytes | None, pixels: bool = True):
     """Decode PNG bytes.
 
