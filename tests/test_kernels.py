@@ -319,3 +319,27 @@ def test_png_unfilter_strategies_agree():
         data[:, 0] = rng.integers(0, 5, h)          # made-up scanlines with every filter type
         assert np.array_equal(png._unfilter_rows(data[:, 0], data[:, 1:], bpp),
                               png._unfilter_wavefront(data[:, 0], data[:, 1:], bpp))
+
+
+def test_sorted_groups_rejoin_groups_cut_by_batches():
+    import pyarrow as pa
+
+    from whisker.functions.arrow import sorted_groups
+    rng = np.random.default_rng(41)
+    for _ in range(20):
+        keys = sorted(rng.integers(0, 6, int(rng.integers(1, 60))).tolist())
+        paths = [None if k == 0 else f"p{k % 3}" for k in keys]
+        order = sorted(range(len(keys)), key=lambda i: (keys[i], paths[i] is not None, paths[i] or ""))
+        table = pa.table({"run_id": [keys[i] for i in order], "image_path": [paths[i] for i in order],
+                          "v": list(range(len(keys)))})
+        cuts = sorted(set(rng.integers(0, len(keys), 4).tolist()) | {0, len(keys)})
+        batches = [table.slice(a, b - a).to_batches()[0] for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
+        got = [g.column("v").to_pylist() for g in sorted_groups(batches, ["run_id", "image_path"])]
+        want = []
+        for i, row in enumerate(zip(table.column("run_id").to_pylist(), table.column("image_path").to_pylist())):
+            if i and row == prev:
+                want[-1].append(i)
+            else:
+                want.append([i])
+            prev = row
+        assert got == want

@@ -54,7 +54,8 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterato
         change = None
         for k in keys:
             col = table.column(k).combine_chunks()
-            differs = pc.fill_null(pc.not_equal(col.slice(1), col.slice(0, n - 1)), True)
+            # two nulls in a row are one key; a null next to a value is a change
+            differs = pc.fill_null(pc.not_equal(col.slice(1), col.slice(0, n - 1)), False)
             null_flip = pc.not_equal(pc.is_null(col.slice(1)), pc.is_null(col.slice(0, n - 1)))
             differs = pc.or_(differs, null_flip)
             change = differs if change is None else pc.or_(change, differs)
