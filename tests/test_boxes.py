@@ -184,3 +184,20 @@ def test_path_listing_reads_only_the_path_column(spark):
     files = spark.read.parquet(os.path.join(tables_dir("sf0.01"), "image_files.parquet"))
     plan = _plan(corpus_src.list_corpus_files(files))
     assert "ReadSchema: struct<path:string>" in plan
+
+
+def test_fused_chain_with_groups_larger_than_an_arrow_batch(spark):
+    rnd = random.Random(17)
+    rows = []
+    for run in (1, 2):
+        for _ in range(1500):                     # more rows per key than one Arrow batch holds
+            s = rnd.choice([48, 72, 108])
+            rows.append((run, "/corpus/scenes/b00/00000000.png", None, 0, rnd.randint(0, 60) * 4,
+                         rnd.randint(0, 45) * 4, s, s, round(rnd.uniform(0, 2), 3), "m"))
+    hits = spark.createDataFrame(rows, HIT_DDL)
+    cols = ["run_id", "image_path", "x1", "y1", "x2", "y2", "score"]
+    fused = sorted(tuple(r) for r in boxes.hits_to_detections(hits).select(*cols).collect())
+    composed = sorted(tuple(r) for r in boxes.hits_to_detections_composed(hits).select(*cols).collect())
+    assert fused == composed
+    groups = boxes.group_hits(hits)
+    assert groups.groupBy("run_id").count().count() == 2
