@@ -343,3 +343,21 @@ def test_sorted_groups_rejoin_groups_cut_by_batches():
                 want.append([i])
             prev = row
         assert got == want
+
+
+def test_png_round_trip_property():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=60, deadline=None)
+    @given(h=st.integers(1, 12), w=st.integers(1, 12), channels=st.sampled_from([1, 3, 4]),
+           seed=st.integers(0, 2 ** 32 - 1))
+    def round_trip(h, w, channels, seed):
+        shape = (h, w) if channels == 1 else (h, w, channels)
+        arr = np.random.default_rng(seed).integers(0, 256, shape).astype(np.uint8)
+        got = decode_png(encode_png(arr))
+        assert got[:3] == (h, w, channels)
+        assert np.frombuffer(got[3], np.uint8).reshape(shape).tolist() == arr.tolist()
+        assert decode_png(encode_png(arr), pixels=False) == (h, w, channels, None)
+
+    round_trip()
