@@ -84,16 +84,22 @@ def _unfilter_wavefront(kinds: np.ndarray, lines: np.ndarray, bpp: int) -> np.nd
     width = stride // bpp
     raw = lines.reshape(height, width, bpp).astype(np.int32)
     out = np.zeros((height + 1, width + 1, bpp), dtype=np.int32)   # row 0 / column 0: outside, zero
+    k = kinds.astype(np.int32)[:, None]
+    is_none, is_sub, is_up, is_avg = (k == 0), (k == 1), (k == 2), (k == 3)
+    rows = np.arange(height)
     for d in range(height + width - 1):
-        r = np.arange(max(0, d - width + 1), min(height - 1, d) + 1)
+        lo, hi = max(0, d - width + 1), min(height - 1, d) + 1
+        r = rows[lo:hi]
         j = d - r
         a = out[r + 1, j]          # left
         b = out[r, j + 1]          # up
         c = out[r, j]              # upper left
-        k = kinds[r][:, None]
         pa, pb, pc = np.abs(b - c), np.abs(a - c), np.abs(a + b - 2 * c)
-        paeth = np.where((pa <= pb) & (pa <= pc), a, np.where(pb <= pc, b, c))
-        pred = np.select([k == 0, k == 1, k == 2, k == 3], [0, a, b, (a + b) >> 1], paeth)
+        pred = np.where((pa <= pb) & (pa <= pc), a, np.where(pb <= pc, b, c))     # Paeth
+        pred = np.where(is_avg[lo:hi], (a + b) >> 1, pred)
+        pred = np.where(is_up[lo:hi], b, pred)
+        pred = np.where(is_sub[lo:hi], a, pred)
+        pred = np.where(is_none[lo:hi], 0, pred)
         out[r + 1, j + 1] = (raw[r, j] + pred) & 0xFF
     return out[1:, 1:].astype(np.uint8).reshape(height, stride)
 
