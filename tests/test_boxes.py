@@ -201,3 +201,15 @@ def test_fused_chain_with_groups_larger_than_an_arrow_batch(spark):
     assert fused == composed
     groups = boxes.group_hits(hits)
     assert groups.groupBy("run_id").count().count() == 2
+
+
+def test_evaluation_tallies_per_model_and_cutoff(spark, monkeypatch):
+    from whisker.operators import detection
+    found = spark.createDataFrame([("m", "a", 0, 0, 48, 48, 2.5), ("m", "b", 0, 0, 48, 48, 1.5)],
+                                  "model_id string, image_id string, x1 int, y1 int, x2 int, y2 int, score double")
+    monkeypatch.setattr(detection, "detect", lambda images, models, *a, **k: found)
+    truth = spark.createDataFrame([("a", 1), ("b", 0), ("c", 1)], "image_id string, truth int")
+    models = spark.createDataFrame([("m",)], "model_id string")
+    got = {r.cutoff: (r.tp, r.fp, r.tn, r.fn)
+           for r in detection.evaluate_detection(truth, truth, models).collect()}
+    assert got == {0.0: (1, 1, 0, 1), 1.2: (1, 1, 0, 1), 2.3: (1, 0, 1, 1)}
