@@ -213,3 +213,19 @@ def test_evaluation_tallies_per_model_and_cutoff(spark, monkeypatch):
     got = {r.cutoff: (r.tp, r.fp, r.tn, r.fn)
            for r in detection.evaluate_detection(truth, truth, models).collect()}
     assert got == {0.0: (1, 1, 0, 1), 1.2: (1, 1, 0, 1), 2.3: (1, 0, 1, 1)}
+
+
+def test_confusion_counts_first_test_line_and_best_run(spark):
+    from whisker.sources.labels import parse_label_list
+    lines = spark.createDataFrame(
+        [("/lists/b00/cat_test.txt", 1, "1 1"), ("/lists/b00/cat_test.txt", 2, "1 -1"),
+         ("/lists/b00/cat_test.txt", 3, "2 -1"), ("/lists/b00/cat_test.txt", 4, "3 1"),
+         ("/lists/b00/cat_trainval.txt", 1, "4 1")],
+        "path string, line_no int, value string")
+    dets = spark.createDataFrame(
+        [(1, "/corpus/scenes/b00/1.png", 0, 0, 48, 48, 2.0), (2, "/corpus/scenes/b00/1.png", 0, 0, 48, 48, 0.5),
+         (1, "/corpus/scenes/b00/2.png", 0, 0, 48, 48, 1.5), (1, "/corpus/scenes/b00/4.png", 0, 0, 48, 48, 9.0)],
+        "run_id long, image_path string, x1 int, y1 int, x2 int, y2 int, score double")
+    got = {r.cutoff: (r.tp, r.fp, r.tn, r.fn)
+           for r in boxes.confusion_at_cutoffs(parse_label_list(lines), dets).collect()}
+    assert got == {0.0: (1, 1, 0, 1), 1.2: (1, 1, 0, 1), 2.3: (0, 0, 1, 2)}
