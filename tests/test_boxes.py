@@ -229,3 +229,27 @@ def test_confusion_counts_first_test_line_and_best_run(spark):
     got = {r.cutoff: (r.tp, r.fp, r.tn, r.fn)
            for r in boxes.confusion_at_cutoffs(parse_label_list(lines), dets).collect()}
     assert got == {0.0: (1, 1, 0, 1), 1.2: (1, 1, 0, 1), 2.3: (0, 0, 1, 2)}
+
+
+def test_approximate_aggregates_within_tolerance(spark):
+    import math
+    import os
+    from conftest import tables_dir
+    hits = spark.read.parquet(os.path.join(tables_dir("sf0.1"), "window_hits.parquet"))
+    distinct = hits.dropDuplicates()
+    weights = {}
+    for r in distinct.select("run_id", "weight").collect():
+        weights.setdefault(r.run_id, []).append(r.weight)
+    for r in boxes.hit_score_quantiles(hits).collect():
+        ws = sorted(weights[r.run_id])
+        n = len(ws)
+        assert r.n == n
+        for q, value in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75), (0.99, r.q99)):
+            exact = math.ceil(q * n)
+            ranks = [i + 1 for i, w in enumerate(ws) if w == value]
+            assert ranks and min(abs(k - exact) for k in ranks) <= max(1, 0.01 * n)
+    exact = {r.model_path: r.n for r in hits.groupBy("model_path").agg(F.countDistinct("image_path").alias("n")).collect()}
+    exact_null = hits.filter(F.col("model_path").isNull()).select("image_path").distinct().count()
+    for r in boxes.approx_distinct_images(hits).collect():
+        want = exact_null if r.model_path is None else exact[r.model_path]
+        assert abs(r.n_images - want) <= (2 if want < 100 else 0.05 * want)
