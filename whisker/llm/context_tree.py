@@ -199,6 +199,9 @@ def train_context_tree(sequences: DataFrame) -> np.ndarray:
     summed = (parts.mapInArrow(upward, "key long, zeros double, ones double, coded double")
               .groupBy("key").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("coded").alias("coded"))
               .orderBy("key").toPandas())
+    model = np.zeros(1 << SLOT_BITS, np.float32)
+    if summed.empty:
+        return model
     upper = {SPLIT - 1: Nodes(summed["key"].to_numpy(np.int64), summed[["zeros", "ones"]].to_numpy())}
     _weigh(upper[SPLIT - 1], summed["coded"].to_numpy())
     for depth in range(SPLIT - 2, -1, -1):
@@ -206,7 +209,6 @@ def train_context_tree(sequences: DataFrame) -> np.ndarray:
         upper[depth] = Nodes(*_tally(_parent(longer.key, depth + 1), longer.counts))
         _weigh(upper[depth], _below(upper[depth], longer, depth))
 
-    model = np.zeros(1 << SLOT_BITS, np.float32)
     mixed, left = np.zeros(len(upper[0].key)), np.ones(len(upper[0].key))
     for depth in range(SPLIT):
         final, mixed, left = _descend(upper[depth], mixed, left)

@@ -11,6 +11,7 @@ best known plan allows. Best-fit gives the first plan to beat.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -174,11 +175,15 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, order: tuple[str, .
     return ranked.mapInArrow(run, f"{schema}, sequence_id long, offset long")
 
 
+# The vocabulary parts a word from the mark after it, so the two can be looked up apart.
+_BEFORE_MARK = re.compile(rb"(?<=[a-z])[.,](?=[ \n])")
+
+
 class _WordIds:
     """Token ids of white-space-separated words, tokenised once and remembered.
 
-    The vocabulary drops white space and never joins across it, so a text's
-    ids are those of its words in order.
+    The vocabulary ignores case and white space and never joins across the
+    latter, so a text's ids are those of its words in order.
     """
 
     def __init__(self, path: str) -> None:
@@ -191,14 +196,14 @@ class _WordIds:
         self.known: dict[bytes, bytes] = {}
 
     def __call__(self, text: bytes) -> bytes:
-        words = text.split()
+        words = _BEFORE_MARK.sub(rb" \g<0>", text.lower()).split()
         if len(self.known) >= MAX_REMEMBERED:
             self.known.clear()
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
             new = list(set(words).difference(self.known))
-            for word, found in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
+            for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
                 self.known[word] = np.array(found.ids, "<u4").tobytes()
             return b"".join(map(self.known.__getitem__, words))
 
