@@ -126,3 +126,48 @@ def test_parsers_keep_keys_unique_on_tables(spark, name):
     assert parsed.groupBy("path", "line_no").count().filter("count > 1").count() == 0
     distinct_keys = spark.read.parquet(os.path.join(d, "example_lines.parquet")).select("path", "line_no").distinct()
     assert parsed.count() + examples.validate_examples_job(spark, d).count() == distinct_keys.count()
+
+
+def test_keyed_table_survives_a_stopped_write(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "keyed"))
+    table.merge(spark.range(5), ["id"])
+    # what a write leaves that stopped half-way: a version without its end mark
+    (tmp_path / "keyed/versions/0000000002").mkdir()
+    assert table.read().count() == 5
+    table.merge(spark.range(4, 7), ["id"])
+    assert sorted(r["id"] for r in table.read().collect()) == list(range(7))
+
+
+def test_quarantine_follows_the_last_delivery(spark, tmp_path):
+    def deliver(value):
+        lines = spark.createDataFrame([("/features/shape/b00/hog_pos.data", 1, value)], "path string, line_no long, value string")
+        examples.upsert_examples(spark, str(tmp_path / "t"), str(tmp_path / "q"), lines)
+        return VersionedTable(spark, str(tmp_path / "q")).read().count()
+
+    good = ",".join(["1.0"] * 2905)
+    assert [deliver("1,2"), deliver("1,2"), deliver(good), deliver(good.replace("1.0", "1e400"))] == [1, 1, 0, 1]
+
+
+def test_exported_models_read_back(spark, tmp_path):
+    from whisker.sources import models
+    rows = [("svm_shape_1 %=x.model", "ok", [0.5] * 2904, 0.25)]
+    table = spark.createDataFrame(rows, "model_id string, status string, weights array<double>, intercept double")
+    models.export_models_text(table, str(tmp_path / "models"))
+    lines = [(f"/models/{p.parent.name}/{p.name}", 1, p.read_text()) for p in tmp_path.glob("models/*/part-*")]
+    back = models.parse_model_lines(spark.createDataFrame(lines, "path string, line_no int, value string")).collect()
+    assert [(r["model_id"], r["weights"], r["intercept"]) for r in back] == [(rows[0][0], rows[0][2], 0.25)]
+
+
+def test_hits_are_counted_by_utc_hour(spark, tmp_path):
+    from whisker.sources.tables import VersionedTable as Table
+    from whisker.streaming import hit_streams
+    hits = spark.read.parquet(f"{tables_dir('sf0.001')}/window_hits.parquet").limit(20)
+    hits.write.parquet(str(tmp_path / "landing"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        hit_streams.hits_per_hour_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        got = Table(spark, str(tmp_path / "out/counts")).read()
+        assert got.count() and got.where("unix_seconds(window_start) % 3600 <> 0").count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

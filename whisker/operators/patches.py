@@ -258,13 +258,14 @@ def featurize_negatives(negative_files: DataFrame) -> DataFrame:
     return runtime.spread(negative_files.select(*NEG_COLS)).mapInArrow(_negative_feature_batches, FEATURE_DDL)
 
 
-def write_example_files(featurized: DataFrame, out_root: str, kind: str) -> None:
-    """Append ok rows to `<out_root>/<variant>/hog_<kind>.data` as text: label
+def write_example_files(featurized: DataFrame, out_root: str, kind: str, mode: str = "append") -> None:
+    """Append (or, by `mode`, overwrite with) ok rows to `<out_root>/<variant>/hog_<kind>.data` as text: label
     then the descriptor, %.8f, comma-separated."""
     from whisker.sources.examples import format_example_line
-    (featurized.filter(F.col("status") == "ok")
-     .select("variant", format_example_line(F.col("label"), F.col("features")).alias("value"))
-     .write.mode("append").partitionBy("variant").text(f"{out_root}/hog_{kind}.data"))
+    lines = featurized.filter(F.col("status") == "ok").select(
+        "variant", format_example_line(F.col("label"), F.col("features")).alias("value"))
+    for variant in VARIANTS:
+        lines.filter(F.col("variant") == variant).select("value").write.mode(mode).text(f"{out_root}/{variant}/hog_{kind}.data")
 
 
 def _describe_batches(batches, size):

@@ -598,7 +598,7 @@ def run_search_fits(examples: DataFrame, params: DataFrame, variants: list[str]
         sel = set(group)
         chunk_specs = {v: [s for s in specs if s[0] in sel] for v in variants}
         path = f"{state_dir}/fits/chunk={ci}" if state_dir else None
-        if path is not None and _finished(spark, path):
+        if path is not None and runtime.finished(spark, path):
             parts.append(spark.read.parquet(path))
             continue
         if strategy == "in_task" and data is None:
@@ -615,13 +615,6 @@ def run_search_fits(examples: DataFrame, params: DataFrame, variants: list[str]
     return fits, links_df
 
 
-def _finished(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def trials_from_fits(fits: DataFrame, links: DataFrame) -> DataFrame:
     """(variant, param_id, repeat, n, errors, error) from the repeat fits."""
     rep = fits.filter(F.col("dataset") <= REPEATS)
@@ -720,8 +713,8 @@ def save_models(models: DataFrame, out_root: str) -> None:
     """Write each model as text (weights then intercept, %.16f) in a folder
     named after model_id, in one distributed write."""
     from whisker.sources.models import format_model_line
-    (models.select("model_id", format_model_line(F.col("weights"), F.col("intercept")).alias("line"))
-     .write.mode("overwrite").partitionBy("model_id").text(out_root))
+    lines = models.select("model_id", format_model_line(F.col("weights"), F.col("intercept")).alias("line"))
+    runtime.write_text_folders(lines, "model_id", out_root)
 
 
 # ---- jobs over a folder of input tables ---------------------------------
@@ -773,13 +766,29 @@ def holdout_error_by_model_job(spark: SparkSession, tables_dir: str) -> DataFram
             .select("model_id", "n", "errors", "error", "roc_auc", "pr_auc"))
 
 
+def _search_folder(examples: DataFrame, params: DataFrame, job: str) -> str:
+    """Where a search over these examples and parameters keeps its fits.
+
+    The folder is named after both, so a restarted search finds what it has
+    fitted, and changed examples or parameters start afresh.
+    """
+    def digest(df: DataFrame) -> str:
+        # a sum of hashes does not depend on the order of the rows
+        row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+        return f"{row[0]}_{int(row[1] or 0) % (1 << 64):016x}"
+
+    known = digest(examples.select("variant", "example_id", "label"))
+    return f"{runtime.output_root(examples.sparkSession)}/whisker/{job}/{known}_{digest(params)}"
+
+
 def _search_job(spark, tables_dir, kind, variants):
-    state = runtime.run_folder(spark, f"search_{kind}")
     examples = _examples(spark, tables_dir)
     params = param_grid(spark, kind)
+    state = _search_folder(examples, params, f"search_{kind}")
     grid_size = len(WIDE_GRID_ROWS if kind == "wide" else NARROW_GRID_ROWS)
     result = search_grid(examples, params, variants, state_dir=state)
-    result["trials"].write.mode("overwrite").parquet(f"{state}/trials")
+    if not runtime.finished(spark, f"{state}/trials"):
+        result["trials"].write.mode("overwrite").parquet(f"{state}/trials")
     stamp = int(time.time())
     rec = result["recorded_models"]
     # fits run when the set was recorded: ten validation fits per set so far
@@ -791,7 +800,7 @@ def _search_job(spark, tables_dir, kind, variants):
         model_folder_name(F.lit(grid_size * REPEATS), F.col("variant"), F.lit(stamp), F.col("holdout_error"), True)
         .alias("model_id"),
         "weights", "intercept")
-    save_models(recorded.unionByName(final), f"{state}/models")
+    save_models(recorded.unionByName(final), f"{state}/models/{stamp}")
     return result["final"]
 
 
@@ -804,10 +813,11 @@ def search_svm_narrow_grid_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def repeated_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    state = runtime.run_folder(spark, "repeated_validation")
-    fits, links = run_search_fits(_examples(spark, tables_dir), param_grid(spark, "wide"), state_dir=state)
-    trials = trials_from_fits(fits, links)
-    trials.write.mode("overwrite").parquet(f"{state}/trials")
+    examples, params = _examples(spark, tables_dir), param_grid(spark, "wide")
+    state = _search_folder(examples, params, "repeated_validation")
+    fits, links = run_search_fits(examples, params, state_dir=state)
+    if not runtime.finished(spark, f"{state}/trials"):
+        trials_from_fits(fits, links).write.mode("overwrite").parquet(f"{state}/trials")
     return spark.read.parquet(f"{state}/trials")
 
 

@@ -9,6 +9,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,3 +158,37 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want)
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has written the whole folder."""
+    files, marker = _file_system(spark, f"{path}/_SUCCESS")
+    return bool(files.exists(marker))
+
+
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in `path`, none if it doesn't exist."""
+    files, root = _file_system(spark, path)
+    if not files.exists(root):
+        return []
+    return [s.getPath().getName() for s in files.listStatus(root) if s.isDirectory()]
+
+
+def write_text_folders(df: DataFrame, name: str, root: str) -> None:
+    """Write the text column of `df` into one folder for each value of column `name`, called as the value.
+
+    One distributed write makes all folders; the column's name is then taken
+    off theirs.
+    """
+    spark = df.sparkSession
+    df.write.mode("overwrite").partitionBy(name).text(root)
+    files, _ = _file_system(spark, root)
+    for folder in child_folders(spark, root):
+        if folder.startswith(f"{name}="):
+            source, target = (_file_system(spark, f"{root}/{f}")[1] for f in (folder, unquote(folder[len(name) + 1:])))
+            files.rename(source, target)

@@ -34,7 +34,8 @@ def classify_example_lines(lines: DataFrame, dim: int = DIM) -> DataFrame:
                       trimmed.alias("text"))
               .withColumn("toks", F.split("text", ",")))
     n_tok = F.size("toks")
-    numeric = F.forall("toks", lambda t: t.rlike(NUMBER_PATTERN))
+    # a number of the right form may still be too large for a double
+    numeric = F.forall("toks", lambda t: t.rlike(NUMBER_PATTERN) & (F.abs(t.try_cast("double")) < float("inf")))
     label = (F.col("toks").getItem(0)).try_cast("double")
     reason = (F.when(F.col("text") == "", F.lit("empty"))
               .when(n_tok != dim + 1, F.lit("wrong_length"))
@@ -129,14 +130,16 @@ def upsert_examples(spark: SparkSession, table_path: str, quarantine_path: str,
     """Merge a delivery of example lines into the examples table keyed by
     (path, line_no): a line delivered again replaces the stored row (and a
     line that now fails validation removes it), re-running a delivery changes
-    nothing. Rejected lines are appended to the quarantine with their reason.
+    nothing. The quarantine is keyed in the same way: it holds each line that
+    is rejected as last delivered, with its reason.
     """
     from whisker.sources.tables import VersionedTable
 
     classified = runtime.cut_lineage(classify_example_lines(delivery))
-    quarantined_lines(classified).write.mode("append").parquet(quarantine_path)
     valid = classified.filter(F.col("reason").isNull()).select(*EXAMPLE_COLUMNS)
     rejected = classified.filter(F.col("reason").isNotNull()).select("path", "line_no")
+    VersionedTable(spark, quarantine_path).merge(
+        quarantined_lines(classified), ["path", "line_no"], deleted=valid.select("path", "line_no"))
     return VersionedTable(spark, table_path).merge(valid, ["path", "line_no"], deleted=rejected)
 
 

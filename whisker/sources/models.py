@@ -62,8 +62,7 @@ def export_models_text(models: DataFrame, out_root: str | None = None) -> DataFr
     out = (models.filter(F.col("status") == "ok")
            .select("model_id", format_model_line(F.col("weights"), F.col("intercept")).alias("line")))
     if out_root is not None:
-        # partitionBy gives one folder per model in a single distributed write
-        out.write.mode("overwrite").partitionBy("model_id").text(out_root)
+        runtime.write_text_folders(out, "model_id", out_root)
     return out
 
 

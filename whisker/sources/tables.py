@@ -1,18 +1,17 @@
 """Keyed tables with upsert on plain Parquet.
 
-Each change writes a complete new version folder and then points a small
-CURRENT file at it, so a merge that fails half-way leaves the previous version
-in place and readers never see a partial table. Old versions are kept; this is
-the table-format-free way to get MERGE semantics (insert, update, delete).
+Each change writes a complete new version into the next numbered folder. The
+newest finished version is the table, so a stop at any point leaves the one
+before in place and readers never see a partial table. Old versions are kept;
+this is the table-format-free way to get MERGE semantics (insert, update,
+delete).
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from whisker.runtime import child_folders, finished
 
 
 class VersionedTable:
@@ -20,12 +19,12 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def _versions(self) -> list[str]:
+        return sorted(child_folders(self.spark, f"{self.path}/versions"))
+
     def current_version(self) -> str | None:
-        try:
-            row = self.spark.read.text(f"{self.path}/CURRENT").first()
-        except AnalysisException:
-            return None
-        return row["value"] if row else None
+        """The newest version whose write has ended."""
+        return next((v for v in reversed(self._versions()) if finished(self.spark, f"{self.path}/versions/{v}")), None)
 
     def read(self) -> DataFrame | None:
         version = self.current_version()
@@ -34,11 +33,11 @@ class VersionedTable:
         return self.spark.read.parquet(f"{self.path}/versions/{version}")
 
     def replace(self, df: DataFrame) -> DataFrame:
-        version = uuid.uuid4().hex[:12]
-        df.write.mode("overwrite").parquet(f"{self.path}/versions/{version}")
-        (self.spark.createDataFrame([(version,)], "value string").coalesce(1)
-         .write.mode("overwrite").text(f"{self.path}/CURRENT"))
-        return self.spark.read.parquet(f"{self.path}/versions/{version}")
+        # an unfinished version keeps its number, and the next one starts afresh
+        number = int((self._versions() or ["0"])[-1]) + 1
+        path = f"{self.path}/versions/{number:010d}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     def merge(self, incoming: DataFrame, keys: list[str], deleted: DataFrame | None = None) -> DataFrame:
         """Upsert `incoming` by `keys`; rows of `deleted` (key columns only)
@@ -57,13 +56,3 @@ class VersionedTable:
                 touched = touched.unionByName(deleted.select(*keys))
             merged = current.join(touched.distinct(), keys, "left_anti").unionByName(incoming)
         return self.replace(merged)
-
-
-def latest_per_key(df: DataFrame, keys: list[str], order_cols: list) -> DataFrame:
-    """Keep, per key, the row that sorts last by `order_cols`; one shuffle on
-    the keys, with max_by folded map-side."""
-    others = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in others])
-    order = F.struct(*order_cols)
-    return (df.groupBy(*keys).agg(F.max_by(packed, order).alias("_row"))
-            .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]))

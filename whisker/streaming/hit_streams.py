@@ -73,15 +73,15 @@ def hit_summary_stream(spark: SparkSession, landing: str, table: str, checkpoint
 
 def hits_per_hour_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
                          files_per_batch: int = 1) -> None:
-    """Hourly (model_path, window_start) counts of distinct hits, images and
+    """Hourly, by UTC, (model_path, window_start) counts of distinct hits, images and
     runs. Rows are stored partitioned by hour; each micro-batch recounts the
     hours it touched from the stored rows and upserts them."""
     counts = VersionedTable(spark, f"{table}/counts")
     store = f"{table}/rows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        hourly = (batch.withColumn("window_start", F.date_trunc("hour", "scanned_at"))
-                  .withColumn("hour", F.concat(F.lit("h"), F.date_format("window_start", "yyyyMMddHH"))))
+        hourly = (batch.withColumn("window_start", F.timestamp_seconds(F.floor(F.unix_seconds("scanned_at") / 3600) * 3600))
+                  .withColumn("hour", F.concat(F.lit("h"), F.floor(F.unix_seconds("scanned_at") / 3600).cast("string"))))
         hourly.write.mode("overwrite").partitionBy("hour").parquet(f"{store}/batch={batch_id}")
         touched = runtime.cut_lineage(hourly.select("model_path", "window_start", "hour").distinct())
         # the hours of one micro-batch: a short list that prunes the store
