@@ -28,7 +28,7 @@ VOCABULARY = "byte_bpe_50k.json"
 # The byte-level splitting pattern of this family of vocabularies.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Words and token pairs a worker remembers before it starts afresh.
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 800_000
 
 
 def _byte_of_character() -> dict[str, str]:
@@ -55,6 +55,7 @@ class Codec:
             self.automaton.add_word(token[::-1], token)
         self.automaton.make_automaton()
         self.compatible: dict[tuple[str, str], bool] = {}
+        self.shorter: dict[str, str] = {}
         self.words: dict[str, bytes] = {}
         content = {i: t.encode("latin-1") for t, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
         pieces = [content.get(i, b"") for i in range(max(content) + 1)]
@@ -80,28 +81,37 @@ class Codec:
             known = self.compatible[before, token] = self._merged(before + token) == [*filter(None, (before,)), token]
         return known
 
+    def _shorter(self, token: str) -> str:
+        """The longest other token that `token` begins with, empty if there is none."""
+        known = self.shorter.get(token)
+        if known is None:
+            known = self.shorter[token] = next((token[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ids), "")
+        return known
+
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word, given as one character per byte."""
         if word in self.ids and self._fits("", word):
             return [self.ids[word]]
-        matches: list[list[str]] = [[] for _ in word]
-        for end, token in self.automaton.iter(word[::-1]):
-            matches[len(word) - 1 - end].append(token)  # the longest comes first
-        chosen, tried, given_up, position, choice = [""], [], set(), 0, 0
-        while position < len(word):
-            here = matches[position]
-            while choice < len(here) and (position + len(here[choice]) in given_up or not self._fits(chosen[-1], here[choice])):
-                choice += 1
-            if choice < len(here):
-                tried.append((position, choice))
-                chosen.append(here[choice])
-                position, choice = position + len(here[choice]), 0
+        end, compatible = len(word), self.compatible
+        # of the matches at one place the automaton gives the longest first, and a dict keeps what comes last
+        longest = dict(list(self.automaton.iter(word[::-1]))[::-1])
+        chosen, given_up, position = [""], set(), 0
+        token = longest[end - 1]
+        while True:
+            before = chosen[-1]
+            while token and (position + len(token) in given_up or not (
+                    compatible.get((before, token)) or self._fits(before, token))):
+                token = self._shorter(token)
+            if token:
+                chosen.append(token)
+                position += len(token)
+                if position == end:
+                    return [self.ids[t] for t in chosen[1:]]
+                token = longest[end - 1 - position]
             else:
                 given_up.add(position)
-                chosen.pop()
-                position, choice = tried.pop()
-                choice += 1
-        return [self.ids[t] for t in chosen[1:]]
+                position -= len(before)
+                token = self._shorter(chosen.pop())
 
     def _ordinary(self, text: str) -> bytes:
         """Ids (little-endian, 32 bits each) of a text without special tokens."""
