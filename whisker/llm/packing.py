@@ -27,7 +27,7 @@ END_ID = 0
 #: Steps that the search for fillings and for better plans may take.
 FILLING_STEPS = 300
 PLAN_STEPS = 6_000
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 800_000
 
 #: One kind of sequence: its document lengths, and how many are filled that way.
 Pattern = tuple[tuple[int, ...], int]
@@ -194,6 +194,23 @@ class _WordIds:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Tokenise words of letters all in one text, where each ends with a word-end token, and others one by one."""
+        texts = {w: w.decode() for w in words}
+        plain = [w for w, t in texts.items() if t.isalpha()]
+        if plain:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(map(texts.get, plain))], add_special_tokens=False)[0].ids, "<u4")
+            ends = (np.flatnonzero(self.ends[ids]) + 1) * 4
+            if len(ends) == len(plain):  # else some letter came apart when normalised
+                found = ids.tobytes()
+                self.known.update(zip(plain, map(found.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
+                words = words.difference(plain)
+        others = list(words)
+        for word, found in zip(others, self.tokenizer.encode_batch_fast([texts[w] for w in others], add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
 
     def __call__(self, text: bytes) -> bytes:
         words = _BEFORE_MARK.sub(rb" \g<0>", text.lower()).split()
@@ -202,9 +219,7 @@ class _WordIds:
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
-            new = list(set(words).difference(self.known))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self._learn(set(words).difference(self.known))
             return b"".join(map(self.known.__getitem__, words))
 
 
