@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -212,15 +213,17 @@ class _WordIds:
         for word, found in zip(others, self.tokenizer.encode_batch_fast([texts[w] for w in others], add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
 
-    def __call__(self, text: bytes) -> bytes:
-        words = _BEFORE_MARK.sub(rb" \g<0>", text.lower()).split()
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of each text (unsigned 32-bit, little-endian)."""
+        split = [_BEFORE_MARK.sub(rb" \g<0>", text.lower()).split() for text in texts]
         if len(self.known) >= MAX_REMEMBERED:
             self.known.clear()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self._learn(set(words).difference(self.known))
-            return b"".join(map(self.known.__getitem__, words))
+        new: set[bytes] = set()
+        for words in split:
+            new.update(filterfalse(self.known.__contains__, words))
+        if new:
+            self._learn(new)
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 _tokenizers: dict[str, _WordIds] = {}
@@ -240,8 +243,8 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKE
         for batch in batches:
             for part in text_slices(batch, "_text"):
                 rows = []
-                for row, value in enumerate(encoded(part.column("_text"))):
-                    ids = tokenize(value) + end
+                for row, ids in enumerate(tokenize(encoded(part.column("_text")))):
+                    ids += end
                     rows += [(row, i, i * capacity, ids[i * capacity * 4:(i + 1) * capacity * 4])
                              for i in range(-(-len(ids) // (4 * capacity)))]
                 row, piece, start, ids = zip(*rows)
