@@ -1,4 +1,4 @@
-"""Splits, grids, folds, metrics and the two fitting strategies."""
+"""Splits, grids, folds, metrics and fits."""
 
 import numpy as np
 import pytest
@@ -94,23 +94,47 @@ def test_ranking_metrics_against_brute_force(spark):
     assert abs(got.roc_auc - roc) < 1e-12 and abs(got.pr_auc - pr) < 1e-12
 
 
-def test_both_fit_strategies_agree(spark):
-    ex = T.with_split_flags(_examples(spark, n=40, dim=5))
-    rows = [(0, 30, 0.5, 0.01, "l2", 1e-4), (1, 30, 1.0, 0.0, None, 1e-3)]
-    specs, _ = T.trajectory_specs(rows, [1, 2, T.HOLDOUT_FIT, T.FULL_FIT])
-    plan = {"shape": specs, "texture": specs}
-    a = T.fit_specs(ex, plan, strategy="in_task").collect()
-    b = T.fit_specs(ex, plan, strategy="data_parallel").collect()
-
-    def key(r):
-        return (r.variant, r.traj_id, r.dataset, r.cap, r.tol)
-
-    a, b = sorted(a, key=key), sorted(b, key=key)
-    assert [key(r) for r in a] == [key(r) for r in b]
-    for ra, rb in zip(a, b):
-        assert (ra.iterations_run, ra.eval_n, ra.eval_errors) == (rb.iterations_run, rb.eval_n, rb.eval_errors)
-        if ra.weights is not None:
-            assert np.allclose(ra.weights, rb.weights, atol=1e-12)
+def _plain_fit(X, y, iterations, step, lam, tol):
+    """The written recurrence, one fit and one iteration at a time."""
+    w = np.zeros(X.shape[1])
+    for t in range(1, iterations + 1):
+        eta = step / np.sqrt(t)
+        inside = y * (X @ w) < 1
+        new = (1 - eta * lam) * w + eta * (X[inside] * y[inside, None]).sum(axis=0) / len(y)
+        stop = t >= 2 and np.linalg.norm(new - w) < tol * max(np.linalg.norm(new), 1)
+        w = new
+        if stop:
+            break
+    return t, w
+
+
+@pytest.mark.parametrize("dim", [5, 60])       # fewer and more features than rows
+def test_fits_equal_a_plain_loop(spark, dim):
+    ex = T.with_split_flags(_examples(spark, n=40, dim=dim)).cache()
+    params = [(0, 30, 0.5, 0.01, "l2", 1e-4), (1, 30, 1.0, 0.0, None, 1e-3)]
+    specs, _ = T.trajectory_specs(params, [1, T.HOLDOUT_FIT, T.FULL_FIT])
+    fits = T.with_errors(T.fit_specs(T.fit_sample(ex), {"shape": specs, "texture": specs}), ex).collect()
+    assert len(fits) == 2 * 2 * 3
+    rows = ex.filter("variant = 'shape'").orderBy("path", "line_no").collect()
+    X, labels = np.array([r.features for r in rows]), np.array([r.label for r in rows])
+    flags = np.array([r.is_test for r in rows]), np.array([r.val_mask for r in rows])
+    for r in fits:
+        learn, judge = T.dataset_masks(*flags, r.dataset)
+        _, _, step, reg, kind, tol = params[r.traj_id]
+        t, w = _plain_fit(X[learn], 2 * labels[learn] - 1, 30, step, reg if kind else 0.0, tol)
+        assert r.iterations_run == t and np.allclose(r.weights, w, atol=1e-12)
+        assert (r.eval_n, r.eval_errors) == (judge.sum(), ((X[judge] @ w > 0) != labels[judge]).sum())
+
+
+def test_fits_learn_from_a_bounded_sample_and_are_judged_on_all_rows(spark):
+    ex = T.with_split_flags(_examples(spark, n=90, dim=3))
+    picked = T.fit_sample(ex, 20)
+    assert {r["variant"]: r["count"] for r in picked.groupBy("variant").count().collect()} == {"shape": 20, "texture": 20}
+    assert sorted(picked.select("path", "line_no").collect()) == \
+        sorted(T.fit_sample(ex.repartition(5), 20).select("path", "line_no").collect())
+    specs, _ = T.trajectory_specs([(0, 5, 0.5, 0.01, "l2", 1e-4)], [T.FULL_FIT])
+    fit = T.with_errors(T.fit_specs(picked, {"shape": specs}), ex).first()
+    assert fit.eval_n == 90
 
 
 def test_train_svm_two_row_example(spark):
@@ -157,26 +181,25 @@ def test_salted_model_join_equals_broadcast(spark):
 def test_search_resumes_from_saved_chunks(spark, tmp_path, monkeypatch):
     ex = _examples(spark, n=30, dim=3)
     params = spark.createDataFrame(
-        [(0, 5, 0.5, 0.01, 1.0, None, "l2", False, True, 1e-4), (1, 5, 1.0, 0.01, 1.0, None, None, False, True, 1e-4)],
-        T.PARAMS_SCHEMA)
+        [(i, 5, 0.25 * (i + 1), 0.01, 1.0, None, "l2", False, True, 1e-4) for i in range(5)], T.PARAMS_SCHEMA)
     state = str(tmp_path / "search")
     real = T.fit_specs
     calls = []
 
     def stopping(*args, **kwargs):
         calls.append(1)
-        if len(calls) == 2:
-            raise RuntimeError("stopped")      # a made-up stop after the first chunk
+        if len(calls) == 3:
+            raise RuntimeError("stopped")      # a made-up stop after two chunks
         return real(*args, **kwargs)
 
     monkeypatch.setattr(T, "fit_specs", stopping)
     with pytest.raises(RuntimeError):
-        T.run_search_fits(ex, params, state_dir=state, strategy="data_parallel", chunks=2)
+        T.run_search_fits(ex, params, state_dir=state)
     calls.clear()
     monkeypatch.setattr(T, "fit_specs", lambda *a, **k: (calls.append(1), real(*a, **k))[1])
-    fits, links = T.run_search_fits(ex, params, state_dir=state, strategy="data_parallel", chunks=2)
-    assert len(calls) == 1                       # only the unfinished chunk is fitted again
-    fresh, _ = T.run_search_fits(ex, params, strategy="in_task")
+    fits, links = T.run_search_fits(ex, params, state_dir=state)
+    assert len(calls) == T.SEARCH_CHUNKS - 2     # only the unfinished chunks are fitted again
+    fresh, _ = T.run_search_fits(ex, params)
     cols = ["variant", "traj_id", "dataset", "cap", "tol", "iterations_run", "eval_n", "eval_errors"]
     assert sorted(tuple(r) for r in fits.select(*cols).collect()) == \
         sorted(tuple(r) for r in fresh.select(*cols).collect())

@@ -5,15 +5,9 @@ partitioning, and keep repeated lines in one split. Fitting runs many SVMs
 per pass (whisker.functions.svm): every parameter set of a grid, every
 repeat, the hold-out refit and the full refit advance together.
 
-Two execution strategies give the same numbers:
-
-* in-task: when a variant's examples measure under the broadcast limit, they
-  are broadcast once and trajectories are spread over tasks, each task running
-  its fits to the end. One Spark job for a whole grid search.
-* data-parallel: otherwise examples stay partitioned; each iteration is one
-  Spark job that sums partial gradients of all active fits on the executors
-  (a tree of partial sums by fit chunk), and only the d x k weight matrix
-  travels between driver and executors.
+Fits learn from at most MAX_FIT_ROWS rows of a variant, chosen by hash and
+shuffled to the tasks that fit; each task holds one variant's rows. Errors are
+counted over all examples in one pass. Only fitted weights reach the driver.
 """
 
 from __future__ import annotations
@@ -29,13 +23,19 @@ from pyspark.sql import types as T
 
 from whisker import runtime
 from whisker.functions.columns import unit_draw
-from whisker.functions.svm import PrimalFit, count_errors, fit_in_memory, partial_gradient
+from whisker.functions.svm import fit_in_memory
 
 DIM = 2904
 SEED = 42
 REPEATS = 10
 HOLDOUT_FIT = 11   # dataset: all non-test rows, evaluated on the test rows
 FULL_FIT = 12      # dataset: all rows, evaluated on all rows
+# Rows of a variant that its fits learn from: about 0.5 GB of descriptors in a task.
+MAX_FIT_ROWS = 20_000
+SAMPLE_LOTS = 64
+FITS_PER_TASK = 64
+# A stopped search fits again only the chunks it had not finished.
+SEARCH_CHUNKS = 4
 
 # Grid axes in the order of the parameter tuple; the last axis varies fastest.
 # (iterations, step, reg_param, mini_batch_fraction, initial_weights,
@@ -84,21 +84,16 @@ PARAMS_SCHEMA = T.StructType([
     T.StructField("convergence_tol", T.DoubleType()),
 ])
 
-FITS_SCHEMA = T.StructType([
-    T.StructField("variant", T.StringType()),
-    T.StructField("traj_id", T.IntegerType()),
-    T.StructField("dataset", T.IntegerType()),
-    T.StructField("cap", T.IntegerType()),
-    T.StructField("tol", T.DoubleType()),
-    T.StructField("iterations_run", T.IntegerType()),
-    T.StructField("eval_n", T.LongType()),
-    T.StructField("eval_errors", T.LongType()),
-    T.StructField("weights", T.ArrayType(T.DoubleType())),
-])
-
+# What tells the fits of a variant apart.
+FIT_KEY = ["traj_id", "dataset", "cap", "tol"]
+FITS_SCHEMA = ("variant string, traj_id int, dataset int, cap int, tol double, iterations_run int, "
+               "weights array<double>")
 FITS_ARROW = pa.schema([("variant", pa.string()), ("traj_id", pa.int32()), ("dataset", pa.int32()),
                         ("cap", pa.int32()), ("tol", pa.float64()), ("iterations_run", pa.int32()),
-                        ("eval_n", pa.int64()), ("eval_errors", pa.int64()), ("weights", pa.list_(pa.float64()))])
+                        ("weights", pa.list_(pa.float64()))])
+COUNTS_SCHEMA = "variant string, traj_id int, dataset int, cap int, tol double, n long, errors long"
+COUNTS_ARROW = pa.schema([("variant", pa.string()), ("traj_id", pa.int32()), ("dataset", pa.int32()),
+                          ("cap", pa.int32()), ("tol", pa.float64()), ("n", pa.int64()), ("errors", pa.int64())])
 
 
 # ---- parameter grids ------------------------------------------------------
@@ -151,15 +146,6 @@ def split_examples(examples: DataFrame, seed: int = SEED, repeats: int = REPEATS
 
 # ---- fit specifications ---------------------------------------------------
 
-def _training_rows(dataset: int):
-    """Column predicate for the training rows of a dataset code."""
-    if dataset == FULL_FIT:
-        return F.lit(True)
-    if dataset == HOLDOUT_FIT:
-        return ~F.col("is_test")
-    return ~F.col("is_test") & (F.col("val_mask").bitwiseAND(F.lit(1 << (dataset - 1))) == 0)
-
-
 def dataset_masks(is_test: np.ndarray, val_mask: np.ndarray, dataset: int):
     """(training rows, evaluation rows) of a dataset code."""
     if dataset == FULL_FIT:
@@ -193,281 +179,127 @@ def trajectory_specs(params: list[tuple], datasets: list[int]):
     return specs, links
 
 
-# ---- in-task fitting ------------------------------------------------------
+# ---- fitting --------------------------------------------------------------
 
-def _fit_batches(batches, data, weight_datasets):
-    out_schema = FITS_ARROW
-    specs = []
-    for batch in batches:
-        specs.extend(batch.to_pylist())
-    by_variant: dict[str, list[dict]] = {}
-    for s in specs:
-        by_variant.setdefault(s["variant"], []).append(s)
-    for variant, rows in by_variant.items():
-        X, labels, is_test, val_mask = data.value[variant]
-        y = 2.0 * labels - 1.0
-        masks, evals = [], []
-        for s in rows:
-            tr, ev = dataset_masks(is_test, val_mask, s["dataset"])
-            masks.append(tr)
-            evals.append(ev)
-        masks = np.array(masks).reshape(len(rows), len(labels))
-        state = fit_in_memory(X, y, masks, [s["step"] for s in rows], [s["lam"] for s in rows],
-                              [[(c["cap"], c["tol"]) for c in s["checkpoints"]] for s in rows])
-        out = []
-        for (j, cap, tol), (t_run, w) in sorted(state.snapshots.items()):
-            s = rows[j]
-            n, errors = count_errors(X, labels, evals[j], w)
-            out.append({"variant": variant, "traj_id": s["traj_id"], "dataset": s["dataset"],
-                        "cap": cap, "tol": tol, "iterations_run": t_run,
-                        "eval_n": n, "eval_errors": errors,
-                        "weights": w.tolist() if s["dataset"] in weight_datasets else None})
-        yield pa.RecordBatch.from_pylist(out, schema=out_schema)
-
-
-def _collect_examples(examples: DataFrame) -> dict:
-    """Per variant: (X, labels, is_test, val_mask) as NumPy arrays, in a
-    deterministic row order (path, line_no)."""
-    table = (examples.select("variant", "path", "line_no", "label", "is_test", "val_mask", "features")
-             .orderBy("variant", "path", "line_no").toArrow())
-    out = {}
-    variants = table.column("variant").to_pylist()
-    labels = np.asarray(table.column("label").to_numpy(zero_copy_only=False), dtype=np.float64)
-    is_test = np.asarray(table.column("is_test").to_numpy(zero_copy_only=False), dtype=bool)
-    val_mask = np.asarray(table.column("val_mask").to_numpy(zero_copy_only=False), dtype=np.int64)
-    feats = table.column("features").combine_chunks()
-    flat = np.asarray(feats.values.to_numpy(zero_copy_only=False), dtype=np.float64)
-    lengths = np.diff(np.asarray(feats.offsets.to_numpy()))
-    dim = int(lengths[0]) if len(lengths) else DIM
-    X_all = flat.reshape(len(variants), dim) if len(variants) else np.zeros((0, dim))
-    vs = np.array(variants, dtype=object)
-    for v in sorted(set(variants)):
-        m = vs == v
-        out[v] = (np.ascontiguousarray(X_all[m]), labels[m], is_test[m], val_mask[m])
-    return out
-
-
-def _specs_frame(spark, specs_by_variant, partitions):
-    rows = []
-    for variant, specs in specs_by_variant.items():
-        for traj, ds, step, lam, cps in specs:
-            rows.append((variant, traj, ds, float(step), float(lam), [(int(c), float(t)) for c, t in cps]))
-    schema = ("variant string, traj_id int, dataset int, step double, lam double, "
-              "checkpoints array<struct<cap:int,tol:double>>")
-    # Specs are small driver-made rows (one per fit). Contiguous ranges keep
-    # each task on one variant with many trajectories, so every iteration's
-    # matrix product advances them all at once.
-    return spark.createDataFrame(rows, schema).repartitionByRange(max(1, partitions), "variant", "traj_id", "dataset")
-
-
-def fit_in_tasks(examples: DataFrame, specs_by_variant: dict, weight_datasets=(HOLDOUT_FIT, FULL_FIT),
-                 data=None) -> DataFrame:
-    """Fits spread over tasks, each holding the broadcast examples of its
-    variants. `data` is a broadcast from broadcast_examples, reused across
-    calls of one search."""
-    spark = examples.sparkSession
-    runtime.ship_package(spark)
-    data = data or broadcast_examples(examples)
-    n_specs = sum(len(v) for v in specs_by_variant.values())
-    partitions = min(max(1, n_specs // 16), spark.sparkContext.defaultParallelism)
-    frame = _specs_frame(spark, specs_by_variant, partitions)
-    wd = tuple(weight_datasets)
-    return frame.mapInArrow(lambda it: _fit_batches(it, data, wd), FITS_SCHEMA)
-
-
-def broadcast_examples(examples: DataFrame):
-    """Broadcast per-variant example matrices; callers check the measured
-    size against the broadcast limit first (see choose_strategy)."""
-    return examples.sparkSession.sparkContext.broadcast(_collect_examples(examples))
-
-
-# ---- data-parallel fitting ------------------------------------------------
-
-def _batch_arrays(batch: pa.RecordBatch):
-    """(variants, X, labels, is_test, val_mask) of an Arrow batch; the
-    feature lists are flattened without going through Python objects."""
-    feats = batch.column(batch.schema.get_field_index("features"))
-    n = batch.num_rows
-    flat = np.asarray(feats.flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
-    X = flat.reshape(n, -1) if n else np.zeros((0, DIM))
-    col = batch.column
-    idx = batch.schema.get_field_index
-    variants = np.array(col(idx("variant")).to_pylist(), dtype=object)
-    labels = np.asarray(col(idx("label")).to_numpy(zero_copy_only=False), dtype=np.float64)
-    is_test = np.asarray(col(idx("is_test")).to_numpy(zero_copy_only=False), dtype=bool)
-    val_mask = np.asarray(col(idx("val_mask")).to_numpy(zero_copy_only=False), dtype=np.int64)
-    return variants, X, labels, is_test, val_mask
-
-
-def _gradient_batches(batches, plan, chunk_size):
-    """Partial gradient sums of a partition for every active trajectory,
-    emitted as one binary blob per (variant, chunk)."""
-    W_by_variant, meta_by_variant = plan.value
-    acc = {}
-    for batch in batches:
-        variants, X_all, labels_all, test_all, mask_all = _batch_arrays(batch)
-        for v in set(variants.tolist()):
-            if v not in W_by_variant:
-                continue
-            m = variants == v
-            X, labels, is_test, val_mask = X_all[m], labels_all[m], test_all[m], mask_all[m]
-            y = 2.0 * labels - 1.0
-            datasets = meta_by_variant[v]
-            masks = np.array([dataset_masks(is_test, val_mask, ds)[0] for ds in datasets]).reshape(len(datasets), len(y))
-            g = partial_gradient(X, y, masks, W_by_variant[v])
-            acc[v] = acc.get(v, 0) + g
-    rows = []
-    for v, g in acc.items():
-        k = g.shape[1]
-        for c in range(0, k, chunk_size):
-            rows.append({"variant": v, "chunk": c // chunk_size,
-                         "blob": np.ascontiguousarray(g[:, c:c + chunk_size]).tobytes()})
-    yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("variant", pa.string()), ("chunk", pa.int32()), ("blob", pa.binary())]))
-
-
-def _sum_blobs(key, pdf):
-    import pandas as pd
-    total = None
-    for b in pdf["blob"]:
-        a = np.frombuffer(b, dtype=np.float64)
-        total = a.copy() if total is None else total + a
-    return pd.DataFrame({"variant": [key[0]], "chunk": [key[1]], "blob": [total.tobytes()]})
-
-
-def fit_data_parallel(examples: DataFrame, specs_by_variant: dict,
-                      weight_datasets=(HOLDOUT_FIT, FULL_FIT), chunk_size: int = 64) -> DataFrame:
-    """Iterations as Spark jobs over partitioned, cached examples."""
-    spark = examples.sparkSession
+def fit_sample(examples: DataFrame, max_rows: int = MAX_FIT_ROWS) -> DataFrame:
+    """The rows that fits learn from: at most `max_rows` of every variant,
+    the first by a hash of path and line number, which name one row each.
+
+    Hashes are ranked within lots before they are ranked within a variant, so
+    no task ranks a whole variant, and only hashes are shuffled.
+    """
+    drawn = examples.withColumn("draw", F.xxhash64("path", "line_no"))
+    in_lot = F.row_number().over(Window.partitionBy("variant", "lot").orderBy("draw"))
+    in_variant = F.row_number().over(Window.partitionBy("variant").orderBy("draw"))
+    cuts = (drawn.select("variant", "draw", F.pmod("draw", F.lit(SAMPLE_LOTS)).alias("lot"))
+            .withColumn("place", in_lot).filter(F.col("place") <= max_rows)
+            .withColumn("place", in_variant).filter(F.col("place") <= max_rows)
+            .groupBy("variant").agg(F.max("draw").alias("cut")))
+    # one row per variant is broadcast
+    return drawn.join(F.broadcast(cuts), "variant").filter("draw <= cut").drop("draw", "cut")
+
+
+def _matrix(features: pa.Array) -> np.ndarray:
+    """Lists of equal length as rows of a matrix, without Python objects."""
+    flat = np.asarray(features.flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
+    return flat.reshape(len(features), -1) if len(features) else np.zeros((0, DIM))
+
+
+def _split_arrays(rows):
+    """(labels, is_test, val_mask) of an Arrow batch or table."""
+    return tuple(np.asarray(rows.column(name).to_numpy(zero_copy_only=False), dtype=kind)
+                 for name, kind in (("label", np.float64), ("is_test", bool), ("val_mask", np.int64)))
+
+
+def _fit_rows(variant: str, rows: pa.Table, specs: list[tuple]) -> pa.Table:
+    labels, is_test, val_mask = _split_arrays(rows)
+    X = _matrix(rows.column("features").combine_chunks())
+    masks = np.array([dataset_masks(is_test, val_mask, dataset)[0] for _, dataset, _, _, _ in specs])
+    state = fit_in_memory(X, 2.0 * labels - 1.0, masks, [s[2] for s in specs], [s[3] for s in specs],
+                          [s[4] for s in specs])
+    return pa.Table.from_pylist(
+        [{"variant": variant, "traj_id": specs[j][0], "dataset": specs[j][1], "cap": cap, "tol": tol,
+          "iterations_run": t_run, "weights": w} for (j, cap, tol), (t_run, w) in sorted(state.snapshots.items())],
+        schema=FITS_ARROW)
+
+
+def fit_specs(sample: DataFrame, specs_by_variant: dict) -> DataFrame:
+    """Run the given trajectories on the rows of fit_sample.
+
+    Each task runs FITS_PER_TASK trajectories of one variant to their end and
+    gets its own copy of the variant's rows by a shuffle.
+    """
+    spark = sample.sparkSession
     runtime.ship_package(spark)
-    cols = examples.select("variant", "label", "is_test", "val_mask", "features")
-    # Every iteration sums one d x k block per partition, so the examples are
-    # packed into about one partition per core (no shuffle) and kept in
-    # memory between iterations; lineage stops at the checkpoint files.
-    cores = spark.sparkContext.defaultParallelism
-    if cols.rdd.getNumPartitions() > cores:
-        cols = cols.coalesce(cores)
-    cached = runtime.cut_lineage(cols).persist()
-    states, metas = {}, {}
-    for v, specs in specs_by_variant.items():
-        datasets = [s[1] for s in specs]
-        # training-row counts per dataset and the width, summed on the executors
-        counts = cached.filter(F.col("variant") == v).agg(
-            F.max(F.size("features")).alias("dim"),
-            *[F.count_if(_training_rows(ds)).alias(f"n{i}") for i, ds in enumerate(datasets)]).first()
-        n_rows = [int(counts[f"n{i}"]) for i in range(len(datasets))]
-        states[v] = PrimalFit(int(counts["dim"] or DIM), [s[2] for s in specs], [s[3] for s in specs], n_rows,
-                              [s[4] for s in specs])
-        metas[v] = datasets
-    sc = spark.sparkContext
-    blob_schema = "variant string, chunk int, blob binary"
-    while not all(s.done() for s in states.values()):
-        W_active, meta_active = {}, {}
-        for v, st in states.items():
-            idx = st.active_index()
-            if len(idx):
-                W_active[v] = st.W[:, idx]
-                meta_active[v] = [metas[v][j] for j in idx]
-        plan = sc.broadcast((W_active, meta_active))
-        summed = (cached.mapInArrow(lambda it: _gradient_batches(it, plan, chunk_size), blob_schema)
-                  .groupBy("variant", "chunk").applyInPandas(_sum_blobs, blob_schema)
-                  .collect())
-        plan.unpersist()
-        for v, st in states.items():
-            idx = st.active_index()
-            if not len(idx):
-                continue
-            d = st.W.shape[0]
-            G = np.zeros((d, len(idx)))
-            for r in summed:
-                if r["variant"] == v:
-                    block = np.frombuffer(r["blob"], dtype=np.float64).reshape(d, -1)
-                    start = r["chunk"] * chunk_size
-                    G[:, start:start + block.shape[1]] = block
-            st.step(G)
-    try:
-        return _evaluate_data_parallel(spark, cached, states, specs_by_variant, weight_datasets)
-    finally:
-        cached.unpersist()
-
-
-def _eval_batches(batches, plan):
-    snaps = plan.value
-    acc = {}
+    work = {(v, i // FITS_PER_TASK): specs[i:i + FITS_PER_TASK]
+            for v, specs in specs_by_variant.items() for i in range(0, len(specs), FITS_PER_TASK)}
+    tasks = spark.createDataFrame(list(work), "variant string, task int")
+    # the task list is as long as the grid asks for, whatever the data
+    rows = (sample.select("variant", "path", "line_no", "label", "is_test", "val_mask", "features")
+            .join(F.broadcast(tasks), "variant")
+            .repartition(max(1, len(work)), "variant", "task")
+            .sortWithinPartitions("variant", "task", "path", "line_no"))
+
+    def fit(key, group):
+        variant, task = (k.as_py() for k in key)
+        return _fit_rows(variant, group, work[variant, task])
+
+    return rows.groupBy("variant", "task").applyInArrow(fit, FITS_SCHEMA)
+
+
+def _count_errors(batches, fits):
+    """Rows judged and wrong predictions of every fit, summed over a partition."""
+    totals = {v: np.zeros((2, len(keys)), dtype=np.int64) for v, (keys, _, _, _) in fits.value.items()}
     for batch in batches:
-        variants, X_all, labels_all, test_all, mask_all = _batch_arrays(batch)
-        for v in set(variants.tolist()):
-            if v not in snaps:
+        variants = np.array(batch.column("variant").to_pylist(), dtype=object)
+        labels, is_test, val_mask = _split_arrays(batch)
+        X = _matrix(batch.column("features"))
+        for v, (_, datasets, column, W) in fits.value.items():
+            mine = variants == v
+            if not mine.any():
                 continue
-            m = variants == v
-            X, labels, is_test, val_mask = X_all[m], labels_all[m], test_all[m], mask_all[m]
-            for key, (ds, w) in snaps[v].items():
-                n, e = count_errors(X, labels, dataset_masks(is_test, val_mask, ds)[1], w)
-                a = acc.setdefault((v, key), [0, 0])
-                a[0] += n
-                a[1] += e
-    rows = [{"variant": v, "key": int(k), "n": a[0], "e": a[1]} for (v, k), a in acc.items()]
-    yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("variant", pa.string()), ("key", pa.int64()),
-                                                             ("n", pa.int64()), ("e", pa.int64())]))
-
-
-def _evaluate_data_parallel(spark, cached, states, specs_by_variant, weight_datasets):
-    snaps, index = {}, {}
-    for v, st in states.items():
-        specs = specs_by_variant[v]
-        for i, ((j, cap, tol), (t_run, w)) in enumerate(sorted(st.snapshots.items())):
-            snaps.setdefault(v, {})[i] = (specs[j][1], w)
-            index[(v, i)] = (specs[j], cap, tol, t_run, w)
-    plan = spark.sparkContext.broadcast(snaps)
-    sums = (cached.mapInArrow(lambda it: _eval_batches(it, plan), "variant string, key long, n long, e long")
-            .groupBy("variant", "key").agg(F.sum("n").alias("n"), F.sum("e").alias("e")).collect())
-    got = {(r["variant"], r["key"]): (r["n"], r["e"]) for r in sums}
-    rows = []
-    for (v, i), (spec, cap, tol, t_run, w) in index.items():
-        n, e = got.get((v, i), (0, 0))
-        rows.append((v, spec[0], spec[1], cap, tol, t_run, int(n), int(e),
-                     w.tolist() if spec[1] in weight_datasets else None))
-    return spark.createDataFrame(rows, FITS_SCHEMA)
+            judged = np.stack([dataset_masks(is_test[mine], val_mask[mine], d)[1] for d in datasets], axis=1)[:, column]
+            wrong = (X[mine] @ W > 0) != (labels[mine] > 0)[:, None]
+            totals[v] += judged.sum(axis=0), (judged & wrong).sum(axis=0)
+    yield pa.RecordBatch.from_pylist(
+        [{"variant": v, "traj_id": k[0], "dataset": k[1], "cap": k[2], "tol": k[3], "n": int(n), "errors": int(e)}
+         for v, (keys, _, _, _) in fits.value.items() for k, n, e in zip(keys, *totals[v])], schema=COUNTS_ARROW)
 
 
-def choose_strategy(examples: DataFrame, strategy: str = "auto") -> str:
-    """'in_task' when the examples measure under the broadcast limit, else
-    'data_parallel'; an explicit strategy is returned unchanged."""
-    if strategy != "auto":
-        return strategy
-    size = F.coalesce(F.size("features"), F.lit(0)) * 8 + 64
-    return "in_task" if runtime.fits_broadcast(examples, size) else "data_parallel"
+def with_errors(fits: DataFrame, examples: DataFrame) -> DataFrame:
+    """Fits with the rows they are judged on (eval_n) and those they get wrong
+    (eval_errors), counted over all examples in one pass.
 
-
-def fit_specs(examples: DataFrame, specs_by_variant: dict, weight_datasets=(HOLDOUT_FIT, FULL_FIT),
-              strategy: str = "auto", data=None) -> DataFrame:
-    """Run the given trajectories with the chosen strategy (see
-    choose_strategy); both strategies give the same numbers."""
-    strategy = choose_strategy(examples, strategy)
-    if strategy == "in_task":
-        return fit_in_tasks(examples, specs_by_variant, weight_datasets, data)
-    return fit_data_parallel(examples, specs_by_variant, weight_datasets)
+    All fits are broadcast: their number is set by the grid, not by the data
+    (about 110 MB for the wide grid and two variants).
+    """
+    by_variant: dict[str, list] = {}
+    for r in fits.select("variant", *FIT_KEY, "weights").toArrow().to_batches():
+        for v, *key, w in zip(*(r.column(i).to_pylist() for i in range(5)), _matrix(r.column("weights"))):
+            by_variant.setdefault(v, []).append((tuple(key), w))
+    packed = {}
+    for v, found in by_variant.items():
+        datasets, column = np.unique([key[1] for key, _ in found], return_inverse=True)
+        packed[v] = ([key for key, _ in found], datasets.tolist(), column, np.stack([w for _, w in found], axis=1))
+    plan = fits.sparkSession.sparkContext.broadcast(packed)
+    counted = (examples.select("variant", "label", "is_test", "val_mask", "features")
+               .mapInArrow(lambda batches: _count_errors(batches, plan), COUNTS_SCHEMA)
+               .groupBy("variant", *FIT_KEY).agg(F.sum("n").alias("eval_n"), F.sum("errors").alias("eval_errors")))
+    return fits.join(counted, ["variant", *FIT_KEY])
 
 
 # ---- single fits, prediction and error rates -----------------------------
 
-def train_svm(examples: DataFrame, presets: dict | None = None, strategy: str = "auto") -> DataFrame:
-    """One model per variant fitted on all its rows with its parameter set
-    (default: the variant's preset). Labels must be 0 or 1."""
+def train_svm(examples: DataFrame, presets: dict | None = None, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
+    """One model per variant, fitted with its parameter set (default: the
+    variant's preset) on up to `max_fit_rows` of its rows; train_error is over
+    all of them. Labels must be 0 or 1."""
     presets = presets or PRESETS
-    spark = examples.sparkSession
-    flagged = with_split_flags(examples.filter(F.col("label").isin(0.0, 1.0)))
-    variants = [r["variant"] for r in flagged.select("variant").distinct().collect()]
+    flagged = runtime.cut_lineage(with_split_flags(examples.filter(F.col("label").isin(0.0, 1.0))))
     specs = {}
-    for v in variants:
-        if v not in presets:
-            continue
-        it, step, reg, rtype, tol = presets[v]
-        s, _links = trajectory_specs([(0, it, step, reg, rtype, tol)], [FULL_FIT])
-        specs[v] = s
-    if not specs:
-        return spark.createDataFrame([], "variant string, iterations_run int, weights array<double>, "
-                                         "intercept double, train_error double")
-    fits = fit_specs(flagged, specs, strategy=strategy)
+    for v, (it, step, reg, rtype, tol) in presets.items():
+        specs[v], _links = trajectory_specs([(0, it, step, reg, rtype, tol)], [FULL_FIT])
+    fits = with_errors(runtime.cut_lineage(fit_specs(fit_sample(flagged, max_fit_rows), specs)), flagged)
     return fits.select("variant", "iterations_run", "weights", F.lit(0.0).alias("intercept"),
                        F.try_divide(F.col("eval_errors").cast("double"), F.col("eval_n")).alias("train_error"))
 
@@ -566,7 +398,7 @@ def _variants(examples: DataFrame) -> list[str]:
 
 
 def run_search_fits(examples: DataFrame, params: DataFrame, variants: list[str] | None = None,
-                    state_dir: str | None = None, strategy: str = "auto", chunks: int = 4):
+                    state_dir: str | None = None, max_fit_rows: int = MAX_FIT_ROWS):
     """Fit every parameter set of `params` per variant: ten repeats, the
     hold-out refit and the full refit, as shared trajectories.
 
@@ -575,8 +407,7 @@ def run_search_fits(examples: DataFrame, params: DataFrame, variants: list[str]
     Returns (fits DataFrame, links DataFrame mapping param_id to fits).
     """
     spark = examples.sparkSession
-    flagged = with_split_flags(examples.filter(F.col("label").isin(0.0, 1.0)))
-    flagged = runtime.cut_lineage(flagged)
+    flagged = runtime.cut_lineage(with_split_flags(examples.filter(F.col("label").isin(0.0, 1.0))))
     variants = variants or _variants(flagged)
     prows = [(r["param_id"], r["iterations"], r["step"], r["reg_param"], r["reg_type"], r["convergence_tol"])
              for r in params.orderBy("param_id").collect()]
@@ -584,35 +415,15 @@ def run_search_fits(examples: DataFrame, params: DataFrame, variants: list[str]
     specs, links = trajectory_specs(prows, datasets)
     link_rows = [(v, pid, traj, cap, tol) for v in variants for pid, traj, cap, tol in links]
     links_df = spark.createDataFrame(link_rows, "variant string, param_id int, traj_id int, cap int, tol double")
-    traj_ids = sorted({s[0] for s in specs})
-    strategy = choose_strategy(flagged, strategy)
-    # In-task fits run on data below the broadcast limit and finish in one
-    # short job, so they are saved as one chunk; long data-parallel searches
-    # save `chunks` chunks to resume from.
-    if strategy == "in_task":
-        chunks = 1
-    groups = [traj_ids[i::chunks] for i in range(chunks)] if state_dir else [traj_ids]
-    data = None
-    parts = []
-    for ci, group in enumerate(groups):
-        sel = set(group)
-        chunk_specs = {v: [s for s in specs if s[0] in sel] for v in variants}
-        path = f"{state_dir}/fits/chunk={ci}" if state_dir else None
-        if path is not None and runtime.finished(spark, path):
-            parts.append(spark.read.parquet(path))
-            continue
-        if strategy == "in_task" and data is None:
-            data = broadcast_examples(flagged)
-        fits = fit_specs(flagged, chunk_specs, strategy=strategy, data=data)
-        if path is None:
-            parts.append(fits)
-            continue
-        fits.write.mode("overwrite").parquet(path)
-        parts.append(spark.read.parquet(path))
-    fits = parts[0]
-    for p in parts[1:]:
-        fits = fits.unionByName(p)
-    return fits, links_df
+    sample = fit_sample(flagged.filter(F.col("variant").isin(variants)), max_fit_rows)
+    if state_dir is None:
+        return with_errors(runtime.cut_lineage(fit_specs(sample, dict.fromkeys(variants, specs))), flagged), links_df
+    paths = [f"{state_dir}/fits/chunk={i}" for i in range(SEARCH_CHUNKS)]
+    for i, path in enumerate(paths):
+        if not runtime.finished(spark, path):
+            chunk = [s for s in specs if s[0] % SEARCH_CHUNKS == i]
+            fit_specs(sample, dict.fromkeys(variants, chunk)).write.mode("overwrite").parquet(path)
+    return with_errors(spark.read.schema(FITS_SCHEMA).parquet(*paths), flagged), links_df
 
 
 def trials_from_fits(fits: DataFrame, links: DataFrame) -> DataFrame:
@@ -678,11 +489,11 @@ def holdout_from_fits(fits: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def search_grid(examples: DataFrame, params: DataFrame, variants: list[str] | None = None,
-                state_dir: str | None = None, strategy: str = "auto"):
+                state_dir: str | None = None, max_fit_rows: int = MAX_FIT_ROWS):
     """Repeated validation, shortlist, hold-out selection and the winner's
     refit on all rows, per variant. Returns a dict of DataFrames: trials,
     shortlist, recorded, final."""
-    fits, links = run_search_fits(examples, params, variants, state_dir, strategy)
+    fits, links = run_search_fits(examples, params, variants, state_dir, max_fit_rows)
     fits = runtime.cut_lineage(fits)
     trials = trials_from_fits(fits, links)
     shortlist = shortlist_params(trials)
