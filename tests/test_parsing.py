@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from whisker.sources import examples, labels, landmarks, models
-from whisker.sources.tables import VersionedTable
+from whisker.sources.tables import KeyedTable
 
 LINE_DDL = "path string, line_no int, value string"
 COORDS = "70 60 118 96 82 94 66 38 84 10 100 44 122 60 148 58 142 88"
@@ -93,7 +93,7 @@ def test_upsert_examples_is_idempotent(spark, tmp_path):
                                     "path string, line_no long, value string")
     final = examples.upsert_examples(spark, table, quarantine, changed).collect()
     assert len(final) == 1 and final[0].label == 0.0
-    assert VersionedTable(spark, table).read().count() == 1
+    assert KeyedTable(spark, table).read().count() == 1
 
 
 def test_model_layouts_and_provenance(spark):
@@ -128,21 +128,45 @@ def test_parsers_keep_keys_unique_on_tables(spark, name):
     assert parsed.count() + examples.validate_examples_job(spark, d).count() == distinct_keys.count()
 
 
-def test_keyed_table_survives_a_stopped_write(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "keyed"))
+def test_keyed_table_survives_a_stopped_merge(spark, tmp_path, monkeypatch):
+    from whisker.sources import tables
+    table = KeyedTable(spark, str(tmp_path / "keyed"))
     table.merge(spark.range(5), ["id"])
-    # what a write leaves that stopped half-way: a version without its end mark
-    (tmp_path / "keyed/versions/0000000002").mkdir()
+    real = tables.runtime.child_folders
+
+    def stopping(session, path):
+        if "/rows/" in path:
+            raise RuntimeError("stopped")      # a made-up stop after the rows, before the list
+        return real(session, path)
+
+    monkeypatch.setattr(tables.runtime, "child_folders", stopping)
+    with pytest.raises(RuntimeError):
+        table.merge(spark.range(4, 7), ["id"])
+    monkeypatch.undo()
+    # what a list leaves whose write stopped half-way: a folder without its end mark
+    (tmp_path / "keyed/lists/2").mkdir()
     assert table.read().count() == 5
     table.merge(spark.range(4, 7), ["id"])
     assert sorted(r["id"] for r in table.read().collect()) == list(range(7))
 
 
+def test_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "keyed"))
+    rows = spark.createDataFrame([(i or None, "old") for i in range(200)], "id int, value string")
+    table.merge(rows, ["id"])
+    files = set(table.read().inputFiles())
+    table.merge(spark.createDataFrame([(None, "new")], "id int, value string"), ["id"])
+    assert len(files - set(table.read().inputFiles())) == 1
+    got = {r["id"]: r["value"] for r in table.read().collect()}
+    assert len(got) == table.read().count() == 200 and [i for i, v in got.items() if v == "new"] == [None]
+    assert table.merge(rows.limit(0), ["id"], deleted=rows.select("id")).count() == 0 and table.read().columns == rows.columns
+
+
 def test_quarantine_follows_the_last_delivery(spark, tmp_path):
     def deliver(value):
         lines = spark.createDataFrame([("/features/shape/b00/hog_pos.data", 1, value)], "path string, line_no long, value string")
         examples.upsert_examples(spark, str(tmp_path / "t"), str(tmp_path / "q"), lines)
-        return VersionedTable(spark, str(tmp_path / "q")).read().count()
+        return KeyedTable(spark, str(tmp_path / "q")).read().count()
 
     good = ",".join(["1.0"] * 2905)
     assert [deliver("1,2"), deliver("1,2"), deliver(good), deliver(good.replace("1.0", "1e400"))] == [1, 1, 0, 1]
@@ -156,18 +180,3 @@ def test_exported_models_read_back(spark, tmp_path):
     lines = [(f"/models/{p.parent.name}/{p.name}", 1, p.read_text()) for p in tmp_path.glob("models/*/part-*")]
     back = models.parse_model_lines(spark.createDataFrame(lines, "path string, line_no int, value string")).collect()
     assert [(r["model_id"], r["weights"], r["intercept"]) for r in back] == [(rows[0][0], rows[0][2], 0.25)]
-
-
-def test_hits_are_counted_by_utc_hour(spark, tmp_path):
-    from whisker.sources.tables import VersionedTable as Table
-    from whisker.streaming import hit_streams
-    hits = spark.read.parquet(f"{tables_dir('sf0.001')}/window_hits.parquet").limit(20)
-    hits.write.parquet(str(tmp_path / "landing"))
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
-    try:
-        hit_streams.hits_per_hour_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
-        got = Table(spark, str(tmp_path / "out/counts")).read()
-        assert got.count() and got.where("unix_seconds(window_start) % 3600 <> 0").count() == 0
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", zone)

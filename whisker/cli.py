@@ -17,6 +17,7 @@ MODULES = [
     "whisker.sources.examples", "whisker.sources.models", "whisker.operators.corpus",
     "whisker.operators.boxes", "whisker.operators.training", "whisker.operators.patches",
     "whisker.operators.images", "whisker.operators.detection", "whisker.plans.end_to_end",
+    "whisker.streaming.hit_streams", "whisker.streaming.image_streams",
 ]
 
 

@@ -301,7 +301,8 @@ def box_overlaps(groups: DataFrame, inclusive: bool = False, cell: int = 64) ->
     only in the cell that holds the top-left corner of its intersection.
     """
     add = _extent(inclusive)
-    g = groups.select(*KEY, "group_id", "x1", "y1", "x2", "y2")
+    # both sides of the join use the groups: group the hits once
+    g = runtime.cut_lineage(groups.select(*KEY, "group_id", "x1", "y1", "x2", "y2"))
     cells = (g.withColumn("cx", F.explode(F.sequence(F.floor(F.col("x1") / cell).cast("int"),
                                                      F.floor((F.col("x2") - 1 + add) / cell).cast("int"))))
               .withColumn("cy", F.explode(F.sequence(F.floor(F.col("y1") / cell).cast("int"),

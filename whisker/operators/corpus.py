@@ -52,11 +52,9 @@ def label_list_stats(matched: DataFrame) -> DataFrame:
                  F.countDistinct(F.when(F.col("matched"), F.col("line_no"))).alias("n_matched")))
 
 
-def corpus_stats(probed: DataFrame, files: DataFrame) -> DataFrame:
-    """Image files and bytes per (folder, decode status)."""
-    sized = corpus_src.scan_image_files(files).select("image_id", "length")
-    return (probed.select("image_id", "folder", "status").join(sized, "image_id")
-            .groupBy("folder", "status")
+def corpus_stats(probed: DataFrame) -> DataFrame:
+    """Image files and bytes per (folder, decode status), from probe_with_digest."""
+    return (probed.groupBy("folder", "status")
             .agg(F.count(F.lit(1)).alias("n_files"), F.sum("length").alias("bytes")))
 
 
@@ -65,11 +63,12 @@ def duplicate_images(files: DataFrame) -> DataFrame:
     path of the group) and n_copies.
 
     Files are grouped on (length, SHA-256 of the content), computed where the
-    bytes are read, so only short keys are shuffled, never the content.
+    bytes are read, so only short keys are shuffled, never the content. The
+    keys are kept, so the bytes are read once.
     """
     keyed = (corpus_src.scan_image_files(files)
              .select("path", "length", F.sha2(F.col("content"), 256).alias("digest")))
-    return duplicates_from_digests(keyed)
+    return duplicates_from_digests(runtime.cut_lineage(keyed))
 
 
 def duplicates_from_digests(keyed: DataFrame) -> DataFrame:
@@ -205,7 +204,7 @@ def label_list_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus_stats(_probed(spark, tables_dir), _files(spark, tables_dir))
+    return corpus_stats(corpus_src.probe_with_digest(_files(spark, tables_dir)))
 
 
 def duplicate_images_job(spark: SparkSession, tables_dir: str) -> DataFrame:

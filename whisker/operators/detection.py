@@ -95,14 +95,19 @@ def broadcast_models(spark: SparkSession, models: DataFrame):
     return spark.sparkContext.broadcast(got)
 
 
+def images_to_scan(files: DataFrame) -> DataFrame:
+    """The image files, spread over all cores before anything joins them."""
+    return runtime.spread(corpus_src.scan_image_files(files).select("image_id", "content"))
+
+
 def score_windows(images: DataFrame, models: DataFrame, threshold: float = 0.0) -> DataFrame:
     """Every window of every image scored by every model; keeps margins >=
-    threshold. `images` carries image_id and content (PNG bytes)."""
+    threshold. `images` carries image_id and content (PNG bytes), see
+    images_to_scan."""
     spark = images.sparkSession
     runtime.ship_package(spark)
     plan = broadcast_models(spark, models)
-    src = runtime.spread(images.select("image_id", "content"))
-    return src.mapInArrow(lambda it: _scan_batches(it, plan, threshold), HITS_DDL)
+    return images.select("image_id", "content").mapInArrow(lambda it: _scan_batches(it, plan, threshold), HITS_DDL)
 
 
 def hits_as_log(hits: DataFrame) -> DataFrame:
@@ -180,14 +185,14 @@ def _usable_models(spark, tables_dir):
 
 
 def score_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    images = corpus_src.scan_image_files(_files(spark, tables_dir))
+    images = images_to_scan(_files(spark, tables_dir))
     model = pick_detection_model(_usable_models(spark, tables_dir))
     return score_windows(images, model)
 
 
 def detect_faces_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = runtime.run_folder(spark, "detect_faces")
-    images = corpus_src.scan_image_files(_files(spark, tables_dir))
+    images = images_to_scan(_files(spark, tables_dir))
     model = pick_detection_model(_usable_models(spark, tables_dir))
     detect(images, model).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -207,7 +212,7 @@ def test_scene_truth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_detection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     truth = runtime.cut_lineage(test_scene_truth(spark, tables_dir))
-    files = corpus_src.scan_image_files(_files(spark, tables_dir))
+    files = images_to_scan(_files(spark, tables_dir))
     test_images = files.join(truth.select("image_id"), "image_id", "left_semi")
     models = _usable_models(spark, tables_dir).filter(F.col("model_id").contains("_FINAL"))
     return evaluate_detection(test_images, truth, models)

@@ -247,7 +247,7 @@ def face_patches(files: DataFrame, plans: DataFrame) -> DataFrame:
 def negative_patches(negative_files: DataFrame) -> DataFrame:
     """Background patch per negative scene file that decodes."""
     runtime.ship_package(negative_files.sparkSession)
-    return (runtime.spread(negative_files.select(*NEG_COLS)).mapInArrow(_negative_patch_batches, PATCH_DDL)
+    return (negative_files.select(*NEG_COLS).mapInArrow(_negative_patch_batches, PATCH_DDL)
             .filter(F.col("status") != "undecodable").select("image_id", "status", "data"))
 
 
@@ -255,7 +255,7 @@ def featurize_negatives(negative_files: DataFrame) -> DataFrame:
     """Descriptor of the background patch per negative scene file, label 0,
     one row per variant (both share the patch)."""
     runtime.ship_package(negative_files.sparkSession)
-    return runtime.spread(negative_files.select(*NEG_COLS)).mapInArrow(_negative_feature_batches, FEATURE_DDL)
+    return negative_files.select(*NEG_COLS).mapInArrow(_negative_feature_batches, FEATURE_DDL)
 
 
 def write_example_files(featurized: DataFrame, out_root: str, kind: str, mode: str = "append") -> None:
@@ -340,7 +340,8 @@ def negative_scene_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = _files(spark, tables_dir)
     routed = curate_scene_corpus(match_labels_to_files(parse_label_list_job(spark, tables_dir), scene_files(files)))
     negatives = routed.filter(F.col("class") == "negative").select("image_id")
-    content = files.filter(is_image_file(F.col("path"))).select(image_id_of(F.col("path")).alias("image_id"), "content")
+    content = runtime.spread(
+        files.filter(is_image_file(F.col("path"))).select(image_id_of(F.col("path")).alias("image_id"), "content"))
     return content.join(negatives, "image_id", "left_semi")
 
 

@@ -98,14 +98,25 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def new_name() -> str:
+    """A name that no other run uses."""
+    return uuid.uuid4().hex[:12]
+
+
+def stream_path(tables_dir: str, name: str) -> str:
+    """Where a stream reads an input table. Streams take folders or patterns;
+    this pattern fits the table's name alone, be it a file or a folder."""
+    return f"{tables_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the output root."""
-    return f"{output_root(spark)}/whisker/{job}/{uuid.uuid4().hex[:12]}"
+    return f"{output_root(spark)}/whisker/{job}/{new_name()}"
 
 
 def checkpoint_folder(spark: SparkSession, job: str) -> str:
     """A fresh streaming-checkpoint folder for one run of a job."""
-    return f"{checkpoint_root(spark)}/whisker/{job}/{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark)}/whisker/{job}/{new_name()}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

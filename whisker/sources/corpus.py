@@ -53,37 +53,48 @@ def list_corpus_files(files: DataFrame, out_path: str | None = None) -> DataFram
     return paths
 
 
-def _decode_batches(batches, with_pixels=True):
+def _decode_batches(batches, with_pixels=True, with_time=False):
     arrow_schema = pa.schema([
         ("image_id", pa.string()), ("folder", pa.string()), ("status", pa.string()),
         ("height", pa.int32()), ("width", pa.int32()), ("channels", pa.int32()),
         ("data", pa.binary()),
     ])
 
+    if with_time:
+        arrow_schema = arrow_schema.append(pa.field("modified_at", pa.timestamp("us", "UTC")))
+
     def rows():
-        for image_id, folder, content in iter_rows(batches, ["image_id", "folder", "content"]):
+        columns = ["image_id", "folder", "content"] + (["modified_at"] if with_time else [])
+        for image_id, folder, content, *time in iter_rows(batches, columns):
             got = decode_png(content, pixels=with_pixels)
+            known = {"image_id": image_id, "folder": folder} | ({"modified_at": time[0]} if time else {})
             if got is None:
-                yield {"image_id": image_id, "folder": folder, "status": "undecodable",
+                yield known | {"status": "undecodable",
                        "height": None, "width": None, "channels": None, "data": None}
             else:
                 h, w, c, data = got
-                yield {"image_id": image_id, "folder": folder, "status": "ok",
+                yield known | {"status": "ok",
                        "height": h, "width": w, "channels": c,
                        "data": data if with_pixels else None}
 
     yield from emit_bounded(rows(), arrow_schema, lambda r: len(r["data"] or b"") + 64)
 
 
-def decode_images(files: DataFrame) -> DataFrame:
+def decode_images(files: DataFrame, with_time: bool = False) -> DataFrame:
     """Decode every image file into (image_id, folder, status, height, width,
     channels, data): rows of B, G, R(, A) bytes from the top left.
 
     Files that are not a complete 8-bit PNG get status 'undecodable' and null
-    pixels. Decoding is a narrow map: pixels never cross a shuffle.
+    pixels. Decoding is a narrow map: pixels never cross a shuffle. With
+    `with_time` the files' modified_at comes along.
     """
     runtime.ship_package(files.sparkSession)
-    src = runtime.spread(scan_image_files(files).select("image_id", "folder", "content"))
+    time = ["modified_at"] if with_time else []
+    src = runtime.spread(files.filter(is_image_file(F.col("path"))).select(
+        image_id_of(F.col("path")).alias("image_id"), folder_of(F.col("path")).alias("folder"), "content", *time))
+    if with_time:
+        return src.mapInArrow(lambda batches: _decode_batches(batches, with_time=True),
+                              T.StructType(IMAGES_SCHEMA.fields + [T.StructField("modified_at", T.TimestampType())]))
     return src.mapInArrow(_decode_batches, IMAGES_SCHEMA)
 
 

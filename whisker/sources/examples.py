@@ -133,14 +133,14 @@ def upsert_examples(spark: SparkSession, table_path: str, quarantine_path: str,
     nothing. The quarantine is keyed in the same way: it holds each line that
     is rejected as last delivered, with its reason.
     """
-    from whisker.sources.tables import VersionedTable
+    from whisker.sources.tables import KeyedTable
 
     classified = runtime.cut_lineage(classify_example_lines(delivery))
     valid = classified.filter(F.col("reason").isNull()).select(*EXAMPLE_COLUMNS)
     rejected = classified.filter(F.col("reason").isNotNull()).select("path", "line_no")
-    VersionedTable(spark, quarantine_path).merge(
+    KeyedTable(spark, quarantine_path).merge(
         quarantined_lines(classified), ["path", "line_no"], deleted=valid.select("path", "line_no"))
-    return VersionedTable(spark, table_path).merge(valid, ["path", "line_no"], deleted=rejected)
+    return KeyedTable(spark, table_path).merge(valid, ["path", "line_no"], deleted=rejected)
 
 
 # Reference SQL over the example_lines table: each distinct line classified.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from whisker import runtime
 from whisker.functions.columns import segment_after, trim_space
-from whisker.sources.tables import VersionedTable
+from whisker.sources.tables import KeyedTable
 
 DIM = 2904
 MODEL_NAME_PATTERN = r"^weights_([0-9]+)_([^_]+)_([0-9]+)_([0-9.]+?)(_FINAL)?\.model$"
@@ -97,7 +97,7 @@ def export_models_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    registry = VersionedTable(spark, runtime.run_folder(spark, "model_registry"))
+    registry = KeyedTable(spark, runtime.run_folder(spark, "model_registry"))
     rows = model_registry_rows(parse_model_lines_job(spark, tables_dir))
     registry.merge(rows, ["model_id"])
     # A second delivery of the same models leaves one row per model_id.

@@ -1,58 +1,81 @@
 """Keyed tables with upsert on plain Parquet.
 
-Each change writes a complete new version into the next numbered folder. The
-newest finished version is the table, so a stop at any point leaves the one
-before in place and readers never see a partial table. Old versions are kept;
-this is the table-format-free way to get MERGE semantics (insert, update,
-delete).
+Rows lie in buckets by a hash of their key. A merge writes new files for the
+buckets it touches, then a list that says where every bucket now lies. The
+newest finished list is the table, so a stop at any point leaves the table as
+it was, and readers never see half a merge. Old files are kept; this is the
+table-format-free way to get MERGE semantics (insert, update, delete).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from whisker import runtime
+
+BUCKETS = 64
+# Stands in the list of an empty table, with a file that holds the columns.
+NO_BUCKET = -1
 
-from whisker.runtime import child_folders, finished
 
+def bucket_of(keys: list[str], buckets: int = BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+        """A table keeps the number of buckets it was made with."""
         self.spark = spark
         self.path = path.rstrip("/")
+        self.buckets = buckets
 
-    def _versions(self) -> list[str]:
-        return sorted(child_folders(self.spark, f"{self.path}/versions"))
-
-    def current_version(self) -> str | None:
-        """The newest version whose write has ended."""
-        return next((v for v in reversed(self._versions()) if finished(self.spark, f"{self.path}/versions/{v}")), None)
+    def _folders(self) -> tuple[int, dict[int, str]]:
+        """The number of the last merge begun, and the folder of every bucket that holds rows."""
+        merges = sorted(int(name) for name in runtime.child_folders(self.spark, f"{self.path}/lists"))
+        for number in reversed(merges):
+            if runtime.finished(self.spark, f"{self.path}/lists/{number}"):
+                rows = self.spark.read.schema("bucket int, folder string").parquet(f"{self.path}/lists/{number}")
+                return merges[-1], {r["bucket"]: r["folder"] for r in rows.collect()}
+        return (merges or [0])[-1], {}
 
     def read(self) -> DataFrame | None:
-        version = self.current_version()
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/versions/{version}")
-
-    def replace(self, df: DataFrame) -> DataFrame:
-        # an unfinished version keeps its number, and the next one starts afresh
-        number = int((self._versions() or ["0"])[-1]) + 1
-        path = f"{self.path}/versions/{number:010d}"
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        """The table, or None before its first merge."""
+        return self._read(self._folders()[1].values())
+
+    def _read(self, folders) -> DataFrame | None:
+        paths = [f"{self.path}/rows/{folder}" for folder in sorted(folders)]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def merge(self, incoming: DataFrame, keys: list[str], deleted: DataFrame | None = None) -> DataFrame:
-        """Upsert `incoming` by `keys`; rows of `deleted` (key columns only)
-        are removed. Stored rows whose key is not touched stay as they are.
-
-        The anti-join against the incoming keys is a shuffle join on the
-        keys; with a broadcastable delivery Spark's AQE turns it into a
-        broadcast hash join on its own.
-        """
-        current = self.read()
-        if current is None:
-            merged = incoming
-        else:
-            touched = incoming.select(*keys)
-            if deleted is not None:
-                touched = touched.unionByName(deleted.select(*keys))
-            merged = current.join(touched.distinct(), keys, "left_anti").unionByName(incoming)
-        return self.replace(merged)
+        """Upsert `incoming` by `keys` (nulls are a key of their own); rows of
+        `deleted` (key columns only) are removed. Buckets without such keys
+        are not read or written."""
+        incoming = runtime.cut_lineage(incoming)
+        touched = incoming.select(*keys)
+        if deleted is not None:
+            touched = touched.unionByName(deleted.select(*keys))
+        touched = runtime.cut_lineage(touched.distinct())
+        last, folders = self._folders()
+        changed = [r[0] for r in touched.select(bucket_of(keys, self.buckets)).distinct().collect()]
+        folders.pop(NO_BUCKET, None)
+        merged = incoming
+        current = self._read(folders.pop(b) for b in changed if b in folders)
+        if current is not None:
+            same = reduce(lambda a, b: a & b, (current[k].eqNullSafe(touched[k]) for k in keys))
+            merged = current.join(touched, same, "left_anti").unionByName(incoming)
+        # rebalancing keeps a bucket's files few, and splits those of a large one
+        run = runtime.new_name()
+        (merged.withColumn("bucket", bucket_of(keys, self.buckets)).hint("rebalance", "bucket")
+         .write.partitionBy("bucket").parquet(f"{self.path}/rows/{run}"))
+        for name in runtime.child_folders(self.spark, f"{self.path}/rows/{run}"):
+            if name.startswith("bucket="):
+                folders[int(name[len("bucket="):])] = f"{run}/{name}"
+        if not folders:
+            incoming.limit(0).write.parquet(f"{self.path}/rows/{run}/empty")
+            folders[NO_BUCKET] = f"{run}/empty"
+        (self.spark.createDataFrame(list(folders.items()), "bucket int, folder string").coalesce(1)
+         .write.parquet(f"{self.path}/lists/{last + 1}"))
+        return self._read(folders.values())

@@ -2,27 +2,29 @@
 
 Hit rows land as Parquet files. Three jobs keep derived tables current:
 
-* a running summary per (run, image) - a stateful streaming aggregation
-  over de-duplicated rows, upserted into a keyed table each micro-batch;
-* hourly counts per model - each micro-batch stores its rows by hour and
-  recounts only the hours it touched, so a row however late still counts;
-* the detections table - each micro-batch stores its rows and recomputes
-  hits_to_detections only for the (run, image) keys it touched, then merges
-  the result: insert, update, or delete where a key lost its box.
-
-Writes per micro-batch are keyed by batch id, so replaying a batch after a
-stop rewrites the same output.
+* a summary per (run, image);
+* hourly counts per model;
+* the detections table, equal to hits_to_detections over all rows so far.
+
+Each micro-batch is stored, and the keys it touched are computed again from
+all their stored rows, then merged: insert, update, or delete where a key has
+lost its result. A row however late or often it arrives counts once, and the
+streams keep no state besides the stored rows. Stored rows are named by batch,
+so a batch replayed after a stop rewrites the same output.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from whisker import runtime
 from whisker.operators import boxes
-from whisker.sources.tables import VersionedTable
+from whisker.sources.tables import KeyedTable, bucket_of
 
 HITS_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -37,103 +39,92 @@ HITS_SCHEMA = T.StructType([
     T.StructField("model_path", T.StringType()),
 ])
 KEY = ["run_id", "image_path"]
-# Stored hit rows are partitioned by a hash bucket of (run_id, image_path) so
-# a micro-batch reads back only the buckets of the keys it touched.
-STORE_BUCKETS = 64
 
 
-def read_hit_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(HITS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+def summarize_hits(hits: DataFrame) -> DataFrame:
+    """Per run and image: distinct hits, best weight, first and last scan time."""
+    return (hits.dropDuplicates(HITS_SCHEMA.fieldNames()).groupBy(*KEY)
+            .agg(F.count(F.lit(1)).alias("n_hits"), F.max("weight").alias("best_weight"),
+                 F.min("scanned_at").alias("first_scanned_at"), F.max("scanned_at").alias("last_scanned_at")))
 
 
-def _run(stream: DataFrame, checkpoint: str, handler, mode: str = "append") -> None:
-    query = (stream.writeStream.outputMode(mode).foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+def with_hour(hits: DataFrame) -> DataFrame:
+    """Adds window_start, the whole UTC hour of the scan."""
+    return hits.withColumn("window_start", F.timestamp_seconds(F.floor(F.unix_seconds("scanned_at") / 3600) * 3600))
 
 
-def hit_summary_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                       files_per_batch: int = 1) -> None:
-    """Per (run_id, image_path): distinct hits, best weight, first and last
-    scan time. Streaming de-duplication keeps one copy of each row in the
-    state store; the aggregation emits changed keys, upserted by key."""
-    summary = VersionedTable(spark, table)
-    stream = read_hit_stream(spark, landing, files_per_batch)
-    agg = (stream.dropDuplicates()
-           .groupBy(*KEY)
-           .agg(F.count(F.lit(1)).alias("n_hits"), F.max("weight").alias("best_weight"),
-                F.min("scanned_at").alias("first_scanned_at"), F.max("scanned_at").alias("last_scanned_at")))
+def count_by_hour(hits: DataFrame) -> DataFrame:
+    """Per model and window_start: distinct hits, images and runs."""
+    return (hits.dropDuplicates(HITS_SCHEMA.fieldNames()).groupBy("model_path", "window_start")
+            .agg(F.count(F.lit(1)).alias("n_hits"), F.countDistinct("image_path").alias("n_images"),
+                 F.countDistinct("run_id").alias("n_runs")))
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        summary.merge(runtime.cut_lineage(changed), KEY)
 
-    _run(agg, checkpoint, handle, mode="update")
+def _keep_current(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int,
+                  keys: list[str], compute: Callable[[DataFrame], DataFrame],
+                  prepare: Callable[[DataFrame], DataFrame] = lambda hits: hits) -> None:
+    """Keep `<table>/result` equal to `compute` over all rows landed so far."""
+    result, store = KeyedTable(spark, f"{table}/result"), f"{table}/rows"
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        path = f"{store}/batch={batch_id}"
+        prepare(batch).withColumn("bucket", bucket_of(keys)).write.mode("overwrite").partitionBy("bucket").parquet(path)
+        batches = [name for name in runtime.child_folders(spark, store)
+                   if runtime.child_folders(spark, f"{store}/{name}")]
+        if f"batch={batch_id}" not in batches:
+            return      # no rows
+        rows = spark.read.option("basePath", store).parquet(*(f"{store}/{name}" for name in batches))
+        touched = runtime.cut_lineage(rows.filter(F.col("batch") == batch_id).select("bucket", *keys).distinct())
+        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+        touched = touched.drop("bucket")
+        same = reduce(lambda a, b: a & b, (rows[k].eqNullSafe(touched[k]) for k in keys))
+        affected = rows.filter(F.col("bucket").isin(buckets)).join(touched, same, "left_semi").drop("batch", "bucket")
+        result.merge(compute(affected), keys, deleted=touched)
 
-def hits_per_hour_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                         files_per_batch: int = 1) -> None:
-    """Hourly, by UTC, (model_path, window_start) counts of distinct hits, images and
-    runs. Rows are stored partitioned by hour; each micro-batch recounts the
-    hours it touched from the stored rows and upserts them."""
-    counts = VersionedTable(spark, f"{table}/counts")
-    store = f"{table}/rows"
+    stream = spark.readStream.schema(HITS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def hit_summary_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                       files_per_batch: int = 1000) -> None:
+    """Keep `<table>/result` equal to summarize_hits over all rows landed."""
+    _keep_current(spark, landing, table, checkpoint, files_per_batch, KEY, summarize_hits)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        hourly = (batch.withColumn("window_start", F.timestamp_seconds(F.floor(F.unix_seconds("scanned_at") / 3600) * 3600))
-                  .withColumn("hour", F.concat(F.lit("h"), F.floor(F.unix_seconds("scanned_at") / 3600).cast("string"))))
-        hourly.write.mode("overwrite").partitionBy("hour").parquet(f"{store}/batch={batch_id}")
-        touched = runtime.cut_lineage(hourly.select("model_path", "window_start", "hour").distinct())
-        # the hours of one micro-batch: a short list that prunes the store
-        hours = [r["hour"] for r in touched.select("hour").distinct().collect()]
-        rows = batch.sparkSession.read.parquet(store)
-        relevant = rows.filter(F.col("hour").isin(hours)).drop("batch", "hour")
-        keys = touched.drop("hour")
-        fresh = (relevant.dropDuplicates(HITS_SCHEMA.fieldNames())
-                 .join(keys, [relevant["model_path"].eqNullSafe(keys["model_path"]),
-                              relevant["window_start"] == keys["window_start"]], "left_semi")
-                 .groupBy("model_path", "window_start")
-                 .agg(F.count(F.lit(1)).alias("n_hits"), F.countDistinct("image_path").alias("n_images"),
-                      F.countDistinct("run_id").alias("n_runs")))
-        _merge_null_safe(counts, runtime.cut_lineage(fresh), ["model_path", "window_start"])
-
-    _run(read_hit_stream(spark, landing, files_per_batch), checkpoint, handle)
-
-
-def _merge_null_safe(table: VersionedTable, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    current = table.read()
-    if current is None:
-        return table.replace(incoming)
-    cond = [current[k].eqNullSafe(incoming[k]) for k in keys]
-    kept = current.join(incoming.select(*keys), cond, "left_anti")
-    return table.replace(kept.unionByName(incoming))
+
+def hits_per_hour_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                         files_per_batch: int = 1000) -> None:
+    """Keep `<table>/result` equal to count_by_hour over all rows landed."""
+    _keep_current(spark, landing, table, checkpoint, files_per_batch, ["model_path", "window_start"], count_by_hour,
+                  with_hour)
 
 
 def detections_upsert_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                             files_per_batch: int = 1) -> None:
-    """Keep `<table>/detections` equal to hits_to_detections over every row
-    seen so far. Each micro-batch stores its rows, recomputes only the
-    (run, image) keys it touched, and merges: changed boxes replace old ones
-    and keys that no longer detect anything are deleted."""
-    detections = VersionedTable(spark, f"{table}/detections")
-    store = f"{table}/rows"
+                             files_per_batch: int = 1000) -> None:
+    """Keep `<table>/result` equal to hits_to_detections over all rows landed."""
+    _keep_current(spark, landing, table, checkpoint, files_per_batch, KEY, boxes.hits_to_detections)
+
+
+# ---- jobs over a folder of input tables ---------------------------------
+
+def _over_table(spark: SparkSession, tables_dir: str, job: str, run, schema: str) -> DataFrame:
+    out = runtime.run_folder(spark, job)
+    run(spark, runtime.stream_path(tables_dir, "window_hits"), out, runtime.checkpoint_folder(spark, job))
+    found = KeyedTable(spark, f"{out}/result").read()
+    return spark.createDataFrame([], schema) if found is None else found
+
+
+def stream_hit_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _over_table(spark, tables_dir, "hit_summary_stream", hit_summary_stream,
+                       "run_id long, image_path string, n_hits long, best_weight double, "
+                       "first_scanned_at timestamp, last_scanned_at timestamp")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("bucket", F.pmod(F.xxhash64(*KEY), F.lit(STORE_BUCKETS)))
-        keyed.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/batch={batch_id}")
-        touched = runtime.cut_lineage(keyed.select(*KEY, "bucket").distinct())
-        # buckets touched by one micro-batch prune the stored rows
-        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-        rows = batch.sparkSession.read.parquet(store)
-        affected = (rows.filter(F.col("bucket").isin(buckets)).drop("batch", "bucket")
-                    .join(touched.drop("bucket"), KEY, "left_semi"))
-        found = runtime.cut_lineage(boxes.hits_to_detections(affected))
-        lost = touched.drop("bucket").join(found.select(*KEY), KEY, "left_anti")
-        detections.merge(found, KEY, deleted=lost)
 
-    _run(read_hit_stream(spark, landing, files_per_batch), checkpoint, handle)
+def stream_hits_per_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _over_table(spark, tables_dir, "hits_per_hour_stream", hits_per_hour_stream,
+                       "model_path string, window_start timestamp, n_hits long, n_images long, n_runs long")
 
 
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    got = VersionedTable(spark, path).read()
-    return got if got is not None else spark.createDataFrame([], schema)
+def stream_detections_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _over_table(spark, tables_dir, "detections_stream", detections_upsert_stream,
+                       "run_id long, image_path string, x1 int, y1 int, x2 int, y2 int, score double")
