@@ -74,14 +74,16 @@ def reply_paths(messages: DataFrame) -> DataFrame:
                                 F.col("answered").isNull().alias("leaf")), "reply-paths")
     longest = steps.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
     for _ in range(max(0, longest - 1).bit_length()):
-        if steps.where("above IS NOT NULL").isEmpty():
+        open_ends = steps.where("above IS NOT NULL")
+        if open_ends.isEmpty():
             break
         upper = steps.select("tree_id", F.col("node").alias("above"), F.col("above").alias("_above"),
                              F.col("path").alias("_path"), F.col("total").alias("_total"))
-        steps = staged(steps.join(upper, ["tree_id", "above"], "left").select(
-            "tree_id", "node", F.col("_above").alias("above"),
-            F.concat(F.coalesce("_path", F.array().cast("array<long>")), "path").alias("path"),
-            (F.coalesce("_total", F.lit(0.0)) + F.col("total")).alias("total"), "leaf"), "reply-paths")
+        # messages that know their whole way take no part, so a long thread costs the short ones nothing
+        longer = open_ends.join(upper, ["tree_id", "above"]).select(
+            "tree_id", "node", F.col("_above").alias("above"), F.concat("_path", "path").alias("path"),
+            (F.col("_total") + F.col("total")).alias("total"), "leaf")
+        steps = staged(steps.where("above IS NULL").unionByName(longer), "reply-paths")
     return steps.where("leaf AND above IS NULL").select(
         "tree_id", F.col("node").alias("leaf"), "path", (F.col("total") / F.size("path")).alias("score"))
 
