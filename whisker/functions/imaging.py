@@ -32,29 +32,37 @@ def to_gray(img: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(GRAY_WEIGHTS[0] * b + GRAY_WEIGHTS[1] * g + GRAY_WEIGHTS[2] * r), 0, 255).astype(np.uint8)
 
 
-def _area_matrix(n_out: int, n_in: int) -> np.ndarray:
-    """Row j averages the source interval [j*s, (j+1)*s), s = n_in/n_out,
-    weighting each source pixel by the length it covers."""
+def _area_matrix(n_out: int, n_in: int, first: int, count: int) -> np.ndarray:
+    """Rows `first`.. of the resize matrix: row j averages the source interval
+    [j*s, (j+1)*s), s = n_in/n_out, weighting each source pixel by the length
+    it covers."""
     s = n_in / n_out
-    starts = np.arange(n_out)[:, None] * s
+    starts = np.arange(first, first + count)[:, None] * s
     ends = starts + s
     k = np.arange(n_in)[None, :]
     overlap = np.clip(np.minimum(ends, k + 1) - np.maximum(starts, k), 0.0, None)
     return overlap / s
 
 
+def _average_rows(src: np.ndarray, n_out: int) -> np.ndarray:
+    """The same average over the first axis, adding up only the source rows
+    that each interval touches."""
+    s = len(src) / n_out
+    starts = np.arange(n_out) * s
+    ends = starts + s
+    out = np.zeros((n_out,) + src.shape[1:])
+    for step in range(math.ceil(s) + 1):
+        k = np.floor(starts).astype(np.int64) + step
+        share = np.clip(np.minimum(ends, k + 1) - np.maximum(starts, k), 0.0, None) / s
+        out += share.reshape((-1,) + (1,) * (src.ndim - 1)) * src[np.minimum(k, len(src) - 1)]
+    return out
+
+
 def resize_area(img: np.ndarray, new_w: int, new_h: int) -> np.ndarray:
     """Area-weighted resize (the same rule for shrinking and enlarging)."""
-    h, w = img.shape[:2]
-    ay = _area_matrix(new_h, h)
-    ax = _area_matrix(new_w, w)
-    src = img.astype(np.float64)
-    if img.ndim == 2:
-        out = ay @ src @ ax.T
-    else:
-        rows = np.tensordot(ay, src, axes=(1, 0))          # new_h x w x c
-        out = np.tensordot(rows, ax, axes=(1, 1)).transpose(0, 2, 1)
-    return np.clip(np.rint(out), 0, 255).astype(np.uint8)
+    rows = _average_rows(img, new_h)
+    out = _average_rows(np.ascontiguousarray(rows.swapaxes(0, 1)), new_w).swapaxes(0, 1)
+    return np.ascontiguousarray(np.clip(np.rint(out), 0, 255).astype(np.uint8))
 
 
 def _bilinear_sample(src: np.ndarray, sx: np.ndarray, sy: np.ndarray) -> np.ndarray:
@@ -159,8 +167,8 @@ def aligned_patch(gray: np.ndarray, border: int, shift_x: int, shift_y: int, the
         return None
     if crop_x < 0 or crop_y < 0 or crop_x + size > new_w or crop_y + size > new_h:
         return None
-    ay = _area_matrix(new_h, H)[crop_y:crop_y + size]
-    ax = _area_matrix(new_w, W)[crop_x:crop_x + size]
+    ay = _area_matrix(new_h, H, crop_y, size)
+    ax = _area_matrix(new_w, W, crop_x, size)
     r0, r1 = _band(ay)
     c0, c1 = _band(ax)
     gx, gy = np.meshgrid(np.arange(c0, c1, dtype=np.float64), np.arange(r0, r1, dtype=np.float64))
@@ -345,14 +353,11 @@ def hog_simple(gray: np.ndarray, bins: int = 6, cell: int = 4, block: int = 2) -
     rows, cols = np.indices(mag.shape)
     onehot[rows, cols, b] = mag
     cells = onehot.reshape(ch, cell, cw, cell, bins).sum(axis=(1, 3)) / (cell * cell)
-    out = []
-    for r in range(ch - block + 1):
-        for c in range(cw - block + 1):
-            v = cells[r:r + block, c:c + block, :].reshape(-1)
-            out.append(v / (np.abs(v).sum() + 1e-5))
-    if not out:
+    if ch < block or cw < block:
         return np.zeros(0)
-    return np.concatenate(out)
+    blocks = np.lib.stride_tricks.sliding_window_view(cells, (block, block), axis=(0, 1))
+    blocks = blocks.transpose(0, 1, 3, 4, 2).reshape(-1, block * block * bins)
+    return (blocks / (np.abs(blocks).sum(axis=1, keepdims=True) + 1e-5)).reshape(-1)
 
 
 # ---- edges ----------------------------------------------------------------

@@ -10,6 +10,10 @@ whisker.operators.boxes.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +27,9 @@ from whisker.operators import boxes
 from whisker.operators.images import FIT_SIDE, LEVEL_SCALE, PAD, STRIDE, WINDOW, fitted_size
 from whisker.sources import corpus as corpus_src
 
+#: Models that one pass over the images scores; their weights take some 23 MB.
+MODELS_PER_PASS = 1_000
+
 HITS_DDL = ("image_id string, model_id string, level int, x int, y int, "
             "x1 int, y1 int, x2 int, y2 int, weight double")
 
@@ -84,15 +91,12 @@ def _scan_batches(batches, plan, threshold):
                 schema=SCAN_SCHEMA)
 
 
-def broadcast_models(spark: SparkSession, models: DataFrame):
-    """Broadcast the weights of usable models; their count and size are
-    measured first, and the scan refuses a model set above the limit."""
-    size = F.size("weights") * 8 + 128
-    if not runtime.fits_broadcast(models, size):
-        raise ValueError("model set too large to broadcast; scan with fewer models per pass")
-    got = {r["model_id"]: (np.asarray(r["weights"], dtype=np.float64), float(r["intercept"]))
-           for r in models.select("model_id", "weights", "intercept").collect()}
-    return spark.sparkContext.broadcast(got)
+def model_blocks(models: DataFrame) -> Iterator[dict]:
+    """Weights and intercept by model id, about MODELS_PER_PASS models at a time."""
+    blocks = max(1, math.ceil(models.count() / MODELS_PER_PASS))
+    for block in range(blocks):
+        rows = models.where(F.pmod(F.xxhash64("model_id"), F.lit(blocks)) == block).select("model_id", "weights", "intercept")
+        yield {r["model_id"]: (np.asarray(r["weights"], dtype=np.float64), float(r["intercept"])) for r in rows.collect()}
 
 
 def images_to_scan(files: DataFrame) -> DataFrame:
@@ -103,11 +107,16 @@ def images_to_scan(files: DataFrame) -> DataFrame:
 def score_windows(images: DataFrame, models: DataFrame, threshold: float = 0.0) -> DataFrame:
     """Every window of every image scored by every model; keeps margins >=
     threshold. `images` carries image_id and content (PNG bytes), see
-    images_to_scan."""
+    images_to_scan. The images are read once for each block of models."""
     spark = images.sparkSession
     runtime.ship_package(spark)
-    plan = broadcast_models(spark, models)
-    return images.select("image_id", "content").mapInArrow(lambda it: _scan_batches(it, plan, threshold), HITS_DDL)
+    content = images.select("image_id", "content")
+
+    def scan(block: dict) -> DataFrame:
+        plan = spark.sparkContext.broadcast(block)
+        return content.mapInArrow(lambda batches: _scan_batches(batches, plan, threshold), HITS_DDL)
+
+    return reduce(DataFrame.unionAll, map(scan, model_blocks(models)))
 
 
 def hits_as_log(hits: DataFrame) -> DataFrame:
@@ -125,12 +134,12 @@ def detect(images: DataFrame, models: DataFrame, threshold: float = 0.0, cutoff:
 
     The scan feeds the single shuffle of the box pipeline directly; each
     model is one run, and the model ids come back through a join with the
-    (measured, broadcast) model table rather than a second pass over hits.
+    model table rather than a second pass over hits.
     """
     log = hits_as_log(score_windows(images, models, threshold))
     runs = models.select(F.xxhash64("model_id").alias("run_id"), "model_id")
     found = boxes.hits_to_detections(log.drop("model_id"), cutoff)
-    return (found.join(F.broadcast(runs), "run_id")
+    return (found.join(runs, "run_id")
             .select("model_id", F.regexp_replace("image_path", "^/corpus/", "").alias("image_id"),
                     "x1", "y1", "x2", "y2", "score"))
 
