@@ -196,10 +196,7 @@ def decode_png(content: bytes | None, pixels: bool = True):
 
 
 def encode_png(pixels: np.ndarray) -> bytes:
-    """Encode an h x w (gray) or h x w x 3 (B, G, R) uint8 array as PNG.
-
-    Used to build small corpora in tests and examples.
-    """
+    """Encode an h x w (gray), h x w x 3 (B, G, R) or h x w x 4 (B, G, R, A) uint8 array as PNG."""
     arr = np.asarray(pixels, dtype=np.uint8)
     if arr.ndim == 2:
         ctype, rgb = 0, arr[:, :, None]
