@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 
 import numpy as np
@@ -104,6 +105,10 @@ def test_bpe_equals_the_tokenizer_library(docs):
         ids = codec.encode(text)
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
         assert codec.decode(ids) == text
+    draw = random.Random(5)
+    for _ in range(3000):  # made-up words of few letters meet many merges, and odd white space tells the splitters apart
+        text = "".join(draw.choice("aabeinst'  \n\t\x1c\x85é中9²_-") for _ in range(draw.randint(0, 60)))
+        assert codec.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
     back = bpe.decode_ids(bpe.encode_texts(docs, path), path)
     assert sorted(str(r["text"]) for r in back.collect()) == sorted(r[1] or "" for r in ROWS)
 

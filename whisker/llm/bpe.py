@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import ahocorasick
@@ -25,8 +26,11 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 from whisker.llm.common import documents, text_slices
 
 VOCABULARY = "byte_bpe_50k.json"
-# The byte-level splitting pattern of this family of vocabularies.
-SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# The byte-level splitting pattern of this family of vocabularies: endings, letters, digits, other signs, space.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[{0}]+| ?[{1}]+| ?[^{2}{0}{1}]+|[{2}]+(?![^{2}])|[{2}]+"""
+SPLIT = regex.compile(_WORDS.format(r"\p{L}", r"\p{N}", r"\s"))
+#: The same for texts of ASCII characters alone, which the simpler engine splits in less than half the time.
+SPLIT_ASCII = re.compile(_WORDS.format("A-Za-z", "0-9", r"\t-\r "))
 #: Words and token pairs a worker remembers before it starts afresh.
 MAX_REMEMBERED = 800_000
 
@@ -56,29 +60,60 @@ class Codec:
         self.automaton.make_automaton()
         self.compatible: dict[tuple[str, str], bool] = {}
         self.shorter: dict[str, str] = {}
+        self.halves: dict[str, tuple[int, str, str]] = {}
         self.words: dict[str, bytes] = {}
         content = {i: t.encode("latin-1") for t, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
         pieces = [content.get(i, b"") for i in range(max(content) + 1)]
         self.offsets = np.concatenate(([0], np.cumsum([len(p) for p in pieces])))
         self.bytes = np.frombuffer(b"".join(pieces), np.uint8)
 
-    def _merged(self, text: str) -> list[str]:
-        """What the merge rules make of a text of a token or two."""
+    def _merged(self, text: str, enough: int = 1) -> list[str]:
+        """What the merge rules make of a text, stopping when `enough` parts are left."""
         parts = list(text)
-        while len(parts) > 1:
+        while len(parts) > enough:
             rank, i = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(parts, parts[1:])))
             if rank == len(self.ranks):
                 break
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
+    def _last_merge(self, token: str) -> tuple[int, str, str]:
+        """Rank and parts of the merge that completes `token`; a single byte was there before all merges."""
+        known = self.halves.get(token)
+        if known is None:
+            left, right = self._merged(token, 2) if len(token) > 1 else (token, "")
+            known = self.halves[token] = (self.ranks.get((left, right), -1), left, right)
+        return known
+
+    def _apart(self, before: str, token: str) -> bool:
+        """Whether no merge joins the end of `before` with the start of `token`.
+
+        Merges are undone from the last to the first. The two parts that then
+        touch would have merged if their rank comes before that of the merge
+        undone; of equal ranks the left one comes first.
+        """
+        ranks, undone = self.ranks, float("inf")
+        while True:
+            rank = ranks.get((before, token))
+            if rank is not None and rank < undone:
+                return False
+            left_rank, _, left_end = self._last_merge(before)
+            right_rank, right_start, _ = self._last_merge(token)
+            if left_rank > right_rank:
+                before, undone = left_end, left_rank
+            elif right_rank >= 0:
+                token, undone = right_start, right_rank + 0.5
+            else:
+                return True
+
     def _fits(self, before: str, token: str) -> bool:
         """Whether `token` may follow `before` (empty at the start of a word)."""
         known = self.compatible.get((before, token))
         if known is None:
             if len(self.compatible) >= MAX_REMEMBERED:
                 self.compatible.clear()
-            known = self.compatible[before, token] = self._merged(before + token) == [*filter(None, (before,)), token]
+            known = self._fits("", token) and self._apart(before, token) if before else self._merged(token) == [token]
+            self.compatible[before, token] = known
         return known
 
     def _shorter(self, token: str) -> str:
@@ -95,27 +130,30 @@ class Codec:
         end, compatible = len(word), self.compatible
         # of the matches at one place the automaton gives the longest first, and a dict keeps what comes last
         longest = dict(list(self.automaton.iter(word[::-1]))[::-1])
-        chosen, given_up, position = [""], set(), 0
+        chosen, given_up, position, before = [], set(), 0, ""
         token = longest[end - 1]
         while True:
-            before = chosen[-1]
-            while token and (position + len(token) in given_up or not (
-                    compatible.get((before, token)) or self._fits(before, token))):
+            while token:
+                if position + len(token) not in given_up:
+                    fits = compatible.get((before, token))
+                    if fits or fits is None and self._fits(before, token):
+                        break
                 token = self._shorter(token)
             if token:
                 chosen.append(token)
                 position += len(token)
                 if position == end:
-                    return [self.ids[t] for t in chosen[1:]]
-                token = longest[end - 1 - position]
+                    return [self.ids[t] for t in chosen]
+                before, token = token, longest[end - 1 - position]
             else:
                 given_up.add(position)
-                position -= len(before)
-                token = self._shorter(chosen.pop())
+                token = chosen.pop()
+                position -= len(token)
+                token, before = self._shorter(token), chosen[-1] if chosen else ""
 
     def _ordinary(self, text: str) -> bytes:
         """Ids (little-endian, 32 bits each) of a text without special tokens."""
-        words = SPLIT.findall(text)
+        words = (SPLIT_ASCII if text.isascii() else SPLIT).findall(text)
         if len(self.words) >= MAX_REMEMBERED:
             self.words.clear()
         known = self.words
