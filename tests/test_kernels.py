@@ -12,6 +12,24 @@ from whisker.functions.svm import fit_in_memory
 from whisker.operators.boxes import group_boxes
 
 
+def aligned_patch_full(gray: np.ndarray, border: int, shift_x: int, shift_y: int, theta: float,
+                       scale: float, crop_x: int, crop_y: int, size: int = 48) -> np.ndarray | None:
+    """Pad, move, rotate about the canvas centre, resize by area and crop a
+    size x size patch, warping the whole canvas."""
+    canvas = I.pad_black(gray, border)
+    H, W = canvas.shape[:2]
+    cx, cy = round(W / 2), round(H / 2)
+    moved = I.translate(canvas, shift_x, shift_y)
+    turned = I.rotate(moved, theta, cx, cy)
+    new_w, new_h = round(W * scale), round(H * scale)
+    if new_w <= 0 or new_h <= 0:
+        return None
+    scaled = I.resize_area(turned, new_w, new_h)
+    if crop_x < 0 or crop_y < 0 or crop_x + size > new_w or crop_y + size > new_h:
+        return None
+    return np.ascontiguousarray(scaled[crop_y:crop_y + size, crop_x:crop_x + size])
+
+
 def test_png_round_trip_gray_colour_alpha():
     rng = np.random.default_rng(0)
     for shape in [(5, 7), (6, 4, 3), (3, 9, 4)]:
@@ -262,7 +280,7 @@ def test_banded_alignment_equals_full_warp():
         cx, cy = int(rng.integers(0, max(1, nw - 48))), int(rng.integers(0, max(1, nh - 48)))
         args = (gray, b, int(rng.integers(-30, 30)), int(rng.integers(-30, 30)), float(rng.uniform(-0.6, 0.6)),
                 scale, cx, cy)
-        full, band = I.aligned_patch_full(*args), I.aligned_patch(*args)
+        full, band = aligned_patch_full(*args), I.aligned_patch(*args)
         assert (full is None) == (band is None)
         if full is not None:
             assert np.abs(full.astype(int) - band.astype(int)).max() <= 1

@@ -1,5 +1,5 @@
-"""Column expressions shared by the jobs: path handling, text tokenizing,
-hash-based draws and rounding rules."""
+"""Column expressions shared by the jobs: path handling, text tokenizing
+and hash-based draws."""
 
 from __future__ import annotations
 
@@ -50,8 +50,3 @@ def unit_draw(seed: int | str, salt, key: Column) -> Column:
     salt_col = salt if isinstance(salt, Column) else F.lit(str(salt))
     text = F.concat(F.lit(f"{seed}:"), salt_col.cast("string"), F.lit(":"), key)
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
-
-
-def round_half_even(x: Column) -> Column:
-    """Python's round(): half to even, as an int."""
-    return F.bround(x, 0).cast("int")

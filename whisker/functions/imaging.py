@@ -129,25 +129,6 @@ def rotate(img: np.ndarray, theta: float, cx: float, cy: float) -> np.ndarray:
     return np.clip(np.rint(_bilinear_sample(img, sx, sy)), 0, 255).astype(np.uint8)
 
 
-def aligned_patch_full(gray: np.ndarray, border: int, shift_x: int, shift_y: int, theta: float,
-                       scale: float, crop_x: int, crop_y: int, size: int = 48) -> np.ndarray | None:
-    """Pad, move, rotate about the canvas centre, resize by area and crop a
-    size x size patch, warping the whole canvas. Kept as the plain statement
-    of the steps; aligned_patch computes the same pixels for the crop only."""
-    canvas = pad_black(gray, border)
-    H, W = canvas.shape[:2]
-    cx, cy = round(W / 2), round(H / 2)
-    moved = translate(canvas, shift_x, shift_y)
-    turned = rotate(moved, theta, cx, cy)
-    new_w, new_h = round(W * scale), round(H * scale)
-    if new_w <= 0 or new_h <= 0:
-        return None
-    scaled = resize_area(turned, new_w, new_h)
-    if crop_x < 0 or crop_y < 0 or crop_x + size > new_w or crop_y + size > new_h:
-        return None
-    return np.ascontiguousarray(scaled[crop_y:crop_y + size, crop_x:crop_x + size])
-
-
 def _band(weights: np.ndarray) -> tuple[int, int]:
     cols = np.nonzero(weights.any(axis=0))[0]
     return (int(cols[0]), int(cols[-1]) + 1) if len(cols) else (0, 0)
@@ -155,9 +136,10 @@ def _band(weights: np.ndarray) -> tuple[int, int]:
 
 def aligned_patch(gray: np.ndarray, border: int, shift_x: int, shift_y: int, theta: float,
                   scale: float, crop_x: int, crop_y: int, size: int = 48) -> np.ndarray | None:
-    """The aligned crop of aligned_patch_full, warping only the canvas band
-    that the crop's area resize reads: the rows and columns of the canvas
-    with non-zero weight in the crop's rows of the resize matrices. Work per
+    """Pad, move, rotate about the canvas centre, resize by area and crop a
+    size x size patch, warping only the canvas band that the crop's area
+    resize reads: the rows and columns of the canvas with non-zero weight in
+    the crop's rows of the resize matrices. Work per
     image is bounded by the crop, not by the image size."""
     h, w = gray.shape[:2]
     H, W = h + 2 * border, w + 2 * border
