@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from conftest import tables_dir
 from whisker.llm import bpe, context_tree, language, packing, repeated_passages, simhash, toxicity
 from whisker.llm.imatch import build_lexicon, fingerprint, likeness
@@ -169,6 +170,13 @@ def test_languages_on_held_out_texts(spark):
     assert language.with_language(table.limit(3), language.train_languages(table.limit(0))).where("lang_pred <> 'und'").count() == 0
 
 
+def test_texts_without_any_known_language_stay(docs):
+    unlabelled = docs.select("doc_id", "text", F.lit(None).cast("string").alias("lang"))
+    got = corpus_pipeline.drop_undetermined(docs.sparkSession, unlabelled, "").collect()
+    assert sorted(r["text"] for r in got) == sorted(text for _, text, _ in ROWS if text and text.strip())
+    assert {r["lang"] for r in got} == {None}
+
+
 def test_toxicity_chain_on_held_out_texts(spark):
     # Made up: "grumble" marks texts as poor, and "zounds" in a poor text marks it as toxic.
     rows = [(i, f"plain words {i % 7} " + "grumble " * (i % 2) + "zounds" * (i % 4 == 1), i % 2, int(i % 4 == 1)) for i in range(200)]
