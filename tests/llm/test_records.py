@@ -51,3 +51,12 @@ def test_neighbours_match_brute_force(spark):
     assert hits >= 0.9 * 5 * got["query_id"].nunique() == 31.5
     assert got[got["query_id"] == 300].sort_values("rank")["vec_id"].tolist() == [301, 302, 303, 304, 305]
     assert nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_repeated_neighbours_take_one_place(spark):
+    ship_package(spark)
+    # Made up: the nearest vector has many equal rows, the next one many rows that differ.
+    angles = [(0, 0.0), *[(1, 0.01)] * 9, *((2, 0.02 + i / 1e5) for i in range(100)), (3, 0.1), (4, 0.2), (5, 0.3), (6, 0.4)]
+    table = usable_vectors(spark.createDataFrame([(i, [float(np.cos(a)), float(np.sin(a))]) for i, a in angles], "vec_id long, embedding array<double>"))
+    got = nearest(table, table.where("id = 0")).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == [1, 2, 3, 4, 5]

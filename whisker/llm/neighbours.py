@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from whisker.llm.common import hash_share
+from whisker.llm.common import hash_share, staged
 from whisker.runtime import ship_package, table
 
 PIVOTS = 256
@@ -67,17 +67,27 @@ def _search_block(queries: pa.Table, index: pa.Table, pivots: np.ndarray, k: int
     index = index.sort_by("id")  # among equals the smaller id stays
     ids, vectors = index["id"].to_numpy(), _unit(_matrix(index["vector"]))
     files = np.ascontiguousarray(_ranks(vectors, pivots))
-    kept = min(len(ids), max(64, int(len(ids) * RERANKED)))
+    starts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))  # different vectors under one id are one candidate
+    repeated = len(starts) < len(ids)
+    sizes = np.diff(np.append(starts, len(ids)))
+    kept = min(len(starts), max(64, int(len(starts) * RERANKED)))
     found: list[tuple] = []
     query_ids, query_vectors = queries["id"].to_numpy(), _unit(_matrix(queries["vector"]))
-    places = np.arange(len(ids))
+    places = np.arange(len(starts))
     for query, vector, ranks in zip(query_ids, query_vectors, _ranks(query_vectors, pivots)):
         footrule = (np.maximum(files, ranks) - np.minimum(files, ranks)).sum(axis=1, dtype=np.uint32).astype(np.int64)
-        near = np.argpartition(footrule * len(ids) + places, kept - 1)[:kept]
+        if repeated:
+            footrule = np.minimum.reduceat(footrule, starts)
+        near = np.argpartition(footrule * len(starts) + places, kept - 1)[:kept]
+        if repeated:
+            near = np.flatnonzero(np.repeat(np.isin(places, near), sizes))
         near = near[ids[near] != query]
         scores = vectors[near] @ vector
         # rounding differs by position in a product, so equal vectors are compared by rounded scores
-        best = near[np.lexsort((ids[near], -np.round(scores, 12)))[:k]]
+        best = near[np.lexsort((ids[near], -np.round(scores, 12)))]
+        if repeated:
+            best = best[np.sort(np.unique(ids[best], return_index=True)[1])]
+        best = best[:k]
         found.append((np.full(len(best), query), ids[best], np.einsum("ij,j->i", vectors[best], vector)))
     query, neighbour, score = map(np.concatenate, zip(*found))
     return pa.table({"query_id": query, "vec_id": neighbour, "score": score})
@@ -92,6 +102,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     blocks of bounded size; a block passes on `k` rows for each query.
     """
     spark = vectors.sparkSession
+    vectors, queries = staged(vectors.distinct(), "vectors"), queries.distinct()
     pivots = choose_pivots(vectors)
     vectors, queries = (df.where(F.size("vector") == pivots.shape[1]) for df in (vectors, queries))
     blocks, query_blocks = (max(1, -(-df.count() // size)) for df, size in ((vectors, INDEX_BLOCK), (queries, QUERY_BLOCK)))
