@@ -99,6 +99,15 @@ def test_near_duplicates_of_odd_rows(docs):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_clean_documents_with_shared_or_missing_ids_stay(spark):
+    # Made up: three unlike texts without an id, two under one id, and a copy of one of these.
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcde"]
+    rows = [*((None, t) for t in texts[:3]), (7, texts[3]), (7, texts[4]), (7, texts[4]), (9, texts[4])]
+    got = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in got) == texts
+    assert [r["doc_id"] for r in got].count(7) == 2
+
+
 def test_bpe_equals_the_tokenizer_library(docs):
     path, tokenizer = vocabulary("byte_bpe_50k.json")
     codec = bpe.codec(path)
