@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from whisker.llm.chat_trees import format_conversations, format_turns, parse_turns, reply_paths, unescape, verify_conversations
+from whisker.llm.chat_trees import format_conversations, format_turns, parse_turns, reply_paths, threads, unescape, verify_conversations
 from whisker.llm.neighbours import nearest, usable_vectors
 from whisker.runtime import ship_package
 
@@ -31,6 +31,14 @@ def test_best_branch_of_a_tree(spark):
     assert reply_paths(messages.limit(0)).count() == 0
 
 
+def test_conversation_without_an_id(spark):
+    # Made up: turns of two conversations, one of which has no id.
+    rows = [(None, 0, "user", "q"), (None, 1, "assistant", "a"), (None, 2, "user", "thanks"), (1, 0, "user", "hello")]
+    got = format_conversations(threads(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))).collect()
+    assert {r["tree_id"]: parse_turns(r["formatted"]) for r in got} == {
+        None: [("user", "q"), ("assistant", "a"), ("user", "thanks")], 1: [("user", "hello")]}
+
+
 def test_neighbours_match_brute_force(spark):
     ship_package(spark)
     rng = np.random.default_rng(5)

@@ -56,6 +56,12 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
     return [(role(head), unescape(body)) for head, body in _TURN.findall(formatted)]
 
 
+def _join_in_tree(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join by `key` within a tree; messages without a `tree_id` are one tree."""
+    right = right.withColumnsRenamed({"tree_id": "_tree", key: "_key"})
+    return left.join(right, F.col("tree_id").eqNullSafe(F.col("_tree")) & (F.col(key) == F.col("_key")), how).drop("_tree", "_key")
+
+
 def reply_paths(messages: DataFrame) -> DataFrame:
     """All ways from a first message to an unanswered one: `tree_id`, `leaf`, `path`, `score`.
 
@@ -68,7 +74,7 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     nodes = messages.select("tree_id", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
     parents = nodes.select("tree_id", F.col("node").alias("parent"), F.lit(True).alias("known"))
     answered = nodes.where("parent IS NOT NULL").select("tree_id", F.col("parent").alias("node"), F.lit(True).alias("answered")).distinct()
-    known = nodes.join(parents, ["tree_id", "parent"], "left").join(answered, ["tree_id", "node"], "left")
+    known = _join_in_tree(_join_in_tree(nodes, parents, "parent", "left"), answered, "node", "left")
     steps = staged(known.select("tree_id", "node", F.when(F.col("known"), F.col("parent")).alias("above"),
                                 F.array("node").alias("path"), F.col("score").alias("total"),
                                 F.col("answered").isNull().alias("leaf")), "reply-paths")
@@ -80,7 +86,7 @@ def reply_paths(messages: DataFrame) -> DataFrame:
         upper = steps.select("tree_id", F.col("node").alias("above"), F.col("above").alias("_above"),
                              F.col("path").alias("_path"), F.col("total").alias("_total"))
         # messages that know their whole way take no part, so a long thread costs the short ones nothing
-        longer = open_ends.join(upper, ["tree_id", "above"]).select(
+        longer = _join_in_tree(open_ends, upper, "above").select(
             "tree_id", "node", F.col("_above").alias("above"), F.concat("_path", "path").alias("path"),
             (F.col("_total") + F.col("total")).alias("total"), "leaf")
         steps = staged(steps.where("above IS NULL").unionByName(longer), "reply-paths")
@@ -99,7 +105,7 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     best = Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf")
     chosen = (reply_paths(messages).withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches)
               .select("tree_id", "branch", F.posexplode("path").alias("turn", "node")))
-    turns = (chosen.join(messages.select("tree_id", "node", "role", "text"), ["tree_id", "node"])
+    turns = (_join_in_tree(chosen, messages.select("tree_id", "node", "role", "text"), "node")
              .groupBy("tree_id", "branch").agg(F.array_sort(F.collect_list(F.struct(
                  "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")))).alias("turns")))
 
