@@ -3,8 +3,11 @@
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from whisker.llm import chat_trees
 from whisker.llm.chat_trees import format_conversations, format_turns, parse_turns, reply_paths, threads, unescape, verify_conversations
+from whisker.llm.common import staged
 from whisker.llm.neighbours import nearest, usable_vectors
 from whisker.runtime import ship_package
 
@@ -39,6 +42,19 @@ def test_conversation_without_an_id(spark):
         None: [("user", "q"), ("assistant", "a"), ("user", "thanks")], 1: [("user", "hello")]}
 
 
+def test_long_threads_store_no_ways_for_answered_messages(spark, monkeypatch):
+    # Made up: a thread of 300 turns with a side branch.
+    rows = [(1, i, i - 1 if i else None, 0.5) for i in range(300)] + [(1, 300, 7, 0.1)]
+    messages = spark.createDataFrame(rows, "tree_id long, node long, parent long, score double")
+    written = []
+    monkeypatch.setattr(chat_trees, "staged", lambda df, name: written.append(staged(df, name)) or written[-1])
+    spoken = messages.withColumn("role", F.lit("user")).withColumn("text", F.col("node").cast("string"))
+    got = format_conversations(spoken).collect()
+    assert [text for _, text in parse_turns(got[0]["formatted"])] == [str(i) for i in range(300)]
+    assert not any(kind.startswith("array") for df in written for _, kind in df.dtypes)
+    assert max(df.count() for df in written) <= len(rows)
+
+
 def test_neighbours_match_brute_force(spark):
     ship_package(spark)
     rng = np.random.default_rng(5)

@@ -2,9 +2,9 @@
 
 Messages answer one another, so a thread is a tree and each way from its
 first message to an unanswered one is a conversation. Ways are found by
-joining the message table with itself; each join doubles the stretch that a
-message knows, so a thread of a thousand turns takes ten joins. The best
-branches of each tree are written out with marked turns.
+joining the message table with itself; each join doubles the distance that a
+message can jump, so a thread of a thousand turns takes ten joins. Only the
+best branches of each tree are then walked, and written out with marked turns.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -62,36 +63,62 @@ def _join_in_tree(left: DataFrame, right: DataFrame, key: str, how: str = "inner
     return left.join(right, F.col("tree_id").eqNullSafe(F.col("_tree")) & (F.col(key) == F.col("_key")), how).drop("_tree", "_key")
 
 
-def reply_paths(messages: DataFrame) -> DataFrame:
-    """All ways from a first message to an unanswered one: `tree_id`, `leaf`, `path`, `score`.
+def _ends(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Unanswered messages with the `length` and `score` of their ways, and the jumps to walk these.
 
-    `messages` has `tree_id`, `node`, `parent` and `score`; `node` is unique
-    within its tree. A message without a parent, or whose parent is missing,
-    begins a conversation. The score of a way is the mean of its messages'
-    scores, null counting as 0. Messages that answer each other in a circle
-    are in no way from a first message and are left out.
+    The n-th table of jumps leads from each message (`tree_id`, `node`) to
+    the one 2**n messages `above` it, where there is one.
     """
     nodes = messages.select("tree_id", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
     parents = nodes.select("tree_id", F.col("node").alias("parent"), F.lit(True).alias("known"))
     answered = nodes.where("parent IS NOT NULL").select("tree_id", F.col("parent").alias("node"), F.lit(True).alias("answered")).distinct()
     known = _join_in_tree(_join_in_tree(nodes, parents, "parent", "left"), answered, "node", "left")
     steps = staged(known.select("tree_id", "node", F.when(F.col("known"), F.col("parent")).alias("above"),
-                                F.array("node").alias("path"), F.col("score").alias("total"),
-                                F.col("answered").isNull().alias("leaf")), "reply-paths")
+                                F.lit(1).cast("long").alias("length"), F.col("score").alias("total"),
+                                F.col("answered").isNull().alias("leaf")), "reply-steps")
     longest = steps.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
+    done, jumps = [steps.where("above IS NULL")], []
     for _ in range(max(0, longest - 1).bit_length()):
         open_ends = steps.where("above IS NOT NULL")
         if open_ends.isEmpty():
             break
-        upper = steps.select("tree_id", F.col("node").alias("above"), F.col("above").alias("_above"),
-                             F.col("path").alias("_path"), F.col("total").alias("_total"))
-        # messages that know their whole way take no part, so a long thread costs the short ones nothing
-        longer = _join_in_tree(open_ends, upper, "above").select(
-            "tree_id", "node", F.col("_above").alias("above"), F.concat("_path", "path").alias("path"),
-            (F.col("_total") + F.col("total")).alias("total"), "leaf")
-        steps = staged(steps.where("above IS NULL").unionByName(longer), "reply-paths")
-    return steps.where("leaf AND above IS NULL").select(
-        "tree_id", F.col("node").alias("leaf"), "path", (F.col("total") / F.size("path")).alias("score"))
+        jumps.append(open_ends.select("tree_id", "node", "above"))
+        # messages that know their whole way are only looked up, so a long thread costs the short ones nothing
+        upper = reduce(DataFrame.unionByName, [*done, open_ends]).select(
+            "tree_id", F.col("node").alias("above"), F.col("above").alias("_above"), F.col("length").alias("_length"), F.col("total").alias("_total"))
+        steps = staged(_join_in_tree(open_ends, upper, "above").select(
+            "tree_id", "node", F.col("_above").alias("above"), (F.col("_length") + F.col("length")).alias("length"),
+            (F.col("_total") + F.col("total")).alias("total"), "leaf"), "reply-steps")
+        done.append(steps.where("above IS NULL"))
+    ends = reduce(DataFrame.unionByName, done).where("leaf")
+    return ends.select("tree_id", F.col("node").alias("leaf"), "length", (F.col("total") / F.col("length")).alias("score")), jumps
+
+
+def _walk(ends: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """One row for each message on the way to each of `ends`: `node`, and its `turn` from 0.
+
+    The longest jumps come first, so each message is reached once, by the
+    jumps that its distance from the end is the sum of.
+    """
+    reached = ends.withColumn("node", F.col("leaf")).withColumn("turn", F.col("length") - 1)
+    for n in reversed(range(len(jumps))):
+        higher = _join_in_tree(reached.where(F.col("turn") >= 1 << n), jumps[n], "node")
+        higher = higher.withColumn("node", F.col("above")).withColumn("turn", F.col("turn") - (1 << n)).drop("above")
+        reached = reached.unionByName(staged(higher, "reply-ways"))
+    return reached
+
+
+def reply_paths(messages: DataFrame) -> DataFrame:
+    """All ways from a first message to an unanswered one: `tree_id`, `leaf`, `path`, `score`.
+
+    `messages` has `tree_id`, `node`, `parent` and `score`; `node` is unique
+    within its tree. A message without a parent, or whose parent is missing,
+    begins a conversation. The score of a way is the mean of its messages'
+    scores, null counting as 0. Messages that answer each other in a circle
+    are in no way from a first message and are left out.
+    """
+    return _walk(*_ends(messages)).groupBy("tree_id", "leaf").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("turn", "node"))), lambda s: s.node).alias("path"), F.first("score").alias("score"))
 
 
 def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -103,9 +130,9 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     ship_package(messages.sparkSession)
     best = Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf")
-    chosen = (reply_paths(messages).withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches)
-              .select("tree_id", "branch", F.posexplode("path").alias("turn", "node")))
-    turns = (_join_in_tree(chosen, messages.select("tree_id", "node", "role", "text"), "node")
+    ends, jumps = _ends(messages)
+    chosen = staged(ends.withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches), "best-branches")
+    turns = (_join_in_tree(_walk(chosen, jumps).select("tree_id", "branch", "turn", "node"), messages.select("tree_id", "node", "role", "text"), "node")
              .groupBy("tree_id", "branch").agg(F.array_sort(F.collect_list(F.struct(
                  "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")))).alias("turns")))
 
