@@ -143,6 +143,11 @@ def test_plans_place_everything(lengths):
     assert sum(n for _, n in plan) == -(-sum(lengths) // 10)  # all of these can be packed without a gap
 
 
+def test_plans_try_every_length_beside_the_largest():
+    counts = np.bincount([1048, 700, 698, 650, 500, 500] * 600, minlength=2049)
+    assert sum(n for _, n in packing.plan_sequences(counts)) == 1200
+
+
 def test_packed_sequences_have_no_gaps(docs):
     got = packing.pack_documents(docs).toPandas().sort_values(["sequence_id", "offset"])
     assert len(got) == len(ROWS)

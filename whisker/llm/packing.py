@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,8 +25,7 @@ from whisker.llm.common import documents, encoded, hash_share, shuffle_partition
 VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-#: Steps that the search for fillings and for better plans may take.
-FILLING_STEPS = 300
+#: Steps that the search for better plans may take.
 PLAN_STEPS = 6_000
 MAX_REMEMBERED = 800_000
 
@@ -33,30 +33,46 @@ MAX_REMEMBERED = 800_000
 Pattern = tuple[tuple[int, ...], int]
 
 
-def _fillings(counts: np.ndarray, room: int) -> list[tuple[int, ...]]:
-    """Undominated sets of lengths for `room`, least waste first.
+def _fillings(counts: np.ndarray, room: int, most_waste: int) -> Iterator[tuple[int, ...] | None]:
+    """Undominated sets of lengths for `room`, least waste first and up to `most_waste`, found as they are asked for.
 
-    Lengths are tried from the largest down, so a set comes before those made
-    of smaller parts. A full one dominates all after it. The first set found is
-    the best-fit one.
+    Every length that fits is tried, from the largest down. A set is dominated
+    if one more document, or a larger one in place of one of its own, still fits.
+    None comes in between when the search for the next set takes long.
     """
-    found, best, steps = [], room + 1, 0
-    stack = [((), room, room)]
-    while stack and steps < FILLING_STEPS:
-        steps += 1
-        chosen, left, at_most = stack.pop()
-        sizes = np.flatnonzero(counts[:min(left, at_most) + 1])
-        sizes = [int(s) for s in sizes[-3:] if chosen.count(int(s)) < counts[s]]
-        if not sizes:
-            if left < best:
-                found.append((left, chosen))
-                best = left
-            if left == 0:
-                break
-            # without the smallest part, the next smaller ones may do better
-            continue
-        stack.extend(((*chosen, s), left - s, s) for s in sizes)
-    return [chosen for _, chosen in sorted(found, key=lambda f: f[0])]
+    sizes = [int(s) for s in np.flatnonzero(counts[:room + 1])]
+    sums, within = [1], (1 << room + 1) - 1  # bit n of sums[i]: the i smallest lengths can fill n
+    for size in sizes:
+        reached, copies, step = sums[-1], min(int(counts[size]), room // size), 1
+        while copies:
+            step = min(step, copies)
+            reached |= reached << step * size & within
+            copies -= step
+            step *= 2
+        sums.append(reached)
+
+    steps = 0
+    for waste in range(min(room, most_waste) + 1):
+        stack = [((), room - waste, len(sizes))] if sums[-1] >> room - waste & 1 else []
+        while stack:
+            steps += 1
+            if steps % 256 == 0:
+                yield None
+            chosen, left, i = stack.pop()
+            if i == 0:
+                yield chosen
+                continue
+            # lengths below the i-th can fill what is left; the largest of them is taken some times or not at all
+            size = sizes[i - 1]
+            most = min(int(counts[size]), left // size)
+            larger = sizes[i:bisect_right(sizes, size + waste)]
+            if most and any(chosen.count(s) < counts[s] for s in larger):
+                most = 0
+            least = int(counts[size]) if size <= waste else 0
+            if not left and not waste:
+                yield chosen
+                continue
+            stack += [((*chosen, *[size] * n), left - n * size, i - 1) for n in range(least, most + 1) if sums[i - 1] >> left - n * size & 1]
 
 
 def _times(counts: np.ndarray, pattern: tuple[int, ...]) -> int:
@@ -92,17 +108,19 @@ def plan_sequences(counts: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> list[
 
     def options() -> Iterator[tuple[int, ...]]:
         largest = int(np.flatnonzero(left)[-1])
-        left[largest] -= 1
-        fillings = _fillings(left, capacity - largest)
-        left[largest] += 1
-        return iter([(largest, *f) for f in fillings])
+        beside = left.copy()
+        beside[largest] -= 1
+        most_waste = (size - 1) * capacity - total - waste
+        return (f if f is None else (largest, *f) for f in _fillings(beside, capacity - largest, most_waste))
 
     left, waste, steps = counts.copy(), 0, 0
     others = options() if left.any() else iter(())
     while size > -(-total // capacity) and steps < PLAN_STEPS:
         steps += 1
-        pattern = next(others, None)
-        if pattern is None or waste > (size - 1) * capacity - total:
+        pattern = next(others, ())
+        if pattern is None:
+            continue
+        if not pattern or waste > (size - 1) * capacity - total:
             if not plan:
                 break
             pattern, copies, waste, others = plan.pop()
