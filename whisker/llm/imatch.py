@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 #: Terms in at least one in 1,000 and at most one in 20 documents: an inverse
 #: document frequency between ln 20 and ln 1,000.
 RAREST, COMMONEST = 0.001, 0.05
-LEXICON_SLOTS = 1 << 17
+LEXICON_SLOTS = 1 << 14
 SUBSETS = 32
 DIGITS = 4
 
@@ -38,33 +38,38 @@ def _slot(term: Column) -> Column:
 
 
 def build_lexicon(docs: DataFrame, text: str = "text", rarest: float = RAREST, commonest: float = COMMONEST) -> bytes:
-    """The terms within the band over all `docs`, as one byte for each hash slot.
+    """The 8-byte hashes of the terms within the band over all `docs`, by slot.
 
-    A slot is 1 if a term of the band falls into it; its size is fixed. The
-    empty term never counts. An empty table gives an empty lexicon.
+    All slots are as wide as the fullest one. A term of the band is in at
+    least a share `rarest` of the texts, which bounds the lexicon however many
+    texts there are. The empty term never counts. An empty table gives an
+    empty lexicon.
     """
     frequencies = (docs.select(F.explode(F.array_distinct(_terms(F.col(text)))).alias("term")).where("term <> ''")
                    .groupBy(F.xxhash64("term").alias("hash")).count())
     total = docs.count()
-    slots = (frequencies.where(F.col("count").between(rarest * total, max(1.0, commonest * total)))
-             .select(F.pmod("hash", F.lit(LEXICON_SLOTS)).cast("int").alias("slot"))
-             .groupBy((F.col("slot") / 1024).cast("int").alias("block")).agg(F.collect_set("slot").alias("slots")))
-    marks = bytearray(LEXICON_SLOTS)
-    for row in slots.collect():
-        for slot in row["slots"]:
-            marks[slot] = 1
-    return bytes(marks)
+    banded = frequencies.where(F.col("count").between(rarest * total, max(1.0, commonest * total))).select("hash")
+    slots = [b""] * LEXICON_SLOTS
+    for value in banded.toPandas()["hash"].tolist():
+        slots[value % LEXICON_SLOTS] += value.to_bytes(8, "big", signed=True)
+    width = max(map(len, slots))
+    return b"".join(hashes.ljust(width, b"\0") for hashes in slots)
 
 
 def fingerprint(text: Column, lexicon: bytes) -> Column:
     """Fingerprint of a text as `<step>:` and four hex digits for each subset.
 
-    A subset without a term of the text has dots. Null is the empty text.
-    Equal texts have equal fingerprints.
+    A subset without a term of the text has dots. If no term of a text is in
+    the lexicon, all its terms count. Null is the empty text. Equal texts have
+    equal fingerprints.
     """
-    marks, one = F.lit(bytearray(lexicon)), F.lit(bytearray(b"\x01"))
-    banded = F.array_sort(F.array_distinct(F.filter(
-        _terms(text), lambda t: (t != "") & (F.substring(marks, _slot(t) + 1, 1) == one))))
+    table, width = F.lit(bytearray(lexicon)), len(lexicon) // LEXICON_SLOTS
+
+    def in_band(term: Column) -> Column:
+        return F.contains(F.substring(table, _slot(term) * width + 1, width), F.unhex(F.lpad(F.hex(F.xxhash64(term)), 16, "0")))
+
+    distinct = F.filter(F.array_distinct(_terms(text)), lambda t: t != "")
+    banded = _let(distinct, lambda terms: _let(F.filter(terms, in_band), lambda own: F.array_sort(F.when(F.size(own) > 0, own).otherwise(terms))))
 
     def subsets(terms: Column, step: Column) -> Column:
         spread = F.lit(SUBSETS) * F.pow(F.lit(4), step).cast("long")
