@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from conftest import tables_dir
 from whisker.llm import bpe, context_tree, language, packing, repeated_passages, simhash, toxicity
-from whisker.llm.imatch import build_lexicon, fingerprint, likeness
+from whisker.llm.imatch import build_lexicon, likeness, with_fingerprint
 from whisker.runtime import ship_package
 
 DOCS = "doc_id long, text string, kept_sha256 int"
@@ -204,7 +204,7 @@ def test_toxicity_chain_on_held_out_texts(spark):
 def test_fingerprints_follow_the_text(docs):
     texts = docs.where("doc_id IS NOT NULL")
     lexicon = build_lexicon(texts, commonest=1.0)
-    marked = texts.select("doc_id", fingerprint(F.col("text"), lexicon).alias("f")).distinct()
+    marked = with_fingerprint(texts, lexicon, name="f").select("doc_id", "f").distinct()
     pairs = marked.alias("a").join(marked.alias("b"), F.col("a.doc_id") <= F.col("b.doc_id"))
     got = {(r[0], r[1]): r[2] for r in pairs.select("a.doc_id", "b.doc_id", likeness(F.col("a.f"), F.col("b.f"))).collect()}
     assert got[1, 1] == got[1, 8] == got[3, 4] == 1 and got[1, 7] < 0.3 < got[1, 2] < 1
@@ -214,7 +214,8 @@ def test_only_terms_of_the_band_count(spark):
     # Made up: every text has one word of its own, "the", and one of 40 words of middling frequency.
     rows = [(i, f"the own{i} middling{i % 40}") for i in range(4000)] + [(4000, "alpha beta"), (4001, "gamma delta")]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
-    marked = texts.withColumn("f", fingerprint(F.col("text"), build_lexicon(texts)))
+    marked = with_fingerprint(texts, build_lexicon(texts), name="f")
+    assert len(marked._jdf.queryExecution().toString()) < 100_000
     found = {r["doc_id"]: r["f"] for r in marked.collect()}
     assert all(found[i] == found[i % 40] for i in range(4000)) and len(set(found.values())) == 42
     assert marked.where("doc_id = 4000").select(likeness(F.col("f"), F.lit(found[4001]))).first()[0] == 0

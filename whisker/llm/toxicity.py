@@ -8,7 +8,6 @@ later model learns how far the earlier ones can be trusted on new text.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain as joined
@@ -56,9 +55,30 @@ def _distinct_words(text: bytes) -> set[str]:
 
 def _features(texts: list[set[str]], words: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
     """Numbers of the known words of all texts in a row, each text led by 0, and where each text begins."""
-    numbers = [[0, *(words[w] for w in text if w in words)] for text in texts]
-    starts = np.cumsum([0, *map(len, numbers[:-1])])
-    return np.fromiter(joined.from_iterable(numbers), np.int64), starts
+    return _in_a_row([[0, *(words[w] for w in text if w in words)] for text in texts])
+
+
+def _in_a_row(texts: list) -> tuple[np.ndarray, np.ndarray]:
+    starts = np.cumsum([0, *map(len, texts[:-1])])
+    return np.fromiter(joined.from_iterable(texts), np.int32, sum(map(len, texts))), starts
+
+
+def _number_words(rows: pa.Table) -> tuple[list[str], list[np.ndarray]]:
+    """The known words, commonest first, and the numbers (from 1) of those in each text, led by 0.
+
+    Texts are read slice by slice, and only their words' numbers are kept.
+    """
+    seen: dict[str, int] = {}
+    texts = [np.fromiter((seen.setdefault(w, len(seen)) for w in _distinct_words(t)), np.int32)
+             for batch in rows.select(["text"]).to_batches() for part in text_slices(batch, "text") for t in encoded(part.column("text"))]
+    counts = np.zeros(len(seen), np.int64)
+    for text in texts:
+        counts[text] += 1
+    known = sorted((w for w, i in seen.items() if counts[i] >= MIN_TEXTS), key=lambda w: (-counts[seen[w]], w))[:MAX_WORDS]
+    numbers = np.zeros(len(seen), np.int32)
+    numbers[[seen[w] for w in known]] = np.arange(1, len(known) + 1)
+    found = (numbers[text] for text in texts)
+    return known, [np.insert(own[own > 0], 0, 0) for own in found]
 
 
 def _probability(weights: np.ndarray, words: np.ndarray, starts: np.ndarray, earlier: np.ndarray) -> np.ndarray:
@@ -104,23 +124,20 @@ def _fit(words: np.ndarray, starts: np.ndarray, earlier: np.ndarray, labels: np.
 
 def _fit_chain(rows: pa.Table, categories: list[str], folds: int) -> pa.Table:
     """Word, its weights in order of the categories; earlier categories' weights stand under "0 ", "1 ", ..."""
-    texts = [_distinct_words(t) for t in encoded(rows["text"].combine_chunks())]
-    counts = Counter(joined.from_iterable(texts))
-    known = sorted((w for w, n in counts.items() if n >= MIN_TEXTS), key=lambda w: (-counts[w], w))[:MAX_WORDS]
-    words = {w: i + 1 for i, w in enumerate(known)}
+    known, texts = _number_words(rows)
     fold = rows["fold"].to_numpy()
     found, earlier = [], np.zeros((len(texts), 0))
     for i, category in enumerate(categories):
         labels = rows[category].to_numpy().astype(float)
-        found.append(_fit(*_features(texts, words), earlier, labels, len(words) + 1))
+        found.append(_fit(*_in_a_row(texts), earlier, labels, len(known) + 1))
         if i + 1 < len(categories):
             unseen = np.zeros(len(texts))
             for k in range(folds):
                 inside, outside = np.flatnonzero(fold == k), np.flatnonzero(fold != k)
                 if len(inside):
-                    weights = _fit(*_features([texts[t] for t in outside], words), earlier[outside], labels[outside],
-                                   len(words) + 1) if len(outside) else found[-1]
-                    unseen[inside] = _probability(weights, *_features([texts[t] for t in inside], words), earlier[inside])
+                    weights = _fit(*_in_a_row([texts[t] for t in outside]), earlier[outside], labels[outside],
+                                   len(known) + 1) if len(outside) else found[-1]
+                    unseen[inside] = _probability(weights, *_in_a_row([texts[t] for t in inside]), earlier[inside])
             earlier = np.column_stack((earlier, unseen))
     names = ["", *known, *(f"{i} " for i in range(len(categories) - 1))]
     weights = np.zeros((len(names), len(categories)))
@@ -182,7 +199,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAI
         (1 - F.min("quality")).alias("low_quality"), F.max("toxic").alias("toxic"))
     total = per_doc.count()
     if total > max_rows:
-        per_doc = per_doc.where(hash_share(1_000_000, F.col("doc_id")) < int(1e6 * max_rows / total))
+        lowest = -(1 << 63)
+        per_doc = per_doc.where(F.xxhash64("doc_id") < lowest + (max_rows << 64) // total)
     # the sample is bounded by max_rows, so the texts stay where they are
     return docs.select("doc_id", "text").join(F.broadcast(per_doc), "doc_id")
 
