@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from whisker.llm.common import staged
+
 #: Terms in at least one in 1,000 and at most one in 20 documents: an inverse
 #: document frequency between ln 20 and ln 1,000.
 RAREST, COMMONEST = 0.001, 0.05
@@ -37,33 +39,42 @@ def _slot(term: Column) -> Column:
     return F.pmod(F.xxhash64(term), F.lit(LEXICON_SLOTS)).cast("int")
 
 
-def build_lexicon(docs: DataFrame, text: str = "text", rarest: float = RAREST, commonest: float = COMMONEST) -> bytes:
-    """The 8-byte hashes of the terms within the band over all `docs`, by slot.
+def build_lexicon(docs: DataFrame, text: str = "text", rarest: float = RAREST, commonest: float = COMMONEST) -> Column:
+    """The 8-byte hashes of the terms within the band over all `docs`, by slot, as the one value of a written table.
 
     All slots are as wide as the fullest one. A term of the band is in at
-    least a share `rarest` of the texts, which bounds the lexicon however many
-    texts there are. The empty term never counts. An empty table gives an
-    empty lexicon.
+    least a share `rarest` of the texts, and in two of them, which bounds the
+    lexicon however many texts there are. The empty term never counts. An
+    empty table gives an empty lexicon.
     """
-    frequencies = (docs.select(F.explode(F.array_distinct(_terms(F.col(text)))).alias("term")).where("term <> ''")
-                   .groupBy(F.xxhash64("term").alias("hash")).count())
+    terms = docs.select(F.explode(F.array_distinct(_terms(F.col(text)))).alias("term")).where("term <> ''")
     total = docs.count()
-    banded = frequencies.where(F.col("count").between(rarest * total, max(1.0, commonest * total))).select("hash")
-    slots = [b""] * LEXICON_SLOTS
-    for value in banded.toPandas()["hash"].tolist():
-        slots[value % LEXICON_SLOTS] += value.to_bytes(8, "big", signed=True)
-    width = max(map(len, slots))
-    return b"".join(hashes.ljust(width, b"\0") for hashes in slots)
+    banded = (terms.groupBy(F.xxhash64("term").alias("hash")).count()
+              .where(F.col("count").between(max(2.0, rarest * total), max(2.0, commonest * total))))
+    slots = (docs.sparkSession.range(LEXICON_SLOTS).withColumn("hash", F.lit(None).cast("long"))
+             .unionByName(banded.select(F.pmod("hash", F.lit(LEXICON_SLOTS)).alias("id"), "hash"))
+             .groupBy("id").agg(F.array_join(F.collect_list(F.lpad(F.hex("hash"), 16, "0")), "").alias("hashes")))
+    sorted_slots = slots.agg(F.array_sort(F.collect_list(F.struct("id", "hashes"))).alias("slots"))
+    width = F.array_max(F.transform("slots", lambda s: F.length(s.hashes)))
+    lexicon = _let(width, lambda w: F.unhex(F.array_join(F.transform("slots", lambda s: F.rpad(s.hashes, w, "0")), "")))
+    return staged(sorted_slots.select(lexicon.alias("lexicon")), "lexicon").scalar()
 
 
-def fingerprint(text: Column, lexicon: bytes) -> Column:
-    """Fingerprint of a text as `<step>:` and four hex digits for each subset.
+def with_fingerprint(docs: DataFrame, lexicon: Column, text: str = "text", name: str = "fingerprint") -> DataFrame:
+    """Add the fingerprint of each text as `<step>:` and four hex digits for each subset.
 
     A subset without a term of the text has dots. If no term of a text is in
     the lexicon, all its terms count. Null is the empty text. Equal texts have
-    equal fingerprints.
+    equal fingerprints. An input column called `name` is replaced.
     """
-    table, width = F.lit(bytearray(lexicon)), len(lexicon) // LEXICON_SLOTS
+    # plans name the lexicon's table in place of spelling out its bytes
+    given = docs.drop(name).withColumn("_lexicon", lexicon)
+    found = _let(F.struct(F.col("_lexicon").alias("table"), F.col(text).alias("text")), lambda row: _fingerprint(row.text, row.table))
+    return given.withColumn(name, found).drop("_lexicon")
+
+
+def _fingerprint(text: Column, table: Column) -> Column:
+    width = F.floor(F.length(table) / LEXICON_SLOTS).cast("int")
 
     def in_band(term: Column) -> Column:
         return F.contains(F.substring(table, _slot(term) * width + 1, width), F.unhex(F.lpad(F.hex(F.xxhash64(term)), 16, "0")))
