@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ WINDOW_BYTES = 200
 MAX_SPREAD = 60
 #: Bytes hashed at a time, and symbols sorted at a time.
 PIECE, SORTED = 1 << 20, 1 << 16
+#: The bitmap of repeated anchors has at most 2**29 slots, and is made in blocks of 2**20.
+MAX_SLOT_BITS, BLOCK_BITS = 29, 20
 #: Different segments of one anchor that one task sorts. The windows of more are counted by Spark.
 MAX_SEGMENTS = 10_000
 
@@ -70,7 +73,7 @@ def _anchors(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
         first = np.flatnonzero(np.concatenate(([True], places[1:] != places[:-1])))
         at = places[first]
         found.append(np.stack((first.astype(np.uint64) + np.uint64(offset), np.diff(np.append(first, len(places))).astype(np.uint64),
-                               at + np.uint64(offset), hashes[at])))
+                               at + np.uint64(offset), hashes[at] * _MIX)))     # low hashes alone would lie close together
     starts, widths, places, keys = np.concatenate(found, axis=1)
     return starts.astype(np.int64), widths.astype(np.int64), places.astype(np.int64), keys.view(np.int64)
 
@@ -87,9 +90,36 @@ def repeated_anchors(docs: DataFrame, text: str, window: int) -> DataFrame:
     return docs.select(text).mapInArrow(run, "anchor long").groupBy("anchor").count().where("count > 1").select("anchor")
 
 
-def segments(docs: DataFrame, text: str, window: int) -> DataFrame:
-    """Every anchor with the text around it: `before` bytes of `rest` stand before the anchor, the others after it."""
+def _slots(anchors: np.ndarray, bits: int) -> np.ndarray:
+    return (anchors.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def screen(anchors: DataFrame) -> tuple[int, Broadcast]:
+    """Bitmap of the slots that `anchors` fall on, and the number of bits that name a slot.
+
+    There are 64 slots or more for each anchor, up to 64 MB in all. Anchors
+    that pass without being among them cost time, but find no equal windows.
+    """
+    bits = min(MAX_SLOT_BITS, max(BLOCK_BITS, (64 * anchors.count()).bit_length()))
+
+    def mark(rows: pa.Table) -> pa.Table:
+        slots = _slots(rows["anchor"].to_numpy(), bits)
+        block = np.zeros(1 << BLOCK_BITS, bool)
+        block[slots % len(block)] = True
+        return pa.table({"block": pa.array([slots[0] // len(block)], pa.int64()), "marks": pa.array([np.packbits(block).tobytes()], pa.binary())})
+
+    bitmap = np.zeros(1 << bits - 3, np.uint8)
+    blocks = 1 << bits - BLOCK_BITS     # the highest bits of an anchor name its block
+    in_blocks = anchors.withColumn("block", F.shiftrightunsigned("anchor", 64 - bits + BLOCK_BITS) if blocks > 1 else F.lit(0))
+    for row in in_blocks.groupBy("block").applyInArrow(mark, "block long, marks binary").toLocalIterator():
+        bitmap[row["block"] << BLOCK_BITS - 3:(row["block"] + 1) << BLOCK_BITS - 3] = np.frombuffer(row["marks"], np.uint8)
+    return bits, anchors.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def segments(docs: DataFrame, text: str, window: int, anchors: DataFrame) -> DataFrame:
+    """Where the given `anchors`, and a few others, stand, with the text around: `before` bytes of `rest` stand before the anchor, the others after it."""
     part = window - _spread(window) + 1
+    bits, bitmap = screen(anchors)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,7 +127,9 @@ def segments(docs: DataFrame, text: str, window: int) -> DataFrame:
                 found, rest = [np.zeros((4, 0), np.int64)], []
                 for row, t in enumerate(encoded(slice_.column(text))):
                     if len(t) >= window:
-                        starts, widths, places, keys = _anchors(t, window)
+                        own = np.stack(_anchors(t, window))
+                        slots = _slots(own[3], bits)
+                        starts, widths, places, keys = own[:, np.unpackbits(bitmap.value[slots >> 3][:, None], axis=1)[np.arange(len(slots)), slots & 7] == 1]
                         found.append(np.stack((np.full(len(starts), row), starts, keys, places - starts)))
                         rest += [t[a:p] + t[p + part:e] for a, p, e in
                                  zip(starts.tolist(), places.tolist(), (starts + widths + window - 1).tolist())]
@@ -256,11 +288,9 @@ def repeated_windows(docs: DataFrame, text: str, window: int, max_segments: int
     """`_copy`, `start`, `width`, `repeated`: bit i names the window `start` + i, if it occurs again; `width` windows exist."""
     spread = _spread(window)
     anchors = staged(repeated_anchors(docs, text, window), "repeated-anchors")
-    found = staged(segments(docs, text, window).join(anchors, "anchor", "left_semi")
-                   .withColumn("digest", F.xxhash64("before", "rest")), "segments")
+    found = staged(segments(docs, text, window, anchors).withColumn("digest", F.xxhash64("before", "rest")), "segments")
     classes = found.groupBy("anchor", "digest", "before", "rest").agg(F.count(F.lit(1)).alias("copies"))
-    crowded = staged(found.groupBy("anchor").agg(F.approx_count_distinct("digest").alias("n")).where(F.col("n") > max_segments)
-                     .select("anchor"), "crowded-anchors")
+    crowded = staged(found.groupBy("anchor").count().where(F.col("count") > max_segments).select("anchor"), "crowded-anchors")
     judged = (classes.join(crowded, "anchor", "left_anti").repartition(shuffle_partitions(docs.sparkSession), "anchor")
               .sortWithinPartitions("anchor").mapInArrow(lambda batches: _sort_segments(batches, spread),
                                                          "anchor long, digest long, repeated long"))
@@ -270,6 +300,26 @@ def repeated_windows(docs: DataFrame, text: str, window: int, max_segments: int
             .join(judged.where("repeated <> 0"), ["anchor", "digest"]).select("_copy", "start", "width", "repeated"))
 
 
+def removed_spans(windows: DataFrame, window: int) -> DataFrame:
+    """`_copy` and its `_spans`, the stretches of bytes that the repeated windows of `repeated_windows` cover."""
+    bits = np.arange(MAX_SPREAD)
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
+
+    def covered(own: pa.StructArray) -> list[dict]:
+        start, width, repeated = (own.field(name).to_numpy(zero_copy_only=False)[:, None] for name in ("start", "width", "repeated"))
+        starts = np.sort((start + bits)[(repeated >> bits & 1 == 1) & (bits < width)])
+        breaks = np.flatnonzero(np.diff(starts) > window)
+        return [{"start": a, "stop": b + window} for a, b in zip(starts[np.append(0, breaks + 1)].tolist(), starts[np.append(breaks, -1)].tolist())]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = pa.array([covered(own.values) for own in batch.column("windows")], kind)
+            yield pa.RecordBatch.from_arrays([batch.column("_copy"), spans], names=["_copy", "_spans"])
+
+    return (windows.groupBy("_copy").agg(F.collect_list(F.struct("start", "width", "repeated")).alias("windows"))
+            .mapInArrow(run, "_copy long, _spans array<struct<start: long, stop: long>>"))
+
+
 def remove_repeated_bytes(docs: DataFrame, text: str = "text", window: int = WINDOW_BYTES, max_segments: int = MAX_SEGMENTS) -> DataFrame:
     """Cut every byte covered by a string of `window` bytes that also starts anywhere else, in any document.
 
@@ -282,32 +332,23 @@ def remove_repeated_bytes(docs: DataFrame, text: str = "text", window: int = WIN
     if window < 2:
         raise ValueError("strings need at least two bytes")
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
-    docs = docs.drop(*added, "_copy", "_windows").withColumn("_copy", F.xxhash64("doc_id", text))
-    found = staged(repeated_windows(docs, text, window, max_segments).groupBy("_copy").agg(
-        F.collect_set(F.struct("start", "width", "repeated")).alias("_windows")), "repeated-windows")
+    docs = docs.drop(*added, "_copy", "_spans").withColumn("_copy", F.xxhash64("doc_id", text))
+    spans = staged(removed_spans(repeated_windows(docs, text, window, max_segments), window), "repeated-spans")
     columns = [c for c in docs.columns if c != "_copy"]
-    joined = docs.join(found, "_copy", "left").select(*columns, "_windows")
+    joined = docs.join(spans, "_copy", "left").select(*columns, "_spans")
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema.fields[:-1]),
                         "kept binary, n_bytes long, n_removed long, n_spans long"])
-    bits = np.arange(MAX_SPREAD)
 
-    def cut(text_bytes: bytes, windows: pa.StructArray) -> tuple[bytes, int, int, int]:
-        start, width, repeated = (windows.field(name).to_numpy(zero_copy_only=False)[:, None] for name in ("start", "width", "repeated"))
-        repeated = (repeated >> bits & 1 == 1) & (bits < width)
-        starts = (start + bits)[repeated]
-        edges = np.bincount(starts, minlength=len(text_bytes) + 1) - np.bincount(starts + window, minlength=len(text_bytes) + 1)
-        removed = np.concatenate(([False], np.cumsum(edges)[:-1] > 0, [False]))
-        spans = np.flatnonzero(removed[1:] != removed[:-1]).reshape(-1, 2)
-        kept = np.frombuffer(text_bytes, np.uint8)[~removed[1:-1]].tobytes()
+    def cut(text_bytes: bytes, spans: list[dict]) -> tuple[bytes, int, int, int]:
+        begins, ends = [0, *(s["stop"] for s in spans)], [*(s["start"] for s in spans), len(text_bytes)]
+        kept = b"".join(text_bytes[a:b] for a, b in zip(begins, ends))
         return kept, len(text_bytes), len(text_bytes) - len(kept), len(spans)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, text):
-                windows = part.column("_windows")
-                texts, valid = encoded(part.column(text)), part.column(text).is_valid().to_pylist()
-                rows = [cut(t, w.values) if w.is_valid else (t, len(t), 0, 0) for t, w in zip(texts, windows)]
-                kept, *counts = zip(*rows)
+                valid = part.column(text).is_valid().to_pylist()
+                kept, *counts = zip(*map(cut, encoded(part.column(text)), (s or [] for s in part.column("_spans").to_pylist())))
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in columns), pa.array([k if v else None for k, v in zip(kept, valid)], pa.binary()),
                      *(pa.array(c, pa.int64()) for c in counts)], names=[*columns, *added])
