@@ -88,3 +88,18 @@ def test_many_models_are_scored_in_blocks(spark, monkeypatch):
     hits = detection.score_windows(files, flat).select("model_id", "weight").distinct().collect()
     assert {(r.model_id, r.weight) for r in hits} == {(f"m{i}", float(i)) for i in range(10)}
     assert detection.score_windows(files, flat.limit(0)).count() == 0
+
+
+def test_written_folders_are_read_back(spark, tmp_path):
+    # Made up: names that need escaping in addresses.
+    names = ["a b.png", "50%25.png", "[x]{y}.png", "é+ü#?.png", "empty.png"]
+    files = spark.createDataFrame([(f"/corpus/faces/b 1/{n}", n.encode() if n != "empty.png" else b"") for n in names], "path string, content binary")
+    assert folders.write_files(files, f"file:{tmp_path}/images") == 5
+    got = {r.path: bytes(r.content) for r in folders.read_files(spark, f"{tmp_path}/images").collect()}
+    assert got == {r.path: bytes(r.content) for r in files.collect()}
+
+    rows = [(f"/features/{v}/b0/hog_pos.data", i, f"{v} {i}" if i % 5 else "") for v in ("shape", "texture") for i in range(1, 400)]
+    lines = spark.createDataFrame(rows + rows[:9], "path string, line_no long, value string").repartition(7)
+    assert folders.write_lines(lines, f"{tmp_path}/features", "/features/") == len(rows)
+    got = folders.read_lines(spark, f"{tmp_path}/features", "/features/").collect()
+    assert sorted(tuple(r) for r in got) == sorted(rows)

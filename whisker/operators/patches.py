@@ -15,14 +15,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from whisker import runtime
 from whisker.functions.arrow import emit_bounded, iter_rows
 from whisker.functions.columns import folder_of, image_id_of, is_image_file
-from whisker.functions.imaging import TRAINING_HOG, aligned_patch, as_image, hog_descriptor, negative_patch, to_gray
+from whisker.functions.imaging import (TRAINING_HOG, HogConfig, aligned_patch, as_image, hog_descriptor, negative_patch,
+                                       resize_area, to_gray)
 from whisker.functions.png import decode_png
+from whisker.operators.images import fitted_size
 from whisker.sources import corpus as corpus_src
 from whisker.sources import landmarks as landmarks_src
+from whisker.sources.examples import format_example_line
 
 PATCH = 48
 # Per variant: left anchor point, right anchor point, anchor distance after
@@ -261,35 +265,77 @@ def featurize_negatives(negative_files: DataFrame) -> DataFrame:
 def write_example_files(featurized: DataFrame, out_root: str, kind: str, mode: str = "append") -> None:
     """Append (or, by `mode`, overwrite with) ok rows to `<out_root>/<variant>/hog_<kind>.data` as text: label
     then the descriptor, %.8f, comma-separated."""
-    from whisker.sources.examples import format_example_line
     lines = featurized.filter(F.col("status") == "ok").select(
         "variant", format_example_line(F.col("label"), F.col("features")).alias("value"))
     for variant in VARIANTS:
         lines.filter(F.col("variant") == variant).select("value").write.mode(mode).text(f"{out_root}/{variant}/hog_{kind}.data")
 
 
-def _describe_batches(batches, size):
-    schema = pa.schema([("image_id", pa.string()), ("features", pa.list_(pa.float64()))])
+def append_example_files(featurized: DataFrame, out_root: str, kind: str) -> None:
+    """Append the ok rows of images that are not in it yet to each variant's example file `hog_<kind>.data`.
+
+    The images already there are kept by number of append, written after its
+    lines. An append that stopped half-way is therefore done again under the
+    same number, and a repeated one adds nothing. Appends must not overlap.
+    """
+    spark = featurized.sparkSession
+    known = f"{out_root}/images_{kind}"
+    done = [name for name in runtime.child_folders(spark, known) if runtime.finished(spark, f"{known}/{name}")]
+    rows = featurized.filter(F.col("status") == "ok")
+    if done:
+        rows = rows.join(spark.read.parquet(*(f"{known}/{name}" for name in done)), ["image_id", "variant"], "left_anti")
+    if rows.isEmpty():
+        return
+    number = 1 + max((int(name.removeprefix("append-")) for name in done), default=0)
+    line = format_example_line(F.col("label"), F.col("features")).alias("value")
+    for variant in VARIANTS:
+        (rows.filter(F.col("variant") == variant).select(line)
+         .write.mode("overwrite").text(f"{out_root}/{variant}/hog_{kind}.data/append-{number}"))
+    rows.select("image_id", "variant").write.mode("overwrite").parquet(f"{known}/append-{number}")
 
-    def rows():
-        for image_id, data in iter_rows(batches, ["image_id", "data"]):
-            feats = None
-            if data is not None and len(data) == size * size:
-                patch = np.frombuffer(data, dtype=np.uint8).reshape(size, size)
-                feats = hog_descriptor(patch, TRAINING_HOG).tolist()
-            yield {"image_id": image_id, "features": feats}
 
-    yield from emit_bounded(rows(), schema, lambda r: 23300)
+def _describe_batches(batches, size, config):
+    for whole in batches:
+        for start in range(0, whole.num_rows, 512):
+            batch = whole.slice(start, 512)
+            found = [hog_descriptor(np.frombuffer(data, np.uint8).reshape(size, size), config)
+                     if data is not None and len(data) == size * size else None for data in batch.column("data").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.float64()))],
+                                             names=[*batch.schema.names, "features"])
 
 
-def describe_patches(patch_table: DataFrame, size: int = PATCH) -> DataFrame:
-    """Training-preset descriptor for any table of gray patches (image_id,
-    data of size*size bytes): any patch extractor composes with it through
-    DataFrame.transform. Rows whose data is missing or mis-sized get null."""
+def describe_patches(patch_table: DataFrame, size: int = PATCH, config: HogConfig = TRAINING_HOG) -> DataFrame:
+    """Add the descriptor of each gray patch (`data` of size*size bytes) as `features`.
+
+    Any patch extractor composes with it through DataFrame.transform. All
+    other columns stay with their patch; rows whose data is missing or
+    mis-sized get null. A column called features is replaced.
+    """
     runtime.ship_package(patch_table.sparkSession)
-    described = runtime.spread(patch_table.select("image_id", "data")).mapInArrow(
-        lambda it: _describe_batches(it, size), "image_id string, features array<double>")
-    return patch_table.join(described, "image_id", "left")
+    patches = runtime.spread(patch_table.drop("features"))
+    schema = T.StructType([*patches.schema.fields, T.StructField("features", T.ArrayType(T.DoubleType()))])
+    return patches.mapInArrow(lambda batches: _describe_batches(batches, size, config), schema)
+
+
+def _cut_box_batches(batches):
+    def rows():
+        for image_id, variant, content, x1, y1, x2, y2 in iter_rows(batches, ["image_id", "variant", "content", "x1", "y1", "x2", "y2"]):
+            h, w, c, data = decode_png(content)
+            width, height, _ = fitted_size(w, h)
+            gray = to_gray(resize_area(as_image(data, h, w, c), width, height))
+            box = np.zeros((y2 - y1, x2 - x1), np.uint8)
+            top, left = max(y1, 0), max(x1, 0)
+            inside = gray[top:max(y2, 0), left:max(x2, 0)]
+            box[top - y1:top - y1 + inside.shape[0], left - x1:left - x1 + inside.shape[1]] = inside
+            yield {"image_id": image_id, "variant": variant, "status": "ok", "data": resize_area(box, PATCH, PATCH).tobytes()}
+
+    yield from emit_bounded(rows(), PATCH_OUT, lambda r: 2400)
+
+
+def cut_boxes(images: DataFrame, boxes: DataFrame) -> DataFrame:
+    """48x48 gray patches of boxes (image_id, variant, x1, y1, x2, y2) in the fitted image, black outside of it."""
+    runtime.ship_package(images.sparkSession)
+    return images.select("image_id", "content").join(boxes, "image_id").mapInArrow(_cut_box_batches, PATCH_DDL)
 
 
 # ---- jobs over a folder of input tables ---------------------------------
@@ -333,13 +379,13 @@ def shape_patches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _patches_job(spark, tables_dir, "shape")
 
 
-def negative_scene_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scene files routed 'negative' by the label lists, with content."""
+def negative_scene_files(spark: SparkSession, tables_dir: str, list_name: str = "") -> DataFrame:
+    """Scene files routed 'negative' by the label lists, or by those whose path ends in `list_name`, with content."""
     from whisker.operators.corpus import curate_scene_corpus, match_labels_to_files, scene_files
     from whisker.sources.labels import parse_label_list_job
     files = _files(spark, tables_dir)
     routed = curate_scene_corpus(match_labels_to_files(parse_label_list_job(spark, tables_dir), scene_files(files)))
-    negatives = routed.filter(F.col("class") == "negative").select("image_id")
+    negatives = routed.filter((F.col("class") == "negative") & F.col("list_path").endswith(list_name)).select("image_id")
     content = runtime.spread(
         files.filter(is_image_file(F.col("path"))).select(image_id_of(F.col("path")).alias("image_id"), "content"))
     return content.join(negatives, "image_id", "left_semi")
@@ -349,12 +395,17 @@ def negative_patches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return negative_patches(negative_scene_files(spark, tables_dir))
 
 
+def example_folder(spark: SparkSession) -> str:
+    """Where the featurizing jobs collect example files, run after run."""
+    return f"{runtime.output_root(spark)}/whisker/examples"
+
+
 def _featurize_positive_job(spark, tables_dir, variant):
     out = runtime.run_folder(spark, f"featurize_{variant}")
     feats = featurize_positives(_files(spark, tables_dir), _landmarks(spark, tables_dir), variant)
     feats.write.mode("overwrite").parquet(f"{out}/status")
     written = spark.read.parquet(f"{out}/status")
-    write_example_files(written, f"{out}/examples", "pos")
+    append_example_files(written, example_folder(spark), "pos")
     return written
 
 
@@ -370,7 +421,7 @@ def featurize_negatives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = runtime.run_folder(spark, "featurize_negatives")
     featurize_negatives(negative_scene_files(spark, tables_dir)).write.mode("overwrite").parquet(f"{out}/status")
     written = spark.read.parquet(f"{out}/status")
-    write_example_files(written, f"{out}/examples", "neg")
+    append_example_files(written, example_folder(spark), "neg")
     return written
 
 

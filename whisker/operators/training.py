@@ -114,6 +114,8 @@ def param_grid(spark: SparkSession, kind: str = "wide") -> DataFrame:
 
 
 def effective_lambda(reg_param: float, reg_type) -> float:
+    if reg_type not in (None, "l2"):
+        raise ValueError(f"searches and presets take no {reg_type} regularisation; see whisker.operators.refitting")
     return float(reg_param) if reg_type == "l2" else 0.0
 
 
@@ -199,7 +201,7 @@ def fit_sample(examples: DataFrame, max_rows: int = MAX_FIT_ROWS) -> DataFrame:
     return drawn.join(F.broadcast(cuts), "variant").filter("draw <= cut").drop("draw", "cut")
 
 
-def _matrix(features: pa.Array) -> np.ndarray:
+def feature_matrix(features: pa.Array) -> np.ndarray:
     """Lists of equal length as rows of a matrix, without Python objects."""
     flat = np.asarray(features.flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
     return flat.reshape(len(features), -1) if len(features) else np.zeros((0, DIM))
@@ -213,7 +215,7 @@ def _split_arrays(rows):
 
 def _fit_rows(variant: str, rows: pa.Table, specs: list[tuple]) -> pa.Table:
     labels, is_test, val_mask = _split_arrays(rows)
-    X = _matrix(rows.column("features").combine_chunks())
+    X = feature_matrix(rows.column("features").combine_chunks())
     masks = np.array([dataset_masks(is_test, val_mask, dataset)[0] for _, dataset, _, _, _ in specs])
     state = fit_in_memory(X, 2.0 * labels - 1.0, masks, [s[2] for s in specs], [s[3] for s in specs],
                           [s[4] for s in specs])
@@ -253,7 +255,7 @@ def _count_errors(batches, fits):
     for batch in batches:
         variants = np.array(batch.column("variant").to_pylist(), dtype=object)
         labels, is_test, val_mask = _split_arrays(batch)
-        X = _matrix(batch.column("features"))
+        X = feature_matrix(batch.column("features"))
         for v, (_, datasets, column, W) in fits.value.items():
             mine = variants == v
             if not mine.any():
@@ -275,7 +277,7 @@ def with_errors(fits: DataFrame, examples: DataFrame) -> DataFrame:
     """
     by_variant: dict[str, list] = {}
     for r in fits.select("variant", *FIT_KEY, "weights").toArrow().to_batches():
-        for v, *key, w in zip(*(r.column(i).to_pylist() for i in range(5)), _matrix(r.column("weights"))):
+        for v, *key, w in zip(*(r.column(i).to_pylist() for i in range(5)), feature_matrix(r.column("weights"))):
             by_variant.setdefault(v, []).append((tuple(key), w))
     packed = {}
     for v, found in by_variant.items():
@@ -407,6 +409,8 @@ def run_search_fits(examples: DataFrame, params: DataFrame, variants: list[str]
     Returns (fits DataFrame, links DataFrame mapping param_id to fits).
     """
     spark = examples.sparkSession
+    if not params.filter("mini_batch_fraction <> 1 OR initial_weights IS NOT NULL OR fit_intercept").isEmpty():
+        raise ValueError("searches fit all rows from zero weights without an intercept; see whisker.operators.refitting")
     flagged = runtime.cut_lineage(with_split_flags(examples.filter(F.col("label").isin(0.0, 1.0))))
     variants = variants or _variants(flagged)
     prows = [(r["param_id"], r["iterations"], r["step"], r["reg_param"], r["reg_type"], r["convergence_tol"])

@@ -5,27 +5,46 @@ from __future__ import annotations
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol, Param, Params, TypeConverters
-from pyspark.sql import DataFrame
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from whisker.functions.imaging import TRAINING_HOG, HogConfig
 from whisker.operators import patches, training
 
 
-class HogFeaturizer(Transformer):
-    """Adds the training-preset descriptor of a 48 x 48 gray patch column
-    (`data`, 2,304 bytes) keyed by `image_id` as `features`."""
+class HogFeaturizer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds the descriptor of each 48 x 48 gray patch (`data`, 2,304 bytes) as
+    `features`. `settings` are those of HogConfig, the training preset at first."""
+
+    settings = Param(Params._dummy(), "settings", "descriptor settings by name")
+
+    def __init__(self, settings: dict | None = None):
+        super().__init__()
+        self._setDefault(settings={"sigma": TRAINING_HOG.sigma, "clip": TRAINING_HOG.clip, "gamma": TRAINING_HOG.gamma})
+        if settings is not None:
+            self._set(settings=settings)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return patches.describe_patches(dataset)
+        return patches.describe_patches(dataset, config=HogConfig(**self.getOrDefault(self.settings)))
 
 
-class LinearSvmModel(Model, HasFeaturesCol, HasPredictionCol):
+class LinearSvmModel(Model, HasFeaturesCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
     """Per-variant linear model: margin = w . x + intercept, class 1 when the
-    margin is strictly above 0. Scoring joins the (few) models to the rows."""
+    margin is strictly above 0. One model per variant is held as a parameter,
+    so the stage is saved and loaded with all it needs."""
+
+    fitted = Param(Params._dummy(), "fitted", "variant, weights and intercept of each model")
 
     def __init__(self, models: DataFrame | None = None):
         super().__init__()
-        self.models = models
+        if models is not None:
+            rows = models.select("variant", "weights", "intercept").orderBy("variant").collect()
+            self._set(fitted=[[r["variant"], list(r["weights"]), r["intercept"]] for r in rows])
+
+    @property
+    def models(self) -> DataFrame:
+        return SparkSession.active().createDataFrame(self.getOrDefault(self.fitted), "variant string, weights array<double>, intercept double")
 
     def setFeaturesCol(self, value: str) -> "LinearSvmModel":
         return self._set(featuresCol=value)

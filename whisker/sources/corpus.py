@@ -27,6 +27,8 @@ IMAGES_SCHEMA = T.StructType([
     T.StructField("data", T.BinaryType()),
 ])
 
+CARRIED = {"modified_at": pa.timestamp("us", "UTC"), "length": pa.int64()}
+
 
 def scan_image_files(files: DataFrame) -> DataFrame:
     """Image files of the corpus with ids and folder; no pixels are read.
@@ -53,21 +55,21 @@ def list_corpus_files(files: DataFrame, out_path: str | None = None) -> DataFram
     return paths
 
 
-def _decode_batches(batches, with_pixels=True, with_time=False):
+def _decode_batches(batches, with_pixels=True, carried=()):
     arrow_schema = pa.schema([
         ("image_id", pa.string()), ("folder", pa.string()), ("status", pa.string()),
         ("height", pa.int32()), ("width", pa.int32()), ("channels", pa.int32()),
         ("data", pa.binary()),
     ])
 
-    if with_time:
-        arrow_schema = arrow_schema.append(pa.field("modified_at", pa.timestamp("us", "UTC")))
+    for name, kind in carried:
+        arrow_schema = arrow_schema.append(pa.field(name, kind))
 
     def rows():
-        columns = ["image_id", "folder", "content"] + (["modified_at"] if with_time else [])
-        for image_id, folder, content, *time in iter_rows(batches, columns):
+        columns = ["image_id", "folder", "content", *(name for name, _ in carried)]
+        for image_id, folder, content, *others in iter_rows(batches, columns):
             got = decode_png(content, pixels=with_pixels)
-            known = {"image_id": image_id, "folder": folder} | ({"modified_at": time[0]} if time else {})
+            known = {"image_id": image_id, "folder": folder} | {name: value for (name, _), value in zip(carried, others)}
             if got is None:
                 yield known | {"status": "undecodable",
                        "height": None, "width": None, "channels": None, "data": None}
@@ -80,22 +82,20 @@ def _decode_batches(batches, with_pixels=True, with_time=False):
     yield from emit_bounded(rows(), arrow_schema, lambda r: len(r["data"] or b"") + 64)
 
 
-def decode_images(files: DataFrame, with_time: bool = False) -> DataFrame:
+def decode_images(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Decode every image file into (image_id, folder, status, height, width,
     channels, data): rows of B, G, R(, A) bytes from the top left.
 
     Files that are not a complete 8-bit PNG get status 'undecodable' and null
-    pixels. Decoding is a narrow map: pixels never cross a shuffle. With
-    `with_time` the files' modified_at comes along.
+    pixels. Decoding is a narrow map: pixels never cross a shuffle. The
+    columns of `files` named in `carry` (modified_at, length) come along.
     """
     runtime.ship_package(files.sparkSession)
-    time = ["modified_at"] if with_time else []
     src = runtime.spread(files.filter(is_image_file(F.col("path"))).select(
-        image_id_of(F.col("path")).alias("image_id"), folder_of(F.col("path")).alias("folder"), "content", *time))
-    if with_time:
-        return src.mapInArrow(lambda batches: _decode_batches(batches, with_time=True),
-                              T.StructType(IMAGES_SCHEMA.fields + [T.StructField("modified_at", T.TimestampType())]))
-    return src.mapInArrow(_decode_batches, IMAGES_SCHEMA)
+        image_id_of(F.col("path")).alias("image_id"), folder_of(F.col("path")).alias("folder"), "content", *carry))
+    carried = [(name, CARRIED[name]) for name in carry]
+    return src.mapInArrow(lambda batches: _decode_batches(batches, carried=carried),
+                          T.StructType(IMAGES_SCHEMA.fields + [files.schema[name] for name in carry]))
 
 
 def _probe_batches(batches):
