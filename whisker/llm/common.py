@@ -27,15 +27,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` once into the shared checkpoint folder and read it back.
+def staged(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write `df` once into the shared checkpoint folder, with the given write options, and read it back.
 
     The plan behind it runs once however often the result is used, and a lost
     executor costs only a reread.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/whisker/{name}/{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

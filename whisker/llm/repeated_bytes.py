@@ -31,7 +31,7 @@ MAX_SPREAD = 60
 PIECE, SORTED = 1 << 20, 1 << 16
 #: The bitmap of repeated anchors has at most 2**29 slots, and is made in blocks of 2**20.
 MAX_SLOT_BITS, BLOCK_BITS = 29, 20
-#: Different segments of one anchor that one task sorts. The windows of more are counted by Spark.
+#: Different segments of one anchor, roughly, that one task sorts. The windows of more are counted by Spark.
 MAX_SEGMENTS = 10_000
 
 _FACTOR, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xBF58476D1CE4E5B9)
@@ -288,9 +288,10 @@ def repeated_windows(docs: DataFrame, text: str, window: int, max_segments: int
     """`_copy`, `start`, `width`, `repeated`: bit i names the window `start` + i, if it occurs again; `width` windows exist."""
     spread = _spread(window)
     anchors = staged(repeated_anchors(docs, text, window), "repeated-anchors")
-    found = staged(segments(docs, text, window, anchors).withColumn("digest", F.xxhash64("before", "rest")), "segments")
+    found = staged(segments(docs, text, window, anchors), "segments", compression="zstd").withColumn("digest", F.xxhash64("before", "rest"))
     classes = found.groupBy("anchor", "digest", "before", "rest").agg(F.count(F.lit(1)).alias("copies"))
-    crowded = staged(found.groupBy("anchor").count().where(F.col("count") > max_segments).select("anchor"), "crowded-anchors")
+    # a rough count will do, and takes no more room than an exact count of rows
+    crowded = staged(found.groupBy("anchor").agg(F.approx_count_distinct("digest", 0.3).alias("n")).where(F.col("n") > max_segments).select("anchor"), "crowded-anchors")
     judged = (classes.join(crowded, "anchor", "left_anti").repartition(shuffle_partitions(docs.sparkSession), "anchor")
               .sortWithinPartitions("anchor").mapInArrow(lambda batches: _sort_segments(batches, spread),
                                                          "anchor long, digest long, repeated long"))
