@@ -84,3 +84,12 @@ def test_repeated_neighbours_take_one_place(spark):
     table = usable_vectors(spark.createDataFrame([(i, [float(np.cos(a)), float(np.sin(a))]) for i, a in angles], "vec_id long, embedding array<double>"))
     got = nearest(table, table.where("id = 0")).orderBy("rank").collect()
     assert [r["vec_id"] for r in got] == [1, 2, 3, 4, 5]
+
+
+def test_queries_meet_vectors_of_their_own_length(spark):
+    ship_package(spark)
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.normal(size=3 if i in (7, 8) else 8).tolist()) for i in range(60)]
+    table = usable_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    got = nearest(table, table.where("id % 10 = 0 OR id = 7")).toPandas().groupby("query_id")["vec_id"].apply(list)
+    assert {q: len(found) for q, found in got.items()} == {0: 5, 7: 1, 10: 5, 20: 5, 30: 5, 40: 5, 50: 5} and got[7] == [8]

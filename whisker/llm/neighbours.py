@@ -10,6 +10,8 @@ measure orders the vectors with the smallest sums.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -96,15 +98,20 @@ def _search_block(queries: pa.Table, index: pa.Table, pivots: np.ndarray, k: int
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The `k` nearest `vectors` of each query by cosine: `query_id`, `rank`, `vec_id`, `score`.
 
-    Both tables are those of `usable_vectors`, of one length. A query's own id
-    never answers it, ties go to the smaller id, and rows repeated under one
+    Both tables are those of `usable_vectors`; a query is compared with the
+    vectors of its own length. A query's own id never answers it, ties go to the smaller id, and rows repeated under one
     id count once. All vectors are indexed. Queries and vectors meet in
     blocks of bounded size; a block passes on `k` rows for each query.
     """
-    spark = vectors.sparkSession
     vectors, queries = staged(vectors.distinct(), "vectors"), queries.distinct()
+    lengths = sorted(r[0] for r in vectors.select(F.size("vector")).distinct().collect()) or [0]
+    return reduce(DataFrame.unionAll, (_nearest(*(df.where(F.size("vector") == n) for df in (vectors, queries)), k) for n in lengths))
+
+
+def _nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """`nearest` for vectors of one length."""
+    spark = vectors.sparkSession
     pivots = choose_pivots(vectors)
-    vectors, queries = (df.where(F.size("vector") == pivots.shape[1]) for df in (vectors, queries))
     blocks, query_blocks = (max(1, -(-df.count() // size)) for df, size in ((vectors, INDEX_BLOCK), (queries, QUERY_BLOCK)))
     shared: Broadcast = spark.sparkContext.broadcast(pivots)
     index = vectors.select("id", "vector", hash_share(blocks, F.col("id")).alias("block"),
