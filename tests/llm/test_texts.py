@@ -4,6 +4,10 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
+from functools import cache
+from itertools import product
+from math import exp, lgamma, log, log10, pi
 
 import numpy as np
 import pytest
@@ -161,11 +165,71 @@ def test_scores_are_those_of_a_complete_distribution(docs):
     assert scored[1]["n_known"] == scored[1]["n_tokens"] == 28
     assert scored[3]["score"] == scored[4]["score"] == scored[5]["score"]
     assert scored[1]["bits_per_byte"] < 2 < scored[7]["bits_per_byte"] * 10
-    counted = context_tree._tally(context_tree._sequences([b"abab\n", b"abba\n"]).view(np.int64))
-    frame = docs.sparkSession.createDataFrame(list(zip(*(c.tolist() for c in counted))), "key long, n long")
-    tree = context_tree.ContextTree(context_tree.train_context_tree(frame))
-    after_ab = np.array([0x0A0A0A6162 << 8 | x for x in range(256)], np.int64)
-    assert (10 ** tree._compute(after_ab)).sum() == pytest.approx(1, abs=1e-5)
+
+
+def plain_context_tree(lines):
+    """log10 probability of a byte after five others, straight from the definition of the weighted tree."""
+    depth, ones, seen = context_tree.DEPTH, Counter(), Counter()
+    for line in lines:
+        padded = b"\n" * depth + line
+        for i in range(depth, len(padded)):
+            bits = f"{padded[i]:08b}"
+            for bit, d in product(range(8), range(depth + 1)):
+                node = (padded[i - d:i], bits[:bit])
+                seen[node] += 1
+                ones[node] += bits[bit] == "1"
+    children = {}
+    for context, bits in seen:
+        children.setdefault((context[1:], bits, len(context) - 1), []).append((context, bits))
+
+    def own(node):
+        return lgamma(ones[node] + 0.5) + lgamma(seen[node] - ones[node] + 0.5) - log(pi) - lgamma(seen[node] + 1)
+
+    @cache
+    def coded(node):
+        if len(node[0]) == depth:
+            return own(node)
+        longer = sum(coded(child) for child in children[*node, len(node[0])])
+        return log(exp(own(node)) / 2 + exp(longer) / 2)
+
+    def chance(context, bits, d):
+        node, longer = (context[depth - d:], bits), (context[depth - d - 1:], bits)
+        if node not in seen:
+            return 0.5
+        estimate = (ones[node] + 0.5) / (seen[node] + 1)
+        if d == depth or longer not in seen:
+            return estimate
+        share = exp(own(node) - coded(node)) / 2
+        return share * estimate + (1 - share) * chance(context, bits, d + 1)
+
+    def score(context, byte):
+        bits = f"{byte:08b}"
+        return sum(log10(c if bits[i] == "1" else 1 - c) for i in range(8) for c in [chance(context, bits[:i], 0)])
+
+    return score
+
+
+def test_scores_match_a_plain_tree_and_plain_word_counts(spark, monkeypatch):
+    # Made up: short texts with shared and unseen contexts, odd ones among them.
+    trained = ["abab abba", "Abab\tcab", "", None, "é ab", "bbbb"]
+    asked = [*trained, "abab zab", "ab ab", "q", "bbbbbb é", "abab zab"]
+    monkeypatch.setattr(context_tree, "PART_ROWS", 5)
+    docs, training = (spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, N_known int") for texts in (asked, trained))
+    training = training.repartition(3)
+    score = plain_context_tree([b" ".join((t or "").lower().encode().split()) + b"\n" for t in trained])
+    words = Counter(w for t in trained for w in [*(t or "").lower().split(), "\n"])
+    total = sum(words.values())
+    numbered = docs.withColumnRenamed("N_known", "place")
+    got = {r["place"]: r for r in context_tree.score_texts(numbered, training).collect()}
+    assert len(got) == len(asked)
+    for place, text in enumerate(asked):
+        line = b"\n" * 5 + b" ".join((text or "").lower().encode().split()) + b"\n"
+        tokens = [*(text or "").lower().split(), "\n"]
+        row = got[place]
+        assert row["score"] == pytest.approx(sum(score(line[i - 5:i], line[i]) for i in range(5, len(line))), rel=1e-5)
+        assert row["base_score"] == pytest.approx(sum(log10((words[w] + 0.1) / (total + 0.1 * (len(words) + 1))) for w in tokens))
+        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(tokens), sum(w in words for w in tokens), total)
+    assert "N_known" not in context_tree.score_texts(docs, training).columns
 
 
 def test_untrained_scores(docs):

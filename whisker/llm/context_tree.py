@@ -8,36 +8,44 @@ estimates of all depths by how well each would have coded the corpus. A
 text's code length per byte says how predictable it is.
 
 Training counts byte sequences and words of all training texts in one pass.
-The tree is then computed in parts that share their last three bytes; only
-what lies above these parts goes through the driver. The finished model is a
-hash table of fixed size, so it reaches every task however large the corpus.
+The counts are a table that grows with the corpus, in parts that share their
+last three bytes of context; only what lies above these parts goes through the
+driver. Texts are scored in chunks. A chunk asks each part about the different
+words and byte sequences that it holds, and gets back just those values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator
+from itertools import chain
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from whisker.llm.common import documents, encoded, shuffle_partitions, staged, text_slices
+from whisker.llm.common import documents, encoded, hash_share, shuffle_partitions, staged, text_slices
 
 DEPTH = 5
 #: Contexts of this many bytes are computed together; shorter ones on the driver, 2**24 nodes at most.
 SPLIT = 3
-#: Decisions share this many slots of the model (4 bytes each).
-SLOT_BITS = 24
-BLOCK_BITS = 18
-#: Words that make up more than this share of all tokens are sent to every task; the inverse bounds their number.
-COMMON_SHARE = 2.0 ** -20
+#: Text that is scored together; one longer text is a chunk of its own.
+CHUNK_BYTES = 16 * 1024 * 1024
+#: Counts that one part of the model holds, about.
+PART_ROWS = 1 << 18
+#: Chunks that ask one copy of a part.
+CHUNKS_PER_COPY = 512
 END = 0x0A
-END_WORD = int(np.uint64(xxhash.xxh3_64_intdigest(b"\n")).view(np.int64))
 WORD, SEQUENCE = 0, 1
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+#: Spreads contexts over parts; small enough for a product with SPLIT bytes.
+PART_MULTIPLIER = 2_654_435_761
 
 
 # --- counting -----------------------------------------------------------------
@@ -73,7 +81,7 @@ def _tally(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarr
     return keys[starts], np.add.reduceat(counts[order], starts, axis=0)
 
 
-def _hash_words(words: list[bytes]) -> np.ndarray:
+def _hash_words(words: Collection[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
@@ -85,8 +93,9 @@ def count_corpus(docs: DataFrame, text: str = "text") -> DataFrame:
             for part in text_slices(batch, "_text"):
                 words = [t.lower().split() for t in encoded(part.column("_text"))]
                 found[SEQUENCE].append(_tally(_sequences([_line(w) for w in words]).view(np.int64)))
-                hashes = _hash_words([w for own in words for w in own])
-                found[WORD].append(_tally(np.append(hashes, np.full(len(words), END_WORD))))
+                times = Counter(chain.from_iterable(words))
+                times[b"\n"] = len(words)
+                found[WORD].append(_tally(_hash_words(times), np.fromiter(times.values(), np.int64, len(times))))
             for kind, parts in found.items():
                 if parts:
                     keys, counts = _tally(*map(np.concatenate, zip(*parts)))
@@ -161,10 +170,6 @@ def _descend(nodes: Nodes, mixed: np.ndarray, left: np.ndarray) -> tuple[np.ndar
     return final, mixed + left * nodes.own * nodes.estimate, left * (1 - nodes.own)
 
 
-def _slots(keys: np.ndarray, depth: int) -> np.ndarray:
-    return (keys.astype(np.uint64) + np.uint64(depth << 56)) * MULTIPLIER >> np.uint64(64 - SLOT_BITS)
-
-
 def _subtree(sequences: np.ndarray, n: np.ndarray) -> dict[int, Nodes]:
     """All nodes from SPLIT to DEPTH under complete contexts of SPLIT bytes, weighed."""
     found: dict[int, Nodes] = {}
@@ -179,16 +184,32 @@ def _whole(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray] |
     return tuple(map(np.concatenate, zip(*columns))) if columns else None
 
 
-def train_context_tree(sequences: DataFrame) -> np.ndarray:
-    """The model: for each slot the probability that its decision is a 1, 0 where none falls.
+@dataclass
+class Top:
+    """The tree above the parts, for contexts shorter than SPLIT bytes."""
 
-    `sequences` has `key` and `n` of every byte sequence. Decisions that fall
-    into one slot share the mean of their probabilities, weighted by counts.
-    """
-    spark = sequences.sparkSession
-    parts = sequences.select("key", "n").repartition(
-        shuffle_partitions(spark), F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SPLIT) - 1)))
+    #: For each depth, decisions in order and their probabilities of a 1.
+    levels: dict[int, tuple[np.ndarray, np.ndarray]]
+    #: What the deepest of them hand on: decisions, settled probability, weight left.
+    handed: tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def _part(kind: int, keys: np.ndarray, parts: int) -> np.ndarray:
+    """As `part_of`, for keys of one kind."""
+    if kind == SEQUENCE:
+        keys = (keys >> 8 & ((1 << 8 * SPLIT) - 1)) * PART_MULTIPLIER >> 16
+    return keys % parts
+
+
+def part_of(parts: int) -> Column:
+    """The part of the model that holds a `key` of a `kind`; all sequences after the same SPLIT bytes share one."""
+    context = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SPLIT) - 1))
+    spread = F.shiftright(context * F.lit(PART_MULTIPLIER), 16)
+    return F.pmod(F.when(F.col("kind") == SEQUENCE, spread).otherwise(F.col("key")), F.lit(parts)).cast("int")
 
+
+def weigh_top(counts: DataFrame, parts: int) -> Top:
+    """Weigh the whole tree of `counts` (with `part`), and keep what lies above the parts."""
     def upward(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (rows := _whole(batches)) is not None:
             top = _subtree(*rows)[SPLIT]
@@ -196,106 +217,170 @@ def train_context_tree(sequences: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(keys), *map(pa.array, np.ascontiguousarray(sums.T))],
                                              names=["key", "zeros", "ones", "coded"])
 
-    summed = (parts.mapInArrow(upward, "key long, zeros double, ones double, coded double")
+    summed = (counts.where(F.col("kind") == SEQUENCE).repartition(parts, "part").select("key", "n")
+              .mapInArrow(upward, "key long, zeros double, ones double, coded double")
               .groupBy("key").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("coded").alias("coded"))
               .orderBy("key").toPandas())
-    model = np.zeros(1 << SLOT_BITS, np.float32)
+    nodes = {SPLIT - 1: Nodes(summed["key"].to_numpy(np.int64), summed[["zeros", "ones"]].to_numpy(np.float64))}
     if summed.empty:
-        return model
-    upper = {SPLIT - 1: Nodes(summed["key"].to_numpy(np.int64), summed[["zeros", "ones"]].to_numpy())}
-    _weigh(upper[SPLIT - 1], summed["coded"].to_numpy())
+        return Top({}, (nodes[SPLIT - 1].key, np.zeros(0), np.zeros(0)))
+    _weigh(nodes[SPLIT - 1], summed["coded"].to_numpy())
     for depth in range(SPLIT - 2, -1, -1):
-        longer = upper[depth + 1]
-        upper[depth] = Nodes(*_tally(_parent(longer.key, depth + 1), longer.counts))
-        _weigh(upper[depth], _below(upper[depth], longer, depth))
-
-    mixed, left = np.zeros(len(upper[0].key)), np.ones(len(upper[0].key))
+        longer = nodes[depth + 1]
+        nodes[depth] = Nodes(*_tally(_parent(longer.key, depth + 1), longer.counts))
+        _weigh(nodes[depth], _below(nodes[depth], longer, depth))
+    levels, handed = {}, None
     for depth in range(SPLIT):
-        final, mixed, left = _descend(upper[depth], mixed, left)
-        model[_slots(upper[depth].key, depth)] = final
-        if depth + 1 < SPLIT:
-            at = np.searchsorted(upper[depth].key, _parent(upper[depth + 1].key, depth + 1))
-            mixed, left = mixed[at], left[at]
-    shared = spark.sparkContext.broadcast((upper[SPLIT - 1].key, mixed, left))
-
-    def downward(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (rows := _whole(batches)) is None:
-            return
-        keys, mixed, left = shared.value
-        nodes, slots, sums = _subtree(*rows), [], []
+        levels[depth], handed = _settle(nodes[depth], depth, handed)
+    return Top(levels, handed)
+
+
+def _settle(nodes: Nodes, depth: int, handed: tuple | None) -> tuple[tuple, tuple]:
+    """Probabilities of one depth, from what the depth above hands on, and what this one hands on."""
+    mixed, left = np.zeros(len(nodes.key)), np.ones(len(nodes.key))
+    if handed is not None:
+        at = np.searchsorted(handed[0], _parent(nodes.key, depth))
+        mixed, left = handed[1][at], handed[2][at]
+    final, mixed, left = _descend(nodes, mixed, left)
+    return (nodes.key, final), (nodes.key, mixed, left)
+
+
+def _decide(sequences: np.ndarray, levels: dict[int, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """log10 probability of the last byte of each sequence.
+
+    Its bits are decided one by one, each after the longest context in which
+    training has seen the bits before it.
+    """
+    total = np.zeros(len(sequences))
+    last = sequences & 0xFF
+    for bit in range(8):
+        prefix = 1 << bit | last >> (8 - bit)
+        chance = np.full(len(sequences), 0.5)
+        unknown = np.arange(len(sequences))
+        for depth in sorted(levels, reverse=True):
+            keys, chances = levels[depth]
+            wanted = (sequences[unknown] >> 8 & ((1 << 8 * depth) - 1)) << 8 | prefix[unknown]
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            known = keys[at] == wanted
+            chance[unknown[known]] = chances[at[known]]
+            unknown = unknown[~known]
+        total += np.log10(np.where(last >> (7 - bit) & 1, chance, 1 - chance))
+    return total
+
+
+def sequence_scores(sequences: np.ndarray, keys: np.ndarray, n: np.ndarray, top: Top) -> np.ndarray:
+    """log10 probability of the last byte of each sequence, by the counts `n` of the training sequences `keys` of its part."""
+    levels, handed = dict(top.levels), top.handed
+    if len(keys):
+        nodes = _subtree(keys, n)
         for depth in range(SPLIT, DEPTH + 1):
-            at = np.searchsorted(keys, _parent(nodes[depth].key, depth))
-            final, mixed, left = _descend(nodes[depth], mixed[at], left[at])
-            keys, n = nodes[depth].key, nodes[depth].counts.sum(axis=1)
-            slots.append(_slots(keys, depth))
-            sums.append(np.column_stack((final * n, n)))
-        slot, sums = _tally(np.concatenate(slots), np.concatenate(sums))
-        starts = np.flatnonzero(np.diff(slot >> np.uint64(BLOCK_BITS), prepend=np.uint64(1 << 63)))
-        for a, b in zip(starts, [*starts[1:], len(slot)]):
-            yield pa.RecordBatch.from_pydict({"block": pa.array([int(slot[a]) >> BLOCK_BITS], pa.int32()), "slots": [slot[a:b].astype("<u4").tobytes()],
-                                              "sums": [sums[a:b].tobytes()]})
-
-    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, slots, sums in zip(*(batch.column(c).to_pylist() for c in ("block", "slots", "sums"))):
-                total = blocks.setdefault(block, np.zeros((1 << BLOCK_BITS, 2)))
-                total[np.frombuffer(slots, "<u4") & ((1 << BLOCK_BITS) - 1)] += np.frombuffer(sums).reshape(-1, 2)
-        for block, total in blocks.items():
-            means = np.divide(total[:, 0], total[:, 1], out=np.zeros(len(total)), where=total[:, 1] > 0)
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "means": [means.astype("<f4").tobytes()]})
-
-    merged = (parts.mapInArrow(downward, "block int, slots binary, sums binary")
-              .repartition(1 << SLOT_BITS - BLOCK_BITS, "block").mapInArrow(merge, "block int, means binary"))
-    for row in merged.toLocalIterator():
-        span = model[row["block"] << BLOCK_BITS:(row["block"] + 1) << BLOCK_BITS]
-        np.copyto(span, np.frombuffer(row["means"], "<f4"), where=span == 0)
-    return model
-
-
-class ContextTree:
-    """log10 probabilities of bytes after their contexts, with the latest ones remembered."""
-
-    def __init__(self, model: np.ndarray) -> None:
-        self.model = model
-        self.seen = np.full(1 << 20, -1, np.int64)
-        self.known = np.zeros(1 << 20)
-
-    def _compute(self, sequences: np.ndarray) -> np.ndarray:
-        """Decide bit by bit, each after the longest context that the model has for it."""
-        total = np.zeros(len(sequences))
-        last = sequences & 0xFF
-        for bit in range(8):
-            prefix = 1 << bit | last >> (8 - bit)
-            chance = np.zeros(len(sequences))
-            unknown = np.arange(len(sequences))
-            for depth in range(DEPTH, -1, -1):
-                context = sequences[unknown] >> 8 & ((1 << 8 * depth) - 1)
-                chance[unknown] = self.model[_slots(context << 8 | prefix[unknown], depth)]
-                unknown = unknown[chance[unknown] == 0]
-            chance[unknown] = 0.5
-            total += np.log10(np.where(last >> (7 - bit) & 1, chance, 1 - chance))
-        return total
-
-    def score(self, lines: list[bytes]) -> np.ndarray:
-        """log10 probability of each line."""
-        sequences = _sequences(lines).view(np.int64)
-        places = (sequences.view(np.uint64) * MULTIPLIER >> np.uint64(44)).astype(np.int64)
-        values = self.known[places]
-        new = np.flatnonzero(self.seen[places] != sequences)
-        if len(new):
-            distinct, inverse = np.unique(sequences[new], return_inverse=True)
-            found = self._compute(distinct)
-            values[new] = found[inverse]
-            places = (distinct.view(np.uint64) * MULTIPLIER >> np.uint64(44)).astype(np.int64)
-            self.seen[places], self.known[places] = distinct, found
-            # of several sequences with one place the last is remembered, in both arrays alike
-        return np.add.reduceat(values, np.concatenate(([0], np.cumsum([len(line) for line in lines])[:-1])))
+            levels[depth], handed = _settle(nodes[depth], depth, handed)
+    return _decide(sequences, levels)
 
 
 # --- scoring ------------------------------------------------------------------
 
-_trees: dict[int, ContextTree] = {}
+#: How the values of each kind are sent: counts of words exactly, scores of sequences in short.
+VALUES = {WORD: np.dtype("<f8"), SEQUENCE: np.dtype("<f4")}
+
+
+def _in_chunks(docs: DataFrame, text: str) -> DataFrame:
+    """Adds `_chunk`, a number for each CHUNK_BYTES of neighbouring texts."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, size = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            for part in text_slices(batch, text):
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.full(part.num_rows, chunk))], names=[*part.schema.names, "_chunk"])
+                size += pc.sum(pc.binary_length(part.column(text))).as_py() or 0
+                if size >= CHUNK_BYTES:
+                    chunk, size = chunk + 1, 0
+
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("_chunk", T.LongType())]))
+
+
+def _questions(chunks: DataFrame, text: str, parts: int) -> DataFrame:
+    """What each chunk asks each part: `kind`, `part`, `_chunk` and the different `keys` in order."""
+    def asked(chunk: int, found: dict[int, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for kind, keys in found.items():
+            keys = np.unique(np.concatenate(keys))
+            part = _part(kind, keys, parts)
+            order = np.argsort(part, kind="stable")
+            used, starts = np.unique(part[order], return_index=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(used), kind, np.int8)), pa.array(used.astype(np.int32)), pa.array(np.full(len(used), chunk)),
+                 pa.array([k.tobytes() for k in np.split(keys[order], starts[1:])], pa.binary())], names=["kind", "part", "_chunk", "keys"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, found = None, {}
+        for batch in batches:
+            numbers = batch.column("_chunk").to_numpy()
+            starts = np.flatnonzero(np.diff(numbers, prepend=numbers[:1] - 1))
+            for start, end in zip(starts, [*starts[1:], len(numbers)]):
+                if numbers[start] != chunk:
+                    if found:
+                        yield from asked(chunk, found)
+                    chunk, found = numbers[start], {WORD: [], SEQUENCE: []}
+                for part in text_slices(batch.slice(start, end - start), text):
+                    words = [t.lower().split() for t in encoded(part.column(text))]
+                    found[WORD].append(_hash_words({b"\n"}.union(*words)))
+                    found[SEQUENCE].append(np.unique(_sequences([_line(w) for w in words]).view(np.int64)))
+        if found:
+            yield from asked(chunk, found)
+
+    return chunks.select(text, "_chunk").mapInArrow(run, "kind byte, part int, _chunk long, keys binary")
+
+
+def _answers(questions: DataFrame, counts: DataFrame, top: Top, copies: int) -> DataFrame:
+    """The questions with `found`: how often each word occurs in training, and the score of each sequence.
+
+    Each part of the model has `copies`, so that many chunks can ask it in tasks of bounded size.
+    """
+    shared = questions.sparkSession.sparkContext.broadcast(top)
+    schema = "_chunk long, kind byte, keys binary, found binary"
+
+    def run(model: pa.Table, asked: pa.Table) -> pa.Table:
+        found = []
+        if asked.num_rows:
+            kind = asked["kind"][0].as_py()
+            own = [np.frombuffer(k, np.int64) for k in asked["keys"].to_pylist()]
+            wanted, places = np.unique(np.concatenate(own), return_inverse=True)
+            keys, n = model["key"].to_numpy(), model["n"].to_numpy()
+            if kind == SEQUENCE:
+                values = sequence_scores(wanted, keys, n, shared.value)
+            else:
+                order = np.argsort(keys)
+                at = np.searchsorted(keys[order], wanted)
+                known = np.append(keys[order], 0)[at] == wanted
+                values = np.where(known & (at < len(keys)), np.append(n[order], 0)[at], 0)
+            ends = np.cumsum([len(k) for k in own])[:-1]
+            found = [v.tobytes() for v in np.split(values.astype(VALUES[kind])[places], ends)]
+        return pa.table({"_chunk": asked["_chunk"], "kind": asked["kind"], "keys": asked["keys"], "found": pa.array(found, pa.binary())})
+
+    keys = ("kind", "part", "copy")
+    model = counts.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    asked = questions.withColumn("copy", hash_share(copies, "_chunk").cast("int"))
+    return model.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(run, schema)
+
+
+class Lookup:
+    """Values by key, with a direct way to most of them."""
+
+    BITS = 21
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.values = keys[order], values[order]
+        self.at = np.zeros(1 << self.BITS, np.int32)
+        self.at[self._places(self.keys)] = np.arange(len(keys), dtype=np.int32)
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * MULTIPLIER >> np.uint64(64 - self.BITS)).view(np.int64)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        at = self.at[self._places(keys)]
+        others = np.flatnonzero(self.keys[at] != keys)
+        at[others] = np.searchsorted(self.keys, keys[others])
+        return self.values[at]
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
@@ -310,56 +395,48 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     """
     spark = docs.sparkSession
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
-    docs = docs.drop(*added, "_row", "_rare", "_sum")
+    docs = docs.drop(*added, "_chunk")
     counts = staged(count_corpus(training, text), "corpus-counts")
-    words = counts.where(F.col("kind") == WORD).select("key", "n")
-    total, distinct = (int(x or 0) for x in words.agg(F.sum("n"), F.count("n")).first())
-    common = words.where(F.col("n") > total * COMMON_SHARE).orderBy("key").toPandas()
-    shared = spark.sparkContext.broadcast(
-        (common["key"].to_numpy(np.int64), common["n"].to_numpy(np.float64), train_context_tree(counts.where(F.col("kind") == SEQUENCE))))
-    others = [c for c in docs.columns if c != text]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != text),
-                        "n_tokens long, _known long, _sum double, score double, bits_per_byte double, _rare array<long>"])
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, times, model = shared.value
-        tree = _trees.get(id(model))
-        if tree is None:
-            _trees.clear()
-            tree = _trees[id(model)] = ContextTree(model)
-        logs = np.log10(times + 0.1)
-        for batch in batches:
-            for part in text_slices(batch, text):
-                own = [t.lower().split() for t in encoded(part.column(text))]
-                lines = [_line(w) for w in own]
-                scores = tree.score(lines)
-                for w in own:
-                    w.append(b"\n")
-                lengths = np.array([len(w) for w in own])
-                starts = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-                hashes = _hash_words([x for w in own for x in w])
-                at = np.searchsorted(keys, hashes)
-                at[at == len(keys)] = 0
-                hit = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
-                sums = np.add.reduceat(np.where(hit, logs[at] if len(keys) else 0.0, 0.0), starts)
-                known = np.add.reduceat(hit.astype(np.int64), starts)
-                rare = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(lengths - known))).astype(np.int32), hashes[~hit])
-                bits = -scores / np.log10(2) / np.array([len(line) for line in lines])
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in others), *map(pa.array, (lengths, known, sums, scores, bits)), rare],
-                    names=[*others, "n_tokens", "_known", "_sum", "score", "bits_per_byte", "_rare"])
-
-    scored = staged(docs.mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id()), "scored-texts")
-    # every word left has few occurrences, so no key of this join is hot; each side holds a word's count once
-    rare = (scored.select("_row", F.explode("_rare").alias("key"))
-            .join(words.where(F.col("n") <= total * COMMON_SHARE).hint("shuffle_hash"), "key", "left")
-            .groupBy("_row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.1))).alias("_rare_sum"), F.count("n").alias("_rare_known")))
+    sizes = {r["kind"]: r for r in counts.groupBy("kind").agg(F.count("n").alias("keys"), F.sum("n").alias("n")).collect()}
+    total, distinct = (sizes[WORD][c] if WORD in sizes else 0 for c in ("n", "keys"))
+    parts = max(shuffle_partitions(spark), -(-sum(r["keys"] for r in sizes.values()) // PART_ROWS))
+    counts = counts.withColumn("part", part_of(parts))
+    chunks = staged(_in_chunks(docs, text), "text-chunks")
+    copies = max(1, -(-chunks.select("_chunk").distinct().count() // CHUNKS_PER_COPY))
+    answers = _answers(_questions(chunks, text, parts), counts, weigh_top(counts, parts), copies)
     weight = float(np.log10(total + 0.1 * (distinct + 1)))
-    return (scored.drop("_rare").join(rare, "_row", "left")
-            .withColumn("n_known", F.col("_known") + F.coalesce("_rare_known", F.lit(0)))
-            .withColumn("train_tokens", F.lit(total).cast("long"))
-            .withColumn("base_score", F.col("_sum") + F.coalesce("_rare_sum", F.lit(0.0)) - F.col("n_tokens") * F.lit(weight))
-            .select(*others, *added))
+    others = [f for f in docs.schema.fields if f.name != text]
+    schema = T.StructType([*others, T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
+                           *(T.StructField(c, T.DoubleType()) for c in ("base_score", "score", "bits_per_byte"))])
+
+    def score(rows: pa.Table, answered: pa.Table) -> pa.Table:
+        known: dict[int, tuple[list, list]] = {WORD: ([], []), SEQUENCE: ([], [])}
+        for kind, keys, found in zip(*(answered[c].to_pylist() for c in ("kind", "keys", "found"))):
+            known[kind][0].append(np.frombuffer(keys, np.int64))
+            known[kind][1].append(np.frombuffer(found, VALUES[kind]))
+        times, scores = (Lookup(*map(np.concatenate, known[kind])) for kind in (WORD, SEQUENCE))
+        done = []
+        for part in (p for batch in rows.to_batches() for p in text_slices(batch, text)):
+            words = [t.lower().split() for t in encoded(part.column(text))]
+            lines = [_line(w) for w in words]
+            ends = np.cumsum([len(line) for line in lines])
+            sums = np.add.reduceat(scores(_sequences(lines).view(np.int64)).astype(np.float64), np.append(0, ends[:-1]))
+            for own in words:
+                own.append(b"\n")
+            different = list(set(chain.from_iterable(words)))
+            count = dict(zip(different, times(_hash_words(different)).tolist()))
+            lengths = np.array([len(own) for own in words])
+            each = np.fromiter(map(count.__getitem__, chain.from_iterable(words)), np.float64, lengths.sum())
+            starts = np.append(0, np.cumsum(lengths)[:-1])
+            base = np.add.reduceat(np.log10(each + 0.1), starts) - lengths * weight
+            bits = -sums / np.log10(2) / np.diff(ends, prepend=0)
+            done.append(pa.RecordBatch.from_arrays(
+                [*(part.column(f.name) for f in others), *map(pa.array, (lengths, np.add.reduceat((each > 0).astype(np.int64), starts), base, sums, bits))],
+                names=schema.names))
+        return pa.Table.from_batches(done)
+
+    scored = chunks.groupBy("_chunk").cogroup(answers.groupBy("_chunk")).applyInArrow(score, schema)
+    return scored.withColumn("train_tokens", F.lit(total).cast("long")).select(*(f.name for f in others), *added)
 
 
 def text_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
