@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whisker.llm.common import documents, encoded, hash_share, text_slices
+from whisker.llm.common import documents, encoded, text_slices
 
 # ISO 639-1 codes by family; a language that is not listed is a family of its own.
 FAMILIES = {
@@ -113,10 +113,11 @@ def train_languages(labelled: DataFrame, key: str = "doc_id", max_rows: int = MA
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     languages = sorted(counts)
-    share = F.lit(0)
+    below = F.lit(False)
     for name, n in counts.items():
-        share = F.when(F.col("lang") == name, F.lit(min(1_000_000, 1_000_000 * max_rows // n))).otherwise(share)
-    rows = _features(usable.where(hash_share(1_000_000, F.col(key)) < share)).persist()
+        chosen = F.lit(True) if n <= max_rows else F.xxhash64(key) < -(1 << 63) + (max_rows << 64) // n
+        below = F.when(F.col("lang") == name, chosen).otherwise(below)
+    rows = _features(usable.where(below)).persist()
 
     def fit(df: DataFrame, positive) -> tuple[np.ndarray, float]:
         model = LinearSVC(maxIter=30, regParam=1e-4, standardization=False).fit(
