@@ -155,6 +155,28 @@ def test_predictions_margin_zero_is_class_zero(spark):
     assert r.margin == 0.0 and r.prediction == 0.0
 
 
+def test_margins_and_error_rates_of_known_models(spark):
+    rows = [("p", 1, "shape", 1.0, [2.0, 1.0]), ("p", 2, "shape", 1.0, [1.0, 3.0]), ("p", 3, "shape", 0.0, [0.0, 1.0]),
+            ("p", 4, "shape", 0.0, [4.0, 1.0]), ("p", 5, "shape", 1.0, [1.0]), ("p", 6, "shape", 0.0, [None, 1.0]),
+            ("p", 7, "shape", 0.0, None), ("p", 8, "texture", 1.0, [1.0, 1.0]), ("p", 9, None, 1.0, [1.0, 1.0])]
+    ex = spark.createDataFrame(rows, "path string, line_no long, variant string, label double, features array<double>")
+    models = spark.createDataFrame([("difference", "shape", [1.0, -1.0], 0.0), ("always", "shape", [0.0, 0.0], 1.0), ("none", "edges", [1.0, 1.0], 0.0)],
+                                   "model_id string, variant string, weights array<double>, intercept double")
+    predictions = T.predict_margins(ex, models)
+    got = {(r.model_id, r.line_no): r.margin for r in predictions.collect()}
+    assert [got["difference", n] for n in range(1, 8)] == [1.0, -2.0, -1.0, 3.0, None, None, None]
+    assert [got["always", n] for n in range(1, 8)] == [1.0, 1.0, 1.0, 1.0, None, None, None]
+    assert len(got) == 14
+    rates = {r.model_id: (r.n, r.errors, r.error) for r in T.error_rates(predictions.where("line_no <= 4")).collect()}
+    assert rates == {"difference": (4, 2, 0.5), "always": (4, 2, 0.5)}
+    spark.conf.set("whisker.broadcast.limit", "0")
+    try:
+        joined = {(r.model_id, r.line_no): r.margin for r in T.predict_margins(ex, models).collect()}
+    finally:
+        spark.conf.unset("whisker.broadcast.limit")
+    assert joined == got
+
+
 def test_pipeline_stages_fit_and_score(spark):
     from whisker.plans.ml import SvmGridSearch
     ex = _examples(spark, n=50, dim=4)

@@ -17,6 +17,7 @@ import time
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -329,13 +330,62 @@ def margin_of(weights, features, intercept):
     return dot + intercept
 
 
+def _complete_rows(features: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and values of the rows that hold `length` numbers and no null."""
+    fits = np.asarray(pc.fill_null(pc.equal(pc.list_value_length(features), length), False))
+    places = np.flatnonzero(fits)
+    values = features.take(pa.array(places)).flatten()
+    matrix = values.to_numpy(zero_copy_only=False).reshape(len(places), length)
+    if values.null_count:
+        whole = ~np.asarray(values.is_null()).reshape(matrix.shape).any(axis=1)
+        places, matrix = places[whole], matrix[whole]
+    return places, matrix
+
+
+def _margin_batches(batches, models, names):
+    """One record batch for each model and batch of examples, of the examples of the model's variant."""
+    for batch in batches:
+        for variant in pc.unique(batch.column("variant")).drop_null().to_pylist():
+            rows = batch.filter(pc.equal(batch.column("variant"), variant))
+            complete = {}
+            for model_id, weights, intercept in models.get(variant, ()):
+                margins, known = np.zeros(rows.num_rows), np.zeros(rows.num_rows, bool)
+                if weights and None not in weights and intercept is not None:
+                    if len(weights) not in complete:
+                        complete[len(weights)] = _complete_rows(rows.column("features"), len(weights))
+                    places, matrix = complete[len(weights)]
+                    # unlike a BLAS product, this rounds equal rows alike wherever they stand
+                    margins[places] = np.einsum("ij,j->i", matrix, np.array(weights, np.float64)) + intercept
+                    known[places] = True
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("path"), rows.column("line_no"), pa.array([model_id] * rows.num_rows, pa.string()), rows.column("label"),
+                     pa.array(margins, mask=~known)], names=names)
+
+
 def predict_margins(examples: DataFrame, models: DataFrame) -> DataFrame:
     """margin = w . x + b for every example and model of equal variant;
-    prediction 1.0 when the margin is strictly above 0."""
-    j = join_models(examples, models)
-    margin = margin_of(F.col("weights"), F.col("features"), F.col("intercept"))
-    return (j.select("path", "line_no", "model_id", "label", margin.alias("margin"))
-            .withColumn("prediction", F.when(F.col("margin") > 0, 1.0).otherwise(0.0)))
+    prediction 1.0 when the margin is strictly above 0.
+
+    Models whose measured size allows it go to every task, which multiplies
+    them with whole batches of examples. More models than that are joined. An
+    example with nulls, or of another length than the weights, has no margin.
+    """
+    mcols = models.select(F.col("model_id").cast("string"), "variant", "weights", "intercept")
+    if runtime.fits_broadcast(mcols, F.coalesce(F.size("weights"), F.lit(0)) * 8 + 128):
+        runtime.ship_package(examples.sparkSession)
+        by_variant: dict[str, list] = {}
+        for model_id, variant, weights, intercept in mcols.collect():
+            by_variant.setdefault(variant, []).append((model_id, weights, intercept))
+        shared = examples.sparkSession.sparkContext.broadcast(by_variant)
+        types = dict(examples.dtypes)
+        names = ["path", "line_no", "model_id", "label", "margin"]
+        margins = examples.select("path", "line_no", "variant", "label", F.col("features").cast("array<double>")).mapInArrow(
+            lambda batches: _margin_batches(batches, shared.value, names),
+            f"path {types['path']}, line_no {types['line_no']}, model_id string, label {types['label']}, margin double")
+    else:
+        margin = margin_of(F.col("weights"), F.col("features"), F.col("intercept"))
+        margins = join_models(examples, models).select("path", "line_no", "model_id", "label", margin.alias("margin"))
+    return margins.withColumn("prediction", F.when(F.col("margin") > 0, 1.0).otherwise(0.0))
 
 
 def error_rates(predictions: DataFrame) -> DataFrame:
