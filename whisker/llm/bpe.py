@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from whisker.llm.common import documents, text_slices
+from whisker.llm.common import documents, entry_bytes, text_slices
 
 VOCABULARY = "byte_bpe_50k.json"
 # The byte-level splitting pattern of this family of vocabularies: endings, letters, digits, other signs, space.
@@ -31,8 +31,9 @@ _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[{0}]+| ?[{1}]+| ?[^{2}{0}{1}]+|[{2}]+(?!
 SPLIT = regex.compile(_WORDS.format(r"\p{L}", r"\p{N}", r"\s"))
 #: The same for texts of ASCII characters alone, which the simpler engine splits in less than half the time.
 SPLIT_ASCII = re.compile(_WORDS.format("A-Za-z", "0-9", r"\t-\r "))
-#: Words and token pairs a worker remembers before it starts afresh.
-MAX_REMEMBERED = 800_000
+#: Token pairs, and memory for words, that a worker remembers before it starts afresh.
+MAX_PAIRS = 400_000
+MAX_REMEMBERED_BYTES = 64 << 20
 
 
 def _byte_of_character() -> dict[str, str]:
@@ -62,6 +63,7 @@ class Codec:
         self.shorter: dict[str, str] = {}
         self.halves: dict[str, tuple[int, str, str]] = {}
         self.words: dict[str, bytes] = {}
+        self.words_bytes = 0
         content = {i: t.encode("latin-1") for t, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
         pieces = [content.get(i, b"") for i in range(max(content) + 1)]
         self.offsets = np.concatenate(([0], np.cumsum([len(p) for p in pieces])))
@@ -110,7 +112,7 @@ class Codec:
         """Whether `token` may follow `before` (empty at the start of a word)."""
         known = self.compatible.get((before, token))
         if known is None:
-            if len(self.compatible) >= MAX_REMEMBERED:
+            if len(self.compatible) >= MAX_PAIRS:
                 self.compatible.clear()
             known = self._fits("", token) and self._apart(before, token) if before else self._merged(token) == [token]
             self.compatible[before, token] = known
@@ -154,14 +156,15 @@ class Codec:
     def _ordinary(self, text: str) -> bytes:
         """Ids (little-endian, 32 bits each) of a text without special tokens."""
         words = (SPLIT_ASCII if text.isascii() else SPLIT).findall(text)
-        if len(self.words) >= MAX_REMEMBERED:
-            self.words.clear()
         known = self.words
         try:
             return b"".join(map(known.__getitem__, words))
         except KeyError:
             for word in set(words).difference(known):
                 known[word] = np.array(self.encode_word(word.encode().decode("latin-1")), "<i4").tobytes()
+                self.words_bytes += entry_bytes(word, known[word])
+            if self.words_bytes > MAX_REMEMBERED_BYTES:
+                self.words, self.words_bytes = {}, 0
             return b"".join(map(known.__getitem__, words))
 
     def encode(self, text: str) -> np.ndarray:

@@ -3,6 +3,7 @@ tables and walking Arrow batches in slices of bounded size."""
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections.abc import Iterator
 
@@ -60,3 +61,8 @@ def text_slices(batch: pa.RecordBatch, text: str, max_bytes: int = SLICE_BYTES)
 def encoded(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text, empty for null."""
     return [b or b"" for b in column.cast(pa.binary()).to_pylist()]
+
+
+def entry_bytes(*parts: str | bytes) -> int:
+    """About what a dict entry with these strings takes in memory."""
+    return 100 + sum(map(sys.getsizeof, parts))

@@ -20,14 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from whisker.llm.common import documents, encoded, hash_share, shuffle_partitions, staged, text_slices
+from whisker.llm.common import documents, encoded, entry_bytes, hash_share, shuffle_partitions, staged, text_slices
 
 VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Steps that the search for better plans may take.
 PLAN_STEPS = 6_000
-MAX_REMEMBERED = 800_000
+#: Memory for the words that a worker remembers before it starts afresh.
+MAX_REMEMBERED_BYTES = 64 << 20
 
 #: One kind of sequence: its document lengths, and how many are filled that way.
 Pattern = tuple[tuple[int, ...], int]
@@ -212,6 +213,7 @@ class _WordIds:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
+        self.known_bytes = 0
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
@@ -232,13 +234,16 @@ class _WordIds:
 
     def __call__(self, text: bytes) -> bytes:
         words = _BEFORE_MARK.sub(rb" \g<0>", text.lower()).split()
-        if len(self.known) >= MAX_REMEMBERED:
-            self.known.clear()
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
-            self._learn(set(words).difference(self.known))
-            return b"".join(map(self.known.__getitem__, words))
+            new = set(words).difference(self.known)
+            self._learn(new)
+            self.known_bytes += sum(entry_bytes(w, self.known[w]) for w in new)
+            found = b"".join(map(self.known.__getitem__, words))
+            if self.known_bytes > MAX_REMEMBERED_BYTES:
+                self.known, self.known_bytes = {}, 0
+            return found
 
 
 _tokenizers: dict[str, _WordIds] = {}
