@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables_dir
+from whisker.runtime import folder_bytes
 from whisker.sources import examples, labels, landmarks, models
 from whisker.sources.tables import KeyedTable
 
@@ -132,14 +133,12 @@ def test_keyed_table_survives_a_stopped_merge(spark, tmp_path, monkeypatch):
     from whisker.sources import tables
     table = KeyedTable(spark, str(tmp_path / "keyed"))
     table.merge(spark.range(5), ["id"])
-    real = tables.runtime.child_folders
 
-    def stopping(session, path):
-        if "/rows/" in path:
-            raise RuntimeError("stopped")      # a made-up stop after the rows, before the list
-        return real(session, path)
+    def stopping(*_):
+        raise RuntimeError("stopped")      # a made-up stop after the rows, before the list
 
-    monkeypatch.setattr(tables.runtime, "child_folders", stopping)
+    monkeypatch.setattr(tables, "MAX_LAYERS", 1)
+    monkeypatch.setattr(tables.runtime, "folder_bytes", stopping)
     with pytest.raises(RuntimeError):
         table.merge(spark.range(4, 7), ["id"])
     monkeypatch.undo()
@@ -150,18 +149,32 @@ def test_keyed_table_survives_a_stopped_merge(spark, tmp_path, monkeypatch):
     assert sorted(r["id"] for r in table.read().collect()) == list(range(7))
 
 
-def test_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+def test_merge_writes_only_what_it_is_given(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "keyed"))
-    rows = spark.createDataFrame([(i or None, "old") for i in range(200)], "id int, value string")
+    rows = spark.createDataFrame([(i or None, "old") for i in range(20000)], "id int, value string")
     table.merge(rows, ["id"])
-    files = set(table.read().inputFiles())
+    before = folder_bytes(spark, table.path)
     table.merge(spark.createDataFrame([(None, "new")], "id int, value string"), ["id"])
-    assert len(files - set(table.read().inputFiles())) == 1
+    assert folder_bytes(spark, table.path) - before < before / 10
     got = {r["id"]: r["value"] for r in table.read().collect()}
-    assert len(got) == table.read().count() == 200 and [i for i, v in got.items() if v == "new"] == [None]
+    assert len(got) == table.read().count() == 20000 and [i for i, v in got.items() if v == "new"] == [None]
     assert table.merge(rows.limit(0), ["id"], deleted=rows.select("id")).count() == 0 and table.read().columns == rows.columns
 
 
+def test_many_merges_equal_a_dictionary_in_few_layers(spark, tmp_path, monkeypatch):
+    from whisker.sources import tables
+    monkeypatch.setattr(tables, "MAX_LAYERS", 2)
+    table, want = KeyedTable(spark, str(tmp_path / "keyed")), {}
+    for turn in range(9):
+        new = {(turn * 5 + i) % 17 or None: turn for i in range(4)}
+        gone = [(turn * 3) % 17 or None]
+        want = {k: v for k, v in want.items() if k not in gone} | new
+        table.merge(spark.createDataFrame(list(new.items()), "id int, turn int"), ["id"],
+                    deleted=spark.createDataFrame([(k,) for k in gone], "id int"))
+        assert sorted(map(repr, map(tuple, table.read().collect()))) == sorted(map(repr, want.items()))
+    assert len(table._layers()) <= 4
+
+
 def test_quarantine_follows_the_last_delivery(spark, tmp_path):
     def deliver(value):
         lines = spark.createDataFrame([("/features/shape/b00/hog_pos.data", 1, value)], "path string, line_no long, value string")

@@ -30,13 +30,18 @@ def test_hit_streams_resume_and_count_rows_once(spark, hits, tmp_path, monkeypat
     second.unionByName(first.limit(20)).coalesce(1).write.mode("append").parquet(folders[0])
     real = KeyedTable.merge
 
-    def stopping(*args, **kwargs):
-        real(*args, **kwargs)
-        raise RuntimeError("stopped")          # a made-up stop before the batch is marked as done
+    def stop_after(part):
+        def stopping(table, *args, **kwargs):
+            found = real(table, *args, **kwargs)
+            if table.path.endswith(part):
+                raise RuntimeError("stopped")      # a made-up stop before the batch is marked as done
+            return found
+        return stopping
 
-    monkeypatch.setattr(KeyedTable, "merge", stopping)
-    with pytest.raises(Exception, match="stopped"):
-        stream(spark, *folders)
+    for part in ("/rows", "/result"):
+        monkeypatch.setattr(KeyedTable, "merge", stop_after(part))
+        with pytest.raises(Exception, match="stopped"):
+            stream(spark, *folders)
     monkeypatch.undo()
     stream(spark, *folders)
     want = batch(hits)

@@ -190,6 +190,12 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in files.listStatus(root) if s.isDirectory()]
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files in a folder."""
+    files, folder = _file_system(spark, path)
+    return int(files.getContentSummary(folder).getLength())
+
+
 def write_text_folders(df: DataFrame, name: str, root: str) -> None:
     """Write the text column of `df` into one folder for each value of column `name`, called as the value.
 

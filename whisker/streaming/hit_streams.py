@@ -6,17 +6,17 @@ Hit rows land as Parquet files. Three jobs keep derived tables current:
 * hourly counts per model;
 * the detections table, equal to hits_to_detections over all rows so far.
 
-Each micro-batch is stored, and the keys it touched are computed again from
-all their stored rows, then merged: insert, update, or delete where a key has
-lost its result. A row however late or often it arrives counts once, and the
-streams keep no state besides the stored rows. Stored rows are named by batch,
-so a batch replayed after a stop rewrites the same output.
+Each micro-batch is merged into the stored rows, and the keys it touched are
+computed again from all their stored rows, then merged: insert, update, or
+delete where a key has lost its result. A row however late or often it arrives
+counts once, and the streams keep no state besides the stored rows. Those are
+keyed by batch, so a batch replayed after a stop replaces itself, and sorted by
+the result's keys, so a batch reads little besides the rows near its own keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from whisker import runtime
 from whisker.operators import boxes
-from whisker.sources.tables import KeyedTable, bucket_of
+from whisker.sources.tables import KeyedTable, same_keys
 
 HITS_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -60,25 +60,33 @@ def count_by_hour(hits: DataFrame) -> DataFrame:
                  F.countDistinct("run_id").alias("n_runs")))
 
 
+def within_range(rows: DataFrame, touched: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose keys lie, column by column, between the least and the greatest of `touched`.
+
+    Spark skips files by such ranges. Rows with a null key stay.
+    """
+    times = {k for k, kind in touched.dtypes if kind == "timestamp" and k in keys}
+    plain = touched.select(*((F.unix_micros(k) if k in times else F.col(k)).alias(k) for k in keys))
+    ends = plain.agg(*(end(k).alias(f"{end.__name__} {k}") for k in keys for end in (F.min, F.max))).first()
+    for k in keys:
+        low, high = (F.lit(ends[f"{end} {k}"]) for end in ("min", "max"))
+        if k in times:
+            low, high = F.timestamp_micros(low), F.timestamp_micros(high)
+        rows = rows.filter(F.col(k).between(low, high) | F.col(k).isNull())
+    return rows
+
+
 def _keep_current(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int,
                   keys: list[str], compute: Callable[[DataFrame], DataFrame],
                   prepare: Callable[[DataFrame], DataFrame] = lambda hits: hits) -> None:
     """Keep `<table>/result` equal to `compute` over all rows landed so far."""
-    result, store = KeyedTable(spark, f"{table}/result"), f"{table}/rows"
+    result, store = KeyedTable(spark, f"{table}/result"), KeyedTable(spark, f"{table}/rows", sort_by=keys)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        path = f"{store}/batch={batch_id}"
-        prepare(batch).withColumn("bucket", bucket_of(keys)).write.mode("overwrite").partitionBy("bucket").parquet(path)
-        batches = [name for name in runtime.child_folders(spark, store)
-                   if runtime.child_folders(spark, f"{store}/{name}")]
-        if f"batch={batch_id}" not in batches:
-            return      # no rows
-        rows = spark.read.option("basePath", store).parquet(*(f"{store}/{name}" for name in batches))
-        touched = runtime.cut_lineage(rows.filter(F.col("batch") == batch_id).select("bucket", *keys).distinct())
-        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-        touched = touched.drop("bucket")
-        same = reduce(lambda a, b: a & b, (rows[k].eqNullSafe(touched[k]) for k in keys))
-        affected = rows.filter(F.col("bucket").isin(buckets)).join(touched, same, "left_semi").drop("batch", "bucket")
+        rows = store.merge(prepare(batch).withColumn("batch", F.lit(batch_id)), ["batch"])
+        touched = runtime.cut_lineage(rows.filter(F.col("batch") == batch_id).select(*keys).distinct())
+        affected = within_range(rows, touched, keys)
+        affected = affected.join(touched, same_keys(affected, touched, keys), "left_semi").drop("batch")
         result.merge(compute(affected), keys, deleted=touched)
 
     stream = spark.readStream.schema(HITS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
