@@ -1,5 +1,6 @@
 """Splits, grids, folds, metrics and fits."""
 
+import itertools
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -206,21 +207,19 @@ def test_search_resumes_from_saved_chunks(spark, tmp_path, monkeypatch):
         [(i, 5, 0.25 * (i + 1), 0.01, 1.0, None, "l2", False, True, 1e-4) for i in range(5)], T.PARAMS_SCHEMA)
     state = str(tmp_path / "search")
     real = T.fit_specs
-    calls = []
+    calls, turn = [], itertools.count(1)
 
     def stopping(*args, **kwargs):
-        calls.append(1)
-        if len(calls) == 3:
-            raise RuntimeError("stopped")      # a made-up stop after two chunks
+        if next(turn) == 3:
+            raise RuntimeError("stopped")      # a made-up stop of one chunk
         return real(*args, **kwargs)
 
     monkeypatch.setattr(T, "fit_specs", stopping)
     with pytest.raises(RuntimeError):
         T.run_search_fits(ex, params, state_dir=state)
-    calls.clear()
     monkeypatch.setattr(T, "fit_specs", lambda *a, **k: (calls.append(1), real(*a, **k))[1])
     fits, links = T.run_search_fits(ex, params, state_dir=state)
-    assert len(calls) == T.SEARCH_CHUNKS - 2     # only the unfinished chunks are fitted again
+    assert len(calls) == 1     # only the unfinished chunk is fitted again
     fresh, _ = T.run_search_fits(ex, params)
     cols = ["variant", "traj_id", "dataset", "cap", "tol", "iterations_run", "eval_n", "eval_errors"]
     assert sorted(tuple(r) for r in fits.select(*cols).collect()) == \

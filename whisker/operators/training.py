@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import itertools
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.util import inheritable_thread_target
 
 from whisker import runtime
 from whisker.functions.columns import unit_draw
@@ -473,10 +475,17 @@ def run_search_fits(examples: DataFrame, params: DataFrame, variants: list[str]
     if state_dir is None:
         return with_errors(runtime.cut_lineage(fit_specs(sample, dict.fromkeys(variants, specs))), flagged), links_df
     paths = [f"{state_dir}/fits/chunk={i}" for i in range(SEARCH_CHUNKS)]
-    for i, path in enumerate(paths):
-        if not runtime.finished(spark, path):
+    missing = [i for i, path in enumerate(paths) if not runtime.finished(spark, path)]
+    if missing:
+        sample = runtime.cut_lineage(sample)
+
+        def write_chunk(i: int) -> None:
             chunk = [s for s in specs if s[0] % SEARCH_CHUNKS == i]
-            fit_specs(sample, dict.fromkeys(variants, chunk)).write.mode("overwrite").parquet(path)
+            fit_specs(sample, dict.fromkeys(variants, chunk)).write.mode("overwrite").parquet(paths[i])
+
+        # one job for each chunk, side by side, so that each is kept as soon as it is done
+        with ThreadPoolExecutor(len(missing)) as jobs:
+            list(jobs.map(inheritable_thread_target(write_chunk), missing))
     return with_errors(spark.read.schema(FITS_SCHEMA).parquet(*paths), flagged), links_df
 
 
