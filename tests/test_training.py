@@ -1,6 +1,7 @@
 """Splits, grids, folds, metrics and fits."""
 
 import itertools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F

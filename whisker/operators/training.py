@@ -485,7 +485,7 @@ def run_search_fits(examples: DataFrame, params: DataFrame, variants: list[str]
 
         # one job for each chunk, side by side, so that each is kept as soon as it is done
         with ThreadPoolExecutor(len(missing)) as jobs:
-            list(jobs.map(inheritable_thread_target(write_chunk), missing))
+            list(jobs.map(inheritable_thread_target(spark)(write_chunk), missing))
     return with_errors(spark.read.schema(FITS_SCHEMA).parquet(*paths), flagged), links_df
 
 
