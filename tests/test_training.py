@@ -128,6 +128,15 @@ def test_fits_equal_a_plain_loop(spark, dim):
         assert (r.eval_n, r.eval_errors) == (judge.sum(), ((X[judge] @ w > 0) != labels[judge]).sum())
 
 
+def test_every_fitting_task_has_a_partition_to_itself(spark, monkeypatch):
+    monkeypatch.setattr(T, "FITS_PER_TASK", 1)
+    ex = T.with_split_flags(_examples(spark, n=8, dim=3))
+    specs, _ = T.trajectory_specs([(0, 2, 0.5, 0.01, "l2", 1e-4)], list(range(1, 11)))
+    fits = T.fit_specs(T.fit_sample(ex), {"shape": specs, "texture": specs})
+    places = [r[0] for r in fits.select(F.spark_partition_id()).collect()]
+    assert len(places) == len(set(places)) == 20
+
+
 def test_fits_learn_from_a_bounded_sample_and_are_judged_on_all_rows(spark):
     ex = T.with_split_flags(_examples(spark, n=90, dim=3))
     picked = T.fit_sample(ex, 20)
