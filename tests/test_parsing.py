@@ -3,6 +3,7 @@ on the odd copy of the input tables."""
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,3 +194,12 @@ def test_exported_models_read_back(spark, tmp_path):
     lines = [(f"/models/{p.parent.name}/{p.name}", 1, p.read_text()) for p in tmp_path.glob("models/*/part-*")]
     back = models.parse_model_lines(spark.createDataFrame(lines, "path string, line_no int, value string")).collect()
     assert [(r["model_id"], r["weights"], r["intercept"]) for r in back] == [(rows[0][0], rows[0][2], 0.25)]
+
+
+def test_pixel_files_have_small_row_groups(spark, tmp_path):
+    from whisker.sources.corpus import write_images
+    images = spark.range(0, 200, 1, 1).selectExpr("CAST(id AS STRING) AS image_id", "'faces' AS folder", "CAST('pixels' AS BINARY) AS data")
+    write_images(images, str(tmp_path / "images"))
+    footers = [pq.ParquetFile(f).metadata for f in (tmp_path / "images").rglob("*.parquet")]
+    sizes = [m.row_group(i).num_rows for m in footers for i in range(m.num_row_groups)]
+    assert sum(sizes) == 200 and max(sizes) <= 64
