@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_undetermined(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a letter in them; one that came without a `lang` gets the predicted one.
+    """Documents with a letter in them, each with the `lang` that its text is found to be in.
 
     If no document has a `lang`, there is none to predict, and it stays null.
     """
@@ -30,7 +30,7 @@ def drop_undetermined(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     model = language.train_languages(docs)
     found = language.with_language(docs.where(F.col("text").rlike(r"\p{L}")), model)
     predicted = F.nullif(F.col("lang_pred"), F.lit(language.UNDETERMINED))
-    return found.withColumn("lang", F.coalesce("lang", predicted)).select(docs.columns)
+    return found.withColumn("lang", F.coalesce(predicted, "lang")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,9 +47,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document's tokens placed in training sequences."""
+    """Every document's tokens placed in training sequences of one language each."""
     ship_package(spark)
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, apart="lang")
 
 
 STAGES = [

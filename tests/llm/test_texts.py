@@ -283,3 +283,13 @@ def test_only_terms_of_the_band_count(spark):
     found = {r["doc_id"]: r["f"] for r in marked.collect()}
     assert all(found[i] == found[i % 40] for i in range(4000)) and len(set(found.values())) == 42
     assert marked.where("doc_id = 4000").select(likeness(F.col("f"), F.lit(found[4001]))).first()[0] == 0
+
+
+def test_sequences_of_one_language(spark):
+    # Made up: lengths that would share sequences if languages did not part them.
+    rows = [(i, 0, 3 + i % 5, ("en", "fr", None)[i % 3]) for i in range(60)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long, lang string")
+    got = packing.pack(pieces, 10, apart="lang").toPandas()
+    assert len(got) == 60 and (got.groupby("sequence_id")["lang"].nunique(dropna=False) == 1).all()
+    for _, own in got.sort_values("offset").groupby("sequence_id"):
+        assert own["offset"].tolist() == [0, *own["length"].cumsum().tolist()[:-1]] and own["length"].sum() <= 10

@@ -157,36 +157,52 @@ def _places(plan: list[Pattern]) -> dict[str, np.ndarray]:
     return dict(zip(("length", "rank", "sequence", "offset"), np.array(rows, np.int64).reshape(-1, 4).T))
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, order: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, order: tuple[str, ...] = ("doc_id", "piece"),
+         apart: str | None = None) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces of `length` 1 to `capacity`.
 
+    With `apart`, the name of a column of a few texts such as languages, a
+    sequence holds pieces of one value only.
+
     Every piece has one place; places in a sequence follow each other from 0.
     Pieces of one length are interchangeable: they are numbered within hash
     buckets, and a bucket's numbers start after those of the buckets before.
-    The driver sees only the count of each length.
+    The driver sees only the count of each length (and value of `apart`).
     """
     spark = pieces.sparkSession
     buckets = shuffle_partitions(spark)
-    pieces = pieces.drop("sequence_id", "offset", "_bucket", "_rank").withColumn("_bucket", hash_share(buckets, *order))
-    by_bucket = staged(pieces.groupBy("_bucket", "length").count(), "piece-counts")
-    counts = np.zeros(capacity + 1, np.int64)
-    for row in by_bucket.groupBy("length").agg(F.sum("count").alias("n")).collect():
-        counts[row["length"]] = row["n"]
-    places = spark.sparkContext.broadcast(_places(plan_sequences(counts, capacity)))
-    before = by_bucket.select("_bucket", "length", (F.sum("count").over(
-        Window.partitionBy("length").orderBy("_bucket")) - F.col("count")).alias("_before"))
-    ranked = (pieces.withColumn("_rank", F.row_number().over(Window.partitionBy("_bucket", "length").orderBy(*order)) - 1)
-              .join(before, ["_bucket", "length"]).withColumn("_rank", F.col("_rank") + F.col("_before"))
-              .select(*(c for c in pieces.columns if c != "_bucket"), "_rank"))
-    names = ranked.columns[:-1]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ranked.schema.fields[:-1])
+    values = [] if apart is None else sorted(r[0] for r in pieces.select(apart).distinct().collect() if r[0] is not None)
+    group = F.coalesce(F.array_position(F.array(*map(F.lit, values)), F.col(apart)), F.lit(0)) if values else F.lit(0)
+    # a kind is a length within a group
+    pieces = (pieces.drop("sequence_id", "offset", "_bucket", "_rank", "_kind").withColumn("_bucket", hash_share(buckets, *order))
+              .withColumn("_kind", group.cast("long") * (capacity + 1) + F.col("length")))
+    by_bucket = staged(pieces.groupBy("_bucket", "_kind").count(), "piece-counts")
+    counts = np.zeros((len(values) + 1, capacity + 1), np.int64)
+    for row in by_bucket.groupBy("_kind").agg(F.sum("count").alias("n")).collect():
+        counts.flat[row["_kind"]] = row["n"]
+    plans, sequences = [], 0
+    for i, own in enumerate(counts):
+        if own.any():
+            plan = plan_sequences(own, capacity)
+            found = _places(plan)
+            plans.append(found | {"kind": found["length"] + i * (capacity + 1), "sequence": found["sequence"] + sequences})
+            sequences += sum(copies for _, copies in plan)
+    places = spark.sparkContext.broadcast({name: np.concatenate([p[name] for p in plans] or [np.zeros(0, np.int64)])
+                                           for name in ("kind", "rank", "sequence", "offset")})
+    before = by_bucket.select("_bucket", "_kind", (F.sum("count").over(
+        Window.partitionBy("_kind").orderBy("_bucket")) - F.col("count")).alias("_before"))
+    ranked = (pieces.withColumn("_rank", F.row_number().over(Window.partitionBy("_bucket", "_kind").orderBy(*order)) - 1)
+              .join(before, ["_bucket", "_kind"]).withColumn("_rank", F.col("_rank") + F.col("_before"))
+              .select(*(c for c in pieces.columns if c not in ("_bucket", "_kind")), "_kind", "_rank"))
+    names = ranked.columns[:-2]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ranked.schema.fields[:-2])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = places.value
-        key = at["length"] << 48 | at["rank"]
+        key = at["kind"] << 40 | at["rank"]
         for batch in batches:
-            length, rank = (batch.column(c).to_numpy() for c in ("length", "_rank"))
-            place = np.searchsorted(key, length << 48 | rank, "right") - 1
+            kind, rank = (batch.column(c).to_numpy() for c in ("_kind", "_rank"))
+            place = np.searchsorted(key, kind << 40 | rank, "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(n) for n in names), pa.array(at["sequence"][place] + rank - at["rank"][place]), pa.array(at["offset"][place])],
                 names=[*names, "sequence_id", "offset"])
@@ -249,11 +265,12 @@ class _WordIds:
 _tokenizers: dict[str, _WordIds] = {}
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, text: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, text: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
     """Cut every document's token ids, ended by id 0, into pieces of at most `capacity`.
 
     Gives `doc_id`, `piece`, `start`, `length` and `ids` (unsigned 32-bit,
     little-endian, as bytes). A null or blank text is the end id alone.
+    The columns of `docs` named in `carry` come along.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if vocabulary not in _tokenizers:
@@ -270,18 +287,20 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKE
                 row, piece, start, ids = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                     pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
-                    names=["doc_id", "piece", "start", "length", "ids"])
+                     pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
+                     *(part.column(c).take(pa.array(row)) for c in carry)],
+                    names=["doc_id", "piece", "start", "length", "ids", *carry])
 
-    return docs.select("doc_id", F.col(text).alias("_text")).mapInArrow(
-        run, "doc_id long, piece int, start long, length long, ids binary")
+    carried = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
+    return docs.select("doc_id", F.col(text).alias("_text"), *carry).mapInArrow(
+        run, f"doc_id long, piece int, start long, length long, ids binary{carried}")
 
 
-def pack_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Every piece of every document with its checksum and place in the packed sequences."""
+def pack_documents(docs: DataFrame, vocabulary: str | None = None, apart: str | None = None) -> DataFrame:
+    """Every piece of every document with its checksum and place in the packed sequences; see `pack` for `apart`."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    pieces = token_pieces(docs, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(staged(pieces, "pieces"))
+    pieces = token_pieces(docs, path, carry=(apart,) if apart else ()).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack(staged(pieces, "pieces"), apart=apart)
 
 
 def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
