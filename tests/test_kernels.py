@@ -8,6 +8,7 @@ import pytest
 
 from whisker.functions import imaging as I
 from whisker.functions.png import decode_png, encode_png
+from whisker.functions.row_blocks import RowBlocks
 from whisker.functions.svm import fit_in_memory
 from whisker.operators.boxes import group_boxes
 
@@ -379,3 +380,13 @@ def test_png_round_trip_property():
         assert decode_png(encode_png(arr), pixels=False) == (h, w, channels, None)
 
     round_trip()
+
+
+def test_fits_read_rows_beyond_memory_from_a_file():
+    rng = np.random.default_rng(4)
+    X, y = rng.normal(size=(2500, 6)), np.sign(rng.normal(size=2500))
+    stored = RowBlocks([X[:1500], X[1500:]], memory_bytes=60_000)
+    assert stored.file is not None and len(stored.held) == 1 and len(stored) == 2500
+    assert all((np.concatenate([b.copy() for b in stored]) == X).all() for _ in range(2))
+    fits = [fit_in_memory(rows, y, np.ones((1, 2500), bool), [0.5], [0.01], [[(20, 0.0)]]).snapshots[0, 20, 0.0] for rows in (X, stored)]
+    assert fits[0][0] == fits[1][0] == 20 and np.allclose(fits[0][1], fits[1][1], atol=1e-13)

@@ -137,6 +137,11 @@ def test_every_fitting_task_has_a_partition_to_itself(spark, monkeypatch):
     assert len(places) == len(set(places)) == 20
 
 
+def test_fits_learn_from_all_rows_unless_told_otherwise(spark):
+    rows = spark.range(20_010).selectExpr("'p' AS path", "id AS line_no", "'shape' AS variant")
+    assert T.fit_sample(rows).count() == 20_010
+
+
 def test_fits_learn_from_a_bounded_sample_and_are_judged_on_all_rows(spark):
     ex = T.with_split_flags(_examples(spark, n=90, dim=3))
     picked = T.fit_sample(ex, 20)
