@@ -2,12 +2,15 @@
 and hit grouping, checked on small arrays built here."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from whisker.functions import imaging as I
 from whisker.functions.png import decode_png, encode_png
+from whisker.functions.arrow import iter_rows
 from whisker.functions.row_blocks import RowBlocks
 from whisker.functions.svm import fit_in_memory
 from whisker.operators.boxes import group_boxes
@@ -390,3 +393,15 @@ def test_fits_read_rows_beyond_memory_from_a_file():
     assert all((np.concatenate([b.copy() for b in stored]) == X).all() for _ in range(2))
     fits = [fit_in_memory(rows, y, np.ones((1, 2500), bool), [0.5], [0.01], [[(20, 0.0)]]).snapshots[0, 20, 0.0] for rows in (X, stored)]
     assert fits[0][0] == fits[1][0] == 20 and np.allclose(fits[0][1], fits[1][1], atol=1e-13)
+
+
+def test_rows_of_a_batch_are_not_all_copied_at_once():
+    batch = pa.RecordBatch.from_pydict({"i": range(64), "content": [bytes(1_000_000)] * 64})
+    tracemalloc.start()
+    try:
+        seen = [(i, len(content)) for content, i in iter_rows([batch], ["content", "i"])]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert seen == [(i, 1_000_000) for i in range(64)] and peak < 40_000_000
+
