@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from whisker.functions import imaging as I
+from whisker.functions import png
 from whisker.functions.png import decode_png, encode_png
 from whisker.functions.arrow import iter_rows
 from whisker.functions.row_blocks import RowBlocks
@@ -130,6 +131,16 @@ def test_window_score_equals_descriptor_dot_product():
     assert math.isclose(scores[2, 3], float(desc @ w) + 0.25, rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_rows_of_all_filters_follow_their_definition():
+    rng = np.random.default_rng(8)
+    for bpp in (1, 3, 4):
+        kinds, lines = rng.choice([0, 1, 2, 2, 2], 30).astype(np.uint8), rng.integers(0, 256, (30, 7 * bpp), dtype=np.uint8)
+        found = png._unfilter_rows(kinds, lines, bpp).astype(int)
+        for r, c in np.ndindex(found.shape):
+            before = (0, found[r, c - bpp] if c >= bpp else 0, found[r - 1, c] if r else 0)[kinds[r]]
+            assert found[r, c] == (int(lines[r, c]) + before) % 256
+
+
 def test_simple_descriptor_laws():
     assert I.hog_simple(np.full((48, 48), 5, np.uint8)).shape == (2904,)
     assert not I.hog_simple(np.full((48, 48), 5, np.uint8)).any()
