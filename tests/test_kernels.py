@@ -131,6 +131,13 @@ def test_window_score_equals_descriptor_dot_product():
     assert math.isclose(scores[2, 3], float(desc @ w) + 0.25, rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_enlarging_samples_between_the_nearest_pixels():
+    img = np.array([[0, 100], [200, 40]], np.uint8)
+    assert I.resize_bilinear(img, 4, 4).tolist() == [[0, 25, 75, 100], [50, 59, 76, 85], [150, 126, 79, 55], [200, 160, 80, 40]]
+    colour = np.stack([img, img.T, 255 - img], axis=2)
+    assert all(np.array_equal(I.resize_bilinear(colour, 3, 5)[:, :, i], I.resize_bilinear(colour[:, :, i], 3, 5)) for i in range(3))
+
+
 def test_rows_of_all_filters_follow_their_definition():
     rng = np.random.default_rng(8)
     for bpp in (1, 3, 4):
