@@ -15,6 +15,7 @@ from whisker.functions.arrow import iter_rows
 from whisker.functions.row_blocks import RowBlocks
 from whisker.functions.svm import fit_in_memory
 from whisker.operators.boxes import group_boxes
+from whisker.operators.detection import scan_image
 
 
 def aligned_patch_full(gray: np.ndarray, border: int, shift_x: int, shift_y: int, theta: float,
@@ -131,6 +132,23 @@ def test_window_score_equals_descriptor_dot_product():
     assert math.isclose(scores[2, 3], float(desc @ w) + 0.25, rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_blocks_weigh_their_own_pixels():
+    votes = np.random.default_rng(6).random((21, 18, 6))
+    found = I._block_histograms(votes, I.TRAINING_HOG)
+    assert found.shape == (4, 3, 24)
+    for y, x in np.ndindex(4, 3):
+        own = np.einsum("ijk,ijcd->cdk", votes[4 * y:4 * y + 8, 4 * x:4 * x + 8], I.TRAINING_HOG.kernel)
+        assert np.allclose(found[y, x], own.ravel())
+
+
+def test_a_level_is_described_once_for_all_models(monkeypatch):
+    described = []
+    monkeypatch.setattr(I, "hog_block_grid", lambda img, cfg, describe=I.hog_block_grid: described.append(img.shape) or describe(img, cfg))
+    img = np.random.default_rng(7).integers(0, 256, (216, 288, 3)).astype(np.uint8)
+    hits = list(scan_image(img, {name: (np.zeros(2904), 1.0) for name in "abc"}))
+    assert len(described) == len({level for _, level, *_ in hits}) == len(hits) / 3
+
+
 def test_enlarging_samples_between_the_nearest_pixels():
     img = np.array([[0, 100], [200, 40]], np.uint8)
     assert I.resize_bilinear(img, 4, 4).tolist() == [[0, 25, 75, 100], [50, 59, 76, 85], [150, 126, 79, 55], [200, 160, 80, 40]]

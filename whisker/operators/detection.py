@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from whisker import runtime
 from whisker.functions.arrow import iter_rows
-from whisker.functions.imaging import DETECTION_HOG, as_image, resize_area, resize_bilinear, window_scores
+from whisker.functions.imaging import DETECTION_HOG, as_image, grid_scores, resize_area, resize_bilinear, window_grid
 from whisker.functions.png import decode_png
 from whisker.operators import boxes
 from whisker.operators.images import FIT_SIDE, LEVEL_SCALE, PAD, STRIDE, WINDOW, fitted_size
@@ -59,8 +59,9 @@ def scan_image(img: np.ndarray, models: dict, threshold: float = 0.0):
     fitted = resize_area(img, nw, nh)
     for k, f, level in _levels(fitted):
         side = round(WINDOW * f)
+        grid = window_grid(level, DETECTION_HOG, PAD)
         for model_id, (weights, intercept) in models.items():
-            scores = window_scores(level, weights, intercept, DETECTION_HOG, PAD)
+            scores = grid_scores(grid, weights, intercept, DETECTION_HOG)
             ii, jj = np.nonzero(scores >= threshold)
             if len(ii) == 0:
                 continue
