@@ -138,6 +138,16 @@ def test_pieces_equal_the_tokenizer_library(docs):
             assert np.frombuffer(got[doc_id, piece]["ids"], "<u4").tolist() == ids[piece * 64:piece * 64 + 64]
 
 
+def test_latin_words_need_the_merge_rules_alone():
+    path, tokenizer = vocabulary("word_bpe_49k.json")
+    words = packing._WordIds(path)
+    draw = random.Random(6)
+    texts = ["".join(draw.choice("abestST019'.,%|<>- \nßéüñÿ") for _ in range(40)) for _ in range(500)]  # made up
+    words.tokenizer = None
+    for text in texts:
+        assert np.frombuffer(words(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("lengths", [[7] * 5 + [3] * 5, [10], [1] * 25, [6, 6, 6, 4, 4, 2], []])
 def test_plans_place_everything(lengths):
     counts = np.bincount(lengths, minlength=11)

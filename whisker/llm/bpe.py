@@ -36,7 +36,7 @@ MAX_PAIRS = 400_000
 MAX_REMEMBERED_BYTES = 64 << 20
 
 
-def _byte_of_character() -> dict[str, str]:
+def byte_of_character() -> dict[str, str]:
     """Vocabulary files write bytes as printable characters; here each is the character of its number."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
@@ -49,7 +49,7 @@ class Codec:
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        to_byte = str.maketrans(_byte_of_character())
+        to_byte = str.maketrans(byte_of_character())
         self.ids = {token.translate(to_byte): i for token, i in spec["model"]["vocab"].items()}
         self.ranks = {tuple(part.translate(to_byte) for part in pair): rank
                       for rank, pair in enumerate(spec["model"]["merges"])}

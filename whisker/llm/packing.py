@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from whisker.llm.bpe import byte_of_character
 from whisker.llm.common import documents, encoded, entry_bytes, hash_share, shuffle_partitions, staged, text_slices
 
 VOCABULARY = "word_bpe_49k.json"
@@ -212,6 +214,13 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, order: tuple[str, .
 
 # The vocabulary parts a word from the mark after it, so the two can be looked up apart.
 _BEFORE_MARK = re.compile(rb"(?<=[a-z])[.,](?=[ \n])")
+# Words of printable ASCII characters and small accented letters, which normalising leaves as they are,
+# and how the vocabulary splits them before it merges: endings, letters, digits, marks.
+_LATIN = re.compile(r"[!-~ß-öø-ÿ]+")
+_LATIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+# The vocabulary writes bytes as characters; ASCII ones are the same.
+_CHARACTER_OF_BYTE = {ord(byte): shown for shown, byte in byte_of_character().items()}
+_AS_BYTES = {c: "".join(_CHARACTER_OF_BYTE[b] for b in chr(c).encode()) for c in range(ord("ß"), 256)}
 
 
 class _WordIds:
@@ -228,14 +237,29 @@ class _WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
         self.known_bytes = 0
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def _learn(self, words: set[bytes]) -> None:
-        """Tokenise words of letters all in one text, where each ends with a word-end token, and others one by one."""
-        texts = {w: w.decode() for w in words}
+        """Tokenise Latin words by the merge rules alone, as normalising changes nothing in them.
+
+        Other words of letters are tokenised all in one text, where each ends
+        with a word-end token, and the rest one by one.
+        """
+        texts, merge = {}, self.model.tokenize
+        for word in words:
+            text = word.decode()
+            if text.isascii() and text.isalpha():
+                self.known[word] = array("I", [t.id for t in merge(text)]).tobytes()
+            elif _LATIN.fullmatch(text) and not any(s in text for s in self.special):
+                self.known[word] = array("I", [t.id for part in _LATIN_PARTS.findall(text) for t in merge(part.translate(_AS_BYTES))]).tobytes()
+            else:
+                texts[word] = text
+        words = set(texts)
         plain = [w for w, t in texts.items() if t.isalpha()]
         if plain:
             ids = np.array(self.tokenizer.encode_batch_fast([" ".join(map(texts.get, plain))], add_special_tokens=False)[0].ids, "<u4")
@@ -245,6 +269,8 @@ class _WordIds:
                 self.known.update(zip(plain, map(found.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
                 words = words.difference(plain)
         others = list(words)
+        if not others:
+            return
         for word, found in zip(others, self.tokenizer.encode_batch_fast([texts[w] for w in others], add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
 
