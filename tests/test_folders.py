@@ -103,3 +103,8 @@ def test_written_folders_are_read_back(spark, tmp_path):
     assert folders.write_lines(lines, f"{tmp_path}/features", "/features/") == len(rows)
     got = folders.read_lines(spark, f"{tmp_path}/features", "/features/").collect()
     assert sorted(tuple(r) for r in got) == sorted(rows)
+
+
+def test_every_core_gets_several_scanning_tasks(spark):
+    files = spark.createDataFrame([("/corpus/a/x.png", 0, bytearray(b""))], "path string, length long, content binary")
+    assert detection.images_to_scan(files).rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism

@@ -29,6 +29,7 @@ from whisker.sources import corpus as corpus_src
 
 #: Models that one pass over the images scores; their weights take some 23 MB.
 MODELS_PER_PASS = 1_000
+SCAN_TASKS_PER_CORE = 4
 
 HITS_DDL = ("image_id string, model_id string, level int, x int, y int, "
             "x1 int, y1 int, x2 int, y2 int, weight double")
@@ -101,8 +102,12 @@ def model_blocks(models: DataFrame) -> Iterator[dict]:
 
 
 def images_to_scan(files: DataFrame) -> DataFrame:
-    """The image files, spread over all cores before anything joins them."""
-    return runtime.spread(corpus_src.scan_image_files(files).select("image_id", "content"))
+    """The image files, spread over all cores before anything joins them.
+
+    Each core gets several tasks, so that none is left with a whole one at the end.
+    """
+    tasks = SCAN_TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
+    return runtime.spread(corpus_src.scan_image_files(files).select("image_id", "content"), tasks)
 
 
 def score_windows(images: DataFrame, models: DataFrame, threshold: float = 0.0) -> DataFrame:
