@@ -13,7 +13,7 @@ from whisker.functions import png
 from whisker.functions.png import decode_png, encode_png
 from whisker.functions.arrow import iter_rows
 from whisker.functions.row_blocks import RowBlocks
-from whisker.functions.svm import fit_in_memory
+from whisker.functions.svm import PrimalFit, fit_in_memory, partial_gradient
 from whisker.operators.boxes import group_boxes
 from whisker.operators.detection import scan_image
 
@@ -431,6 +431,29 @@ def test_fits_read_rows_beyond_memory_from_a_file():
     assert fits[0][0] == fits[1][0] == 20 and np.allclose(fits[0][1], fits[1][1], atol=1e-13)
 
 
+def test_most_iterations_read_only_rows_near_the_hinge():
+    looks = []
+
+    class Watched(RowBlocks):
+        def __iter__(self):
+            looks.append(len(self))
+            return super().__iter__()
+
+    rng = np.random.default_rng(7)
+    X = rng.normal(size=(3000, 8))
+    y = np.sign(X @ rng.normal(size=8) + 0.2 * rng.normal(size=3000))
+    masks = rng.random((3, 3000)) < 0.8
+    steps, lams, stops = [0.5, 0.1, 1.0], [0.0, 0.01, 0.0001], [[(400, 0.0), (400, 0.001)]] * 3
+    fitted = fit_in_memory(Watched([X]), y, masks, steps, lams, stops).snapshots
+    plain = PrimalFit(8, steps, lams, masks.sum(axis=1), stops)
+    while not plain.done():
+        idx = plain.active_index()
+        plain.step(partial_gradient(X, y, masks[idx], plain.W[:, idx]))
+    assert fitted.keys() == plain.snapshots.keys()
+    assert all(fitted[k][0] == t and np.allclose(fitted[k][1], w, atol=1e-12) for k, (t, w) in plain.snapshots.items())
+    assert len(looks) < 200
+
+
 def test_rows_of_a_batch_are_not_all_copied_at_once():
     batch = pa.RecordBatch.from_pydict({"i": range(64), "content": [bytes(1_000_000)] * 64})
     tracemalloc.start()
