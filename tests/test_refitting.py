@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 
 from test_training import _examples
 from whisker.functions.svm import descend, fit_in_memory
-from whisker.operators import patches, refitting, training
+from whisker.operators import fitting, patches, refitting, training
 from whisker.plans import end_to_end
 from whisker.plans.ml import HogFeaturizer, LinearSvmModel
 
@@ -66,6 +66,16 @@ def test_continued_models_equal_a_plain_loop(spark):
             len(test), before, sum((w @ r.features + b > 0) != (r.label == 1) for r in test))
 
 
+def test_many_fits_share_few_copies_of_the_rows(spark):
+    rows = spark.createDataFrame([("a", i, "shape", str(i), float(i % 2), [i % 2 - 0.4, 0.1 * i]) for i in range(12)],
+                                 "path string, line_no long, variant string, example_id string, label double, features array<double>")
+    n = 7 * fitting.FITS_PER_TASK * spark.sparkContext.defaultParallelism
+    fits = spark.createDataFrame([(f"m{i}", "shape", 3, 0.5, 0.0, None, 0.0, None, 0.0) for i in range(n)], fitting.FITS)
+    fitted = fitting.fit_on_all_rows(rows, fits)
+    assert fitted.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert fitted.select("model_id").distinct().count() == fitted.count() == n
+
+
 def test_stronger_regularisation_needs_fewer_values(spark):
     rows = refitting.find_sparse_weights(_examples(spark, n=80, dim=6), (0.001, 0.05, 10.0), PRESETS).orderBy("variant", "reg_param").collect()
     assert [r.variant for r in rows] == ["shape"] * 3 + ["texture"] * 3
