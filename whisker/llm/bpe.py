@@ -4,8 +4,8 @@ A token sequence is what the merge rules make of a text exactly if every two
 neighbours are what the rules make of their own joined bytes. The encoder
 therefore needs no merging: at each position it takes the longest token that
 fits there and is compatible with the one before, and steps back when none is.
-Each position is given up at most once, so the work is linear in the text. An
-Aho-Corasick automaton finds all tokens at all positions in one pass.
+Each position is given up at most once, so the work is linear in the text. A
+trie of all tokens finds the longest one at a position.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import ahocorasick
@@ -55,11 +56,11 @@ class Codec:
                       for rank, pair in enumerate(spec["model"]["merges"])}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.around_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.automaton = ahocorasick.Automaton()
+        self.trie = ahocorasick.Automaton()
         for token in self.ids:
-            self.automaton.add_word(token[::-1], token)
-        self.automaton.make_automaton()
+            self.trie.add_word(token, True)
         self.compatible: dict[tuple[str, str], bool] = {}
+        self.follows: dict[tuple[str, str], str] = {}
         self.shorter: dict[str, str] = {}
         self.halves: dict[str, tuple[int, str, str]] = {}
         self.words: dict[str, bytes] = {}
@@ -119,34 +120,47 @@ class Codec:
         return known
 
     def _shorter(self, token: str) -> str:
-        """The longest other token that `token` begins with, empty if there is none."""
+        """The longest other token that a token, or the start of one, begins with, empty if there is none."""
         known = self.shorter.get(token)
         if known is None:
             known = self.shorter[token] = next((token[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ids), "")
         return known
 
+    def _longest(self, text: str) -> str:
+        """The longest token that `text` begins with."""
+        shared = text[:self.trie.longest_prefix(text)]  # with some token, which may go on differently
+        return shared if shared in self.ids else self._shorter(shared)
+
+    def _longest_fit(self, before: str, longest: str) -> str:
+        """The longest start of `longest`, or all of it, that is a token and may follow `before`; empty if there is none."""
+        token = longest
+        while token and not self._fits(before, token):
+            token = self._shorter(token)
+        if len(self.follows) >= MAX_PAIRS:
+            self.follows.clear()
+        self.follows[before, longest] = token
+        return token
+
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word, given as one character per byte."""
         if word in self.ids and self._fits("", word):
             return [self.ids[word]]
-        end, compatible = len(word), self.compatible
-        # of the matches at one place the automaton gives the longest first, and a dict keeps what comes last
-        longest = dict(list(self.automaton.iter(word[::-1]))[::-1])
+        end, follows = len(word), self.follows
         chosen, given_up, position, before = [], set(), 0, ""
-        token = longest[end - 1]
+        token = self._longest(word)
         while True:
-            while token:
-                if position + len(token) not in given_up:
-                    fits = compatible.get((before, token))
-                    if fits or fits is None and self._fits(before, token):
-                        break
-                token = self._shorter(token)
+            if given_up:
+                while token and (position + len(token) in given_up or not self._fits(before, token)):
+                    token = self._shorter(token)
+            else:
+                known = follows.get((before, token))
+                token = self._longest_fit(before, token) if known is None else known
             if token:
                 chosen.append(token)
                 position += len(token)
                 if position == end:
                     return [self.ids[t] for t in chosen]
-                before, token = token, longest[end - 1 - position]
+                before, token = token, self._longest(word[position:])
             else:
                 given_up.add(position)
                 token = chosen.pop()
@@ -161,7 +175,7 @@ class Codec:
             return b"".join(map(known.__getitem__, words))
         except KeyError:
             for word in set(words).difference(known):
-                known[word] = np.array(self.encode_word(word.encode().decode("latin-1")), "<i4").tobytes()
+                known[word] = array("i", self.encode_word(word.encode().decode("latin-1"))).tobytes()
                 self.words_bytes += entry_bytes(word, known[word])
             if self.words_bytes > MAX_REMEMBERED_BYTES:
                 self.words, self.words_bytes = {}, 0
