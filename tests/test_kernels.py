@@ -11,7 +11,7 @@ import pytest
 from whisker.functions import imaging as I
 from whisker.functions import png
 from whisker.functions.png import decode_png, encode_png
-from whisker.functions.arrow import iter_rows
+from whisker.functions.arrow import emit_bounded, iter_rows
 from whisker.functions.row_blocks import RowBlocks
 from whisker.functions.svm import PrimalFit, fit_in_memory, partial_gradient
 from whisker.operators.boxes import group_boxes
@@ -454,6 +454,12 @@ def test_most_iterations_read_only_rows_near_the_hinge():
     assert len(looks) < 200
 
 
+def test_images_leave_in_small_batches():
+    rows = ({"data": bytes(1_000_000)} for _ in range(40))
+    sizes = [b.nbytes for b in emit_bounded(rows, pa.schema([("data", pa.binary())]), lambda r: len(r["data"]))]
+    assert sum(sizes) >= 40_000_000 and max(sizes) < 10_000_000
+
+
 def test_rows_of_a_batch_are_not_all_copied_at_once():
     batch = pa.RecordBatch.from_pydict({"i": range(64), "content": [bytes(1_000_000)] * 64})
     tracemalloc.start()
